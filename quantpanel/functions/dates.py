@@ -24,10 +24,10 @@ def period_end(c) -> Column:
 
 def yyyymmdd_to_date(c) -> Column:
     """'20230101' to a date; malformed text gives NULL."""
-    return F.try_to_date(_col(c), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(c), "yyyyMMdd")
 
 
 def normalize_date(c, in_format: str = "yyyyMMdd", out_format: str | None = None) -> Column:
     """Parse dates written as ``in_format``; optionally print them as ``out_format``."""
-    parsed = F.try_to_date(_col(c), F.lit(in_format))
+    parsed = F.try_to_date(_col(c), in_format)
     return F.date_format(parsed, out_format) if out_format else parsed
