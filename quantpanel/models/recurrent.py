@@ -1,0 +1,333 @@
+"""Small recurrent networks in NumPy: LSTM and GRU layers, batch normalisation,
+dropout and a dense head, trained with Adam by backpropagation through time.
+
+Initialisation follows the common defaults: Glorot-uniform input kernels,
+orthogonal recurrent kernels, zero biases and a forget-gate bias of one.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _sigmoid(x):
+    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+
+
+def _glorot(rng, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, (fan_in, fan_out))
+
+
+def _orthogonal(rng, rows, cols):
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if rows >= cols else q.T
+
+
+class LSTM:
+    def __init__(self, rng, n_in, units, return_sequences=False, recurrent_l2=0.0):
+        self.h, self.seq, self.l2 = units, return_sequences, recurrent_l2
+        b = np.zeros(4 * units)
+        b[units:2 * units] = 1.0
+        self.p = {"W": _glorot(rng, n_in, 4 * units), "U": _orthogonal(rng, units, 4 * units), "b": b}
+
+    def forward(self, x, train):
+        n, steps, _ = x.shape
+        H, U = self.h, self.p["U"]
+        xs = x @ self.p["W"] + self.p["b"]
+        h = np.zeros((n, H))
+        c = np.zeros((n, H))
+        out = np.empty((n, steps, H))
+        cache = []
+        for t in range(steps):
+            z = xs[:, t] + h @ U
+            gates = _sigmoid(z)
+            i, f, o = gates[:, :H], gates[:, H:2 * H], gates[:, 3 * H:]
+            g = np.tanh(z[:, 2 * H:3 * H])
+            c_new = f * c + i * g
+            tc = np.tanh(c_new)
+            cache.append((h, c, i, f, g, o, tc))
+            h, c = o * tc, c_new
+            out[:, t] = h
+        self.cache = (x, cache)
+        return out if self.seq else h
+
+    def backward(self, dout):
+        x, cache = self.cache
+        n, steps, n_in = x.shape
+        H, U = self.h, self.p["U"]
+        if not self.seq:
+            d_seq = np.zeros((n, steps, H))
+            d_seq[:, -1] = dout
+        else:
+            d_seq = dout
+        dz_all = np.empty((n, steps, 4 * H))
+        h_all = np.empty((n, steps, H))
+        dh_next = np.zeros((n, H))
+        dc_next = np.zeros((n, H))
+        UT = U.T
+        for t in range(steps - 1, -1, -1):
+            h_prev, c_prev, i, f, g, o, tc = cache[t]
+            dh = d_seq[:, t] + dh_next
+            dc = dh * o * (1.0 - tc * tc) + dc_next
+            dz = dz_all[:, t]
+            dz[:, :H] = dc * g * i * (1.0 - i)
+            dz[:, H:2 * H] = dc * c_prev * f * (1.0 - f)
+            dz[:, 2 * H:3 * H] = dc * i * (1.0 - g * g)
+            dz[:, 3 * H:] = dh * tc * o * (1.0 - o)
+            dc_next = dc * f
+            h_all[:, t] = h_prev
+            dh_next = dz @ UT
+        flat = dz_all.reshape(-1, 4 * H)
+        dU = h_all.reshape(-1, H).T @ flat
+        if self.l2:
+            dU += 2.0 * self.l2 * U
+        self.g = {"W": x.reshape(-1, n_in).T @ flat, "U": dU, "b": flat.sum(axis=0)}
+        return dz_all @ self.p["W"].T
+
+    def penalty(self):
+        return self.l2 * float(np.vdot(self.p["U"], self.p["U"])) if self.l2 else 0.0
+
+
+class GRU:
+    """GRU with the reset gate applied after the recurrent product (reset_after form)."""
+
+    def __init__(self, rng, n_in, units, return_sequences=False, recurrent_l2=0.0):
+        self.h, self.seq, self.l2 = units, return_sequences, recurrent_l2
+        self.p = {"W": _glorot(rng, n_in, 3 * units), "U": _orthogonal(rng, units, 3 * units),
+                  "bx": np.zeros(3 * units), "bh": np.zeros(3 * units)}
+
+    def forward(self, x, train):
+        n, steps, _ = x.shape
+        H, U = self.h, self.p["U"]
+        xs = x @ self.p["W"] + self.p["bx"]
+        h = np.zeros((n, H))
+        out = np.empty((n, steps, H))
+        cache = []
+        for t in range(steps):
+            hu = h @ U + self.p["bh"]
+            z = _sigmoid(xs[:, t, :H] + hu[:, :H])
+            r = _sigmoid(xs[:, t, H:2 * H] + hu[:, H:2 * H])
+            hh = np.tanh(xs[:, t, 2 * H:] + r * hu[:, 2 * H:])
+            cache.append((h, z, r, hh, hu[:, 2 * H:]))
+            h = z * h + (1.0 - z) * hh
+            out[:, t] = h
+        self.cache = (x, cache)
+        return out if self.seq else h
+
+    def backward(self, dout):
+        x, cache = self.cache
+        n, steps, n_in = x.shape
+        H, U = self.h, self.p["U"]
+        if not self.seq:
+            d_seq = np.zeros((n, steps, H))
+            d_seq[:, -1] = dout
+        else:
+            d_seq = dout
+        dx_all = np.empty((n, steps, 3 * H))
+        dhu_all = np.empty((n, steps, 3 * H))
+        h_all = np.empty((n, steps, H))
+        dh_next = np.zeros((n, H))
+        UT = U.T
+        for t in range(steps - 1, -1, -1):
+            h_prev, z, r, hh, hu_h = cache[t]
+            dh = d_seq[:, t] + dh_next
+            da_h = dh * (1.0 - z) * (1.0 - hh * hh)
+            da_z = dh * (h_prev - hh) * z * (1.0 - z)
+            da_r = da_h * hu_h * r * (1.0 - r)
+            dx, dhu = dx_all[:, t], dhu_all[:, t]
+            dx[:, :H] = da_z
+            dx[:, H:2 * H] = da_r
+            dx[:, 2 * H:] = da_h
+            dhu[:, :2 * H] = dx[:, :2 * H]
+            dhu[:, 2 * H:] = da_h * r
+            h_all[:, t] = h_prev
+            dh_next = dh * z + dhu @ UT
+        flat = dx_all.reshape(-1, 3 * H)
+        flat_h = dhu_all.reshape(-1, 3 * H)
+        dU = h_all.reshape(-1, H).T @ flat_h
+        if self.l2:
+            dU += 2.0 * self.l2 * U
+        self.g = {"W": x.reshape(-1, n_in).T @ flat, "U": dU, "bx": flat.sum(axis=0), "bh": flat_h.sum(axis=0)}
+        return dx_all @ self.p["W"].T
+
+    def penalty(self):
+        return self.l2 * float(np.vdot(self.p["U"], self.p["U"])) if self.l2 else 0.0
+
+
+class BatchNorm:
+    """Normalises the last axis with batch statistics in training, running ones otherwise."""
+
+    def __init__(self, n, momentum=0.99, eps=1e-3):
+        self.p = {"gamma": np.ones(n), "beta": np.zeros(n)}
+        self.mean, self.var = np.zeros(n), np.ones(n)
+        self.momentum, self.eps = momentum, eps
+
+    def forward(self, x, train):
+        axes = tuple(range(x.ndim - 1))
+        if train:
+            mu, var = x.mean(axis=axes), x.var(axis=axes)
+            self.mean = self.momentum * self.mean + (1 - self.momentum) * mu
+            self.var = self.momentum * self.var + (1 - self.momentum) * var
+        else:
+            mu, var = self.mean, self.var
+        inv = 1.0 / np.sqrt(var + self.eps)
+        xhat = (x - mu) * inv
+        self.cache = (xhat, inv, axes)
+        return self.p["gamma"] * xhat + self.p["beta"]
+
+    def backward(self, dout):
+        xhat, inv, axes = self.cache
+        m = np.prod([dout.shape[a] for a in axes])
+        self.g = {"gamma": (dout * xhat).sum(axis=axes), "beta": dout.sum(axis=axes)}
+        dxhat = dout * self.p["gamma"]
+        return inv / m * (m * dxhat - dxhat.sum(axis=axes) - xhat * (dxhat * xhat).sum(axis=axes))
+
+    def penalty(self):
+        return 0.0
+
+
+class Dropout:
+    def __init__(self, rng, rate):
+        self.rng, self.rate, self.p = rng, rate, {}
+
+    def forward(self, x, train):
+        if not train or self.rate <= 0:
+            self.mask = None
+            return x
+        self.mask = (self.rng.random(x.shape) >= self.rate) / (1.0 - self.rate)
+        return x * self.mask
+
+    def backward(self, dout):
+        self.g = {}
+        return dout if self.mask is None else dout * self.mask
+
+    def penalty(self):
+        return 0.0
+
+
+class Dense:
+    def __init__(self, rng, n_in, n_out, activation=None):
+        self.act = activation
+        self.p = {"W": _glorot(rng, n_in, n_out), "b": np.zeros(n_out)}
+
+    def forward(self, x, train):
+        self.x = x
+        z = x @ self.p["W"] + self.p["b"]
+        self.out = _sigmoid(z) if self.act == "sigmoid" else z
+        return self.out
+
+    def backward(self, dout):
+        dz = dout * self.out * (1.0 - self.out) if self.act == "sigmoid" else dout
+        self.g = {"W": self.x.T @ dz, "b": dz.sum(axis=0)}
+        return dz @ self.p["W"].T
+
+    def penalty(self):
+        return 0.0
+
+
+def build(spec: list[tuple], n_features: int, seed: int):
+    """Layers from a spec such as [("lstm", 64), ("dense", 1, "sigmoid")].
+
+    Recurrent entries are ("lstm" | "gru", units[, recurrent_l2]); every
+    recurrent layer but the last returns sequences.  Also ("batchnorm",) and
+    ("dropout", rate).
+    """
+    rng = np.random.default_rng(seed)
+    last_rec = max(i for i, s in enumerate(spec) if s[0] in ("lstm", "gru"))
+    layers, width = [], n_features
+    for i, s in enumerate(spec):
+        kind = s[0]
+        if kind in ("lstm", "gru"):
+            cls = LSTM if kind == "lstm" else GRU
+            layers.append(cls(rng, width, s[1], return_sequences=i < last_rec,
+                              recurrent_l2=s[2] if len(s) > 2 else 0.0))
+            width = s[1]
+        elif kind == "batchnorm":
+            layers.append(BatchNorm(width))
+        elif kind == "dropout":
+            layers.append(Dropout(rng, s[1]))
+        elif kind == "dense":
+            layers.append(Dense(rng, width, s[1], s[2] if len(s) > 2 else None))
+            width = s[1]
+    return layers, rng
+
+
+class Network:
+    """A stack of layers trained on (samples, steps, features) input with Adam."""
+
+    def __init__(self, spec, n_features, loss="mse", seed=0, lr=1e-3):
+        self.layers, self.rng = build(spec, n_features, seed)
+        self.loss, self.lr = loss, lr
+        self.t = 0
+        self.m = [{k: np.zeros_like(v) for k, v in layer.p.items()} for layer in self.layers]
+        self.v = [{k: np.zeros_like(v) for k, v in layer.p.items()} for layer in self.layers]
+
+    def _forward(self, x, train):
+        for layer in self.layers:
+            x = layer.forward(x, train)
+        return x[:, 0]
+
+    def _loss(self, y, p):
+        if self.loss == "bce":
+            q = np.clip(p, 1e-7, 1 - 1e-7)
+            return float(-np.mean(y * np.log(q) + (1 - y) * np.log(1 - q)))
+        return float(np.mean((p - y) ** 2))
+
+    def _step(self, x, y):
+        p = self._forward(x, True)
+        n = len(y)
+        if self.loss == "bce":
+            q = np.clip(p, 1e-7, 1 - 1e-7)
+            grad = (q - y) / (q * (1 - q)) / n
+        else:
+            grad = 2.0 * (p - y) / n
+        d = grad[:, None]
+        for layer in reversed(self.layers):
+            d = layer.backward(d)
+        self.t += 1
+        b1, b2, eps = 0.9, 0.999, 1e-7
+        lr_t = self.lr * np.sqrt(1 - b2 ** self.t) / (1 - b1 ** self.t)
+        for layer, m, v in zip(self.layers, self.m, self.v):
+            for k, g in layer.g.items():
+                mk, vk = m[k], v[k]
+                mk *= b1
+                mk += (1 - b1) * g
+                vk *= b2
+                g *= g
+                g *= (1 - b2)
+                vk += g
+                np.sqrt(vk, out=g)
+                g += eps
+                np.divide(mk, g, out=g)
+                g *= lr_t
+                layer.p[k] -= g
+        return self._loss(y, p) + sum(layer.penalty() for layer in self.layers)
+
+    def fit(self, x, y, epochs, batch_size, validation=None, shuffle=True):
+        """Returns per-epoch mean training loss and, with validation data, its loss."""
+        history = {"loss": [], "val_loss": []}
+        n = len(y)
+        for _ in range(epochs):
+            order = self.rng.permutation(n) if shuffle else np.arange(n)
+            losses, sizes = [], []
+            for s in range(0, n, batch_size):
+                idx = order[s:s + batch_size]
+                losses.append(self._step(x[idx], y[idx]))
+                sizes.append(len(idx))
+            history["loss"].append(float(np.average(losses, weights=sizes)) if losses else float("nan"))
+            if validation is not None and len(validation[1]):
+                history["val_loss"].append(self._loss(validation[1], self.predict(validation[0])))
+            else:
+                history["val_loss"].append(None)
+        return history
+
+    def predict(self, x, batch_size=256):
+        if len(x) == 0:
+            return np.zeros(0)
+        return np.concatenate([self._forward(x[s:s + batch_size], False) for s in range(0, len(x), batch_size)])
+
+    def weights(self) -> list[float]:
+        return [float(v) for layer in self.layers for k in sorted(layer.p) for v in layer.p[k].ravel()]

@@ -1,0 +1,232 @@
+"""Learned models per ticker (recurrent networks) and pooled (boosted trees),
+with their evaluation tables.
+
+Each recurrent job shuffles the panel once by code; one task fits one
+ticker's network on its training samples and scores its held-out samples.
+The grouped function returns predictions, per-epoch losses and the fitted
+weights as rows of one table (``kind`` tells them apart); jobs that store all
+three checkpoint that table once, so no network is trained twice.
+"""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quantpanel.models.recurrent import Network
+from quantpanel.operators import features as feat
+from quantpanel.operators import sequences as seq
+from quantpanel.operators.grouped import seed_of, spread_by_key
+from quantpanel.operators.metrics import (classification_report, direction_metrics, regression_metrics,
+                                          threshold_sweep)
+from quantpanel.operators.scaling import apply_min_max, fit_min_max
+from quantpanel.plans.panel import load_clean_bars
+from quantpanel.session import ensure_checkpoint_dir
+
+FIT_SCHEMA = ("code string, kind string, key date, actual double, predicted double, epoch int, loss double, "
+              "val_loss double, weights array<double>")
+FIT_COLS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
+
+# Model presets: layer specs for recurrent.build, epochs and batch size.
+LSTM_REGRESSOR = {"spec": [("lstm", 64), ("dense", 1)], "loss": "mse", "epochs": 10, "batch": 32}
+GRU_REGRESSOR = {"spec": [("gru", 50), ("dense", 1)], "loss": "mse", "epochs": 100, "batch": 32}
+LSTM_CLASSIFIER = {"spec": [("lstm", 64), ("dense", 1, "sigmoid")], "loss": "bce", "epochs": 100, "batch": 1}
+STACKED_CLASSIFIER = {"spec": [("lstm", 200, 0.01), ("batchnorm",), ("lstm", 200, 0.01), ("dropout", 0.25),
+                               ("lstm", 200, 0.01), ("batchnorm",), ("lstm", 200, 0.01), ("dropout", 0.25),
+                               ("lstm", 200, 0.01), ("batchnorm",), ("dense", 1, "sigmoid")],
+                      "loss": "bce", "epochs": 20, "batch": 10}
+
+
+def _fit_group(preset: dict, salt: int = 0):
+    """Grouped function: columns code, split, key, x (array of steps), y, actual, lo, hi.
+
+    Trains on 'train' rows, reports validation loss on 'validation' rows,
+    predicts 'test' rows; predictions are mapped back with lo/hi when given.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        code = str(pdf.code.iloc[0])
+        pdf = pdf.sort_values("key")
+        x = np.stack([np.asarray([np.asarray(step, float) for step in s]) for s in pdf.x]) if len(pdf) else None
+        if x is not None and x.ndim == 2:
+            x = x[:, :, None]
+        y = pdf.y.to_numpy(float)
+        train = (pdf.split == "train").to_numpy()
+        if x is None or train.sum() == 0:
+            return pd.DataFrame(columns=FIT_COLS)
+        val = (pdf.split == "validation").to_numpy()
+        test = (pdf.split == "test").to_numpy()
+        net = Network(preset["spec"], x.shape[2], loss=preset["loss"], seed=seed_of(code, salt))
+        hist = net.fit(x[train], y[train], preset["epochs"], preset["batch"],
+                       validation=(x[val], y[val]) if val.any() else None)
+        pred = net.predict(x[test])
+        if "lo" in pdf and pdf.lo.notna().any():
+            lo, hi = pdf.lo.to_numpy(float)[test], pdf.hi.to_numpy(float)[test]
+            pred = pred * (hi - lo) + lo
+        n_test, n_ep = int(test.sum()), len(hist["loss"])
+        out = {
+            "code": [code] * (n_test + n_ep + 1),
+            "kind": ["prediction"] * n_test + ["epoch"] * n_ep + ["weights"],
+            "key": list(pdf.key.to_numpy()[test]) + [None] * (n_ep + 1),
+            "actual": list(pdf.actual.to_numpy(float)[test]) + [None] * (n_ep + 1),
+            "predicted": list(pred) + [None] * (n_ep + 1),
+            "epoch": [None] * n_test + list(range(1, n_ep + 1)) + [None],
+            "loss": [None] * n_test + hist["loss"] + [None],
+            "val_loss": [None] * n_test + hist["val_loss"] + [None],
+            "weights": [None] * (n_test + n_ep) + [net.weights()],
+        }
+        return pd.DataFrame(out, columns=FIT_COLS)
+
+    return run
+
+
+def fit_per_code(samples: DataFrame, preset: dict, salt: int = 0) -> DataFrame:
+    return spread_by_key(samples).groupBy("code").applyInPandas(_fit_group(preset, salt), FIT_SCHEMA)
+
+
+def store_fits(spark: SparkSession, fits: DataFrame, out_dir: str) -> DataFrame:
+    """Checkpoint the fit table once and write predictions, losses and weights as tables."""
+    ensure_checkpoint_dir(spark)
+    fits = fits.checkpoint(eager=True)
+    fits.where(F.col("kind") == "prediction").select("code", "key", "actual", "predicted") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    fits.where(F.col("kind") == "epoch").select("code", "epoch", "loss", "val_loss") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "history"))
+    fits.where(F.col("kind") == "weights").select("code", "weights") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "weights"))
+    return fits
+
+
+# ---------------------------------------------------------------- sample builders
+
+MULTI = seq.MULTI_FEATURES
+
+
+def lstm_regression_samples(clean: DataFrame) -> DataFrame:
+    """10 x 8 windows of train-scaled features with the scaled next close as target."""
+    rows = seq.model_rows(clean, (0.8, 0.2))
+    stats = fit_min_max(rows, MULTI, F.col("split") == "train")
+    scaled = apply_min_max(rows.withColumn("raw_close", F.col("close")), stats, MULTI)
+    win = seq.multivariate_windows(scaled.withColumn("raw_target", F.col("raw_close")), MULTI, "close")
+    raw = seq.multivariate_windows(rows, MULTI, "close").select("code", "end_date", F.col("target").alias("actual"))
+    return (win.join(raw, ["code", "end_date"]).join(stats.select("code", "close_min", "close_max"), "code")
+            .select("code", "split", F.col("end_date").alias("key"), F.col("inputs").alias("x"),
+                    F.col("target").alias("y"), "actual", F.col("close_min").alias("lo"),
+                    F.col("close_max").alias("hi")))
+
+
+def gru_regression_samples(clean: DataFrame) -> DataFrame:
+    """Ten-close windows scaled by each code's min and max over all its closes."""
+    bars = feat.with_split(clean)
+    stats = fit_min_max(clean, ["close"])
+    win = seq.univariate_windows(bars)
+    win = win.where(F.forall("inputs", lambda v: v.isNotNull()) & F.col("target").isNotNull())
+    scale = lambda c: F.when(F.col("close_max") == F.col("close_min"), F.lit(0.0)).otherwise(
+        (c - F.col("close_min")) / (F.col("close_max") - F.col("close_min")))
+    return (win.join(stats, "code")
+            .select("code", "split", F.col("end_date").alias("key"),
+                    F.transform("inputs", lambda v: scale(v)).alias("x"), scale(F.col("target")).alias("y"),
+                    F.col("target").alias("actual"), F.col("close_min").alias("lo"), F.col("close_max").alias("hi")))
+
+
+def direction_rows(clean: DataFrame) -> DataFrame:
+    """Nine features per bar with the five-bar direction label, split 80/20 on these rows."""
+    fm = feat.feature_matrix(clean)
+    labels = feat.direction_labels(clean, 5).where(F.col("label").isNotNull()).select("code", "date", "label")
+    rows = fm.join(labels, ["code", "date"])
+    rn, split = feat.split_expr((0.8, 0.2))
+    return rows.withColumn("split", split)
+
+
+def lstm_direction_samples(clean: DataFrame) -> DataFrame:
+    rows = direction_rows(clean)
+    names = feat.FEATURES9
+    wide = rows.select("code", "date", "split", "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    stats = fit_min_max(wide, names, F.col("split") == "train")
+    scaled = apply_min_max(wide, stats, names)
+    return scaled.select("code", "split", F.col("date").alias("key"), F.array(*names).alias("x"),
+                         F.col("label").cast("double").alias("y"), F.col("label").cast("double").alias("actual"),
+                         F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
+
+
+def stacked_samples(clean: DataFrame) -> DataFrame:
+    rows = seq.model_rows(clean, (0.6, 0.2, 0.2))
+    feats = seq.LABELLED_FEATURES
+    stats = fit_min_max(rows, feats, F.col("split") == "train")
+    scaled = apply_min_max(rows, stats, feats)
+    win = seq.labelled_windows(scaled)
+    return win.select("code", "split", F.col("end_date").alias("key"), F.col("inputs").alias("x"),
+                      F.col("label").cast("double").alias("y"), F.col("label").cast("double").alias("actual"),
+                      F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
+
+
+# ---------------------------------------------------------------- jobs
+
+def _predictions(fits: DataFrame, key: str, actual: str, predicted: str, actual_type: str = "double") -> DataFrame:
+    return fits.where(F.col("kind") == "prediction").select(
+        "code", F.col("key").alias(key), F.col("actual").cast(actual_type).alias(actual),
+        F.col("predicted").alias(predicted))
+
+
+def lstm_regression(clean: DataFrame) -> DataFrame:
+    return fit_per_code(lstm_regression_samples(clean), LSTM_REGRESSOR)
+
+
+def gru_regression(clean: DataFrame) -> DataFrame:
+    return fit_per_code(gru_regression_samples(clean), GRU_REGRESSOR)
+
+
+def lstm_direction(clean: DataFrame) -> DataFrame:
+    return fit_per_code(lstm_direction_samples(clean), LSTM_CLASSIFIER)
+
+
+def stacked_lstm_direction(clean: DataFrame) -> DataFrame:
+    return fit_per_code(stacked_samples(clean), STACKED_CLASSIFIER)
+
+
+def run_lstm_regression(spark, base_dir):
+    return _predictions(lstm_regression(load_clean_bars(spark, base_dir)), "end_date", "actual", "predicted")
+
+
+def run_gru_regression(spark, base_dir):
+    return _predictions(gru_regression(load_clean_bars(spark, base_dir)), "end_date", "actual", "predicted")
+
+
+def run_lstm_direction(spark, base_dir):
+    return _predictions(lstm_direction(load_clean_bars(spark, base_dir)), "date", "label", "score", "int")
+
+
+def run_stacked_lstm_direction(spark, base_dir):
+    return _predictions(stacked_lstm_direction(load_clean_bars(spark, base_dir)), "end_date", "label", "score", "int")
+
+
+def run_training_history(spark, base_dir):
+    fits = stacked_lstm_direction(load_clean_bars(spark, base_dir))
+    return fits.where(F.col("kind") == "epoch").select("code", "epoch", "loss", "val_loss")
+
+
+def run_evaluate_forecasts(spark, base_dir):
+    return regression_metrics(run_lstm_regression(spark, base_dir))
+
+
+def run_evaluate_gru_forecasts(spark, base_dir):
+    return regression_metrics(run_gru_regression(spark, base_dir))
+
+
+def run_evaluate_direction(spark, base_dir):
+    return direction_metrics(run_lstm_direction(spark, base_dir))
+
+
+def run_direction_threshold_sweep(spark, base_dir):
+    return threshold_sweep(run_lstm_direction(spark, base_dir))
+
+
+def run_classification_report(spark, base_dir):
+    return classification_report(run_lstm_direction(spark, base_dir))
+
+
+def run_evaluate_stacked_direction(spark, base_dir):
+    return direction_metrics(run_stacked_lstm_direction(spark, base_dir))

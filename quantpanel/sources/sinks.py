@@ -76,6 +76,11 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.St
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
+def with_bucket(df: DataFrame, keys: list[str], buckets: int = 64, name: str = "bucket") -> DataFrame:
+    """Adds a hash bucket of the key, a partition column for keyed merges."""
+    return df.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
