@@ -124,8 +124,11 @@ def gru_regression_samples(clean: DataFrame) -> DataFrame:
     stats = fit_min_max(clean, ["close"])
     win = seq.univariate_windows(bars)
     win = win.where(F.forall("inputs", lambda v: v.isNotNull()) & F.col("target").isNotNull())
-    scale = lambda c: F.when(F.col("close_max") == F.col("close_min"), F.lit(0.0)).otherwise(
-        (c - F.col("close_min")) / (F.col("close_max") - F.col("close_min")))
+
+    def scale(c):
+        span = F.col("close_max") - F.col("close_min")
+        return F.when(span == 0, F.lit(0.0)).otherwise((c - F.col("close_min")) / span)
+
     return (win.join(stats, "code")
             .select("code", "split", F.col("end_date").alias("key"),
                     F.transform("inputs", lambda v: scale(v)).alias("x"), scale(F.col("target")).alias("y"),
