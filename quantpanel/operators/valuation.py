@@ -60,8 +60,8 @@ def valuation_backfill(statements: DataFrame, tickers: DataFrame) -> DataFrame:
     w = Window.partitionBy("code", "account").orderBy("period_end")
     frame = w.rowsBetween(-3, 0)
     ttm = F.when(F.count("value").over(frame) == 4, F.sum("value").over(frame))
-    rows = (q.select("code", "account", F.col("period_end").alias("at"),
-                     average_balances("account", ttm).alias("ttm"))
+    rows = (q.withColumn("_sum4", ttm)
+            .select("code", "account", F.col("period_end").alias("at"), average_balances("account", "_sum4").alias("ttm"))
             .withColumn("is_snap", F.lit(0)).withColumn("market_cap", F.lit(None).cast("double"))
             .withColumn("has_row", F.lit(True)))
     snaps = (common_snapshot_rows(tickers)

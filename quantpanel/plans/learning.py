@@ -190,24 +190,41 @@ def stacked_lstm_direction(clean: DataFrame) -> DataFrame:
     return fit_per_code(stacked_samples(clean), STACKED_CLASSIFIER)
 
 
+_FITTED: dict = {}
+
+
+def fitted(spark: SparkSession, base_dir: str, model) -> DataFrame:
+    """The fit table of ``model`` over the tables in ``base_dir``, trained once per session.
+
+    The table is checkpointed (written to the shared checkpoint folder), so
+    the reports built on one model reuse its networks instead of retraining
+    them, and a lost executor does not lose the fitted results.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), model.__name__)
+    if key not in _FITTED:
+        ensure_checkpoint_dir(spark)
+        _FITTED[key] = model(load_clean_bars(spark, base_dir)).checkpoint(eager=True)
+    return _FITTED[key]
+
+
 def run_lstm_regression(spark, base_dir):
-    return _predictions(lstm_regression(load_clean_bars(spark, base_dir)), "end_date", "actual", "predicted")
+    return _predictions(fitted(spark, base_dir, lstm_regression), "end_date", "actual", "predicted")
 
 
 def run_gru_regression(spark, base_dir):
-    return _predictions(gru_regression(load_clean_bars(spark, base_dir)), "end_date", "actual", "predicted")
+    return _predictions(fitted(spark, base_dir, gru_regression), "end_date", "actual", "predicted")
 
 
 def run_lstm_direction(spark, base_dir):
-    return _predictions(lstm_direction(load_clean_bars(spark, base_dir)), "date", "label", "score", "int")
+    return _predictions(fitted(spark, base_dir, lstm_direction), "date", "label", "score", "int")
 
 
 def run_stacked_lstm_direction(spark, base_dir):
-    return _predictions(stacked_lstm_direction(load_clean_bars(spark, base_dir)), "end_date", "label", "score", "int")
+    return _predictions(fitted(spark, base_dir, stacked_lstm_direction), "end_date", "label", "score", "int")
 
 
 def run_training_history(spark, base_dir):
-    fits = stacked_lstm_direction(load_clean_bars(spark, base_dir))
+    fits = fitted(spark, base_dir, stacked_lstm_direction)
     return fits.where(F.col("kind") == "epoch").select("code", "epoch", "loss", "val_loss")
 
 
