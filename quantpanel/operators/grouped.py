@@ -6,18 +6,24 @@ import zlib
 
 from pyspark.sql import DataFrame
 
+from quantpanel.session import ship_package
+
 
 def spread_by_key(df: DataFrame, key: str = "code", factor: int = 2) -> DataFrame:
-    """Hash-partition by ``key`` into a fixed number of partitions before CPU-heavy fits.
+    """Range-partition by ``key`` into a fixed number of partitions before CPU-heavy fits.
 
     An explicit partition count is kept as is by adaptive execution, which
     would otherwise merge small shuffle partitions by byte size and run many
-    model fits in one task.  The following ``groupBy(key)`` reuses this
-    partitioning without another shuffle.
+    model fits in one task.  Range bounds come from a sample of the keys, so
+    distinct keys land in distinct partitions while there are enough of them,
+    and partitions hold similar row counts otherwise; hashing a few keys into
+    many partitions collides often.  The following ``groupBy(key)`` reuses
+    this partitioning without another shuffle.
     """
     spark = df.sparkSession
+    ship_package(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * factor)
-    return df.repartition(n, key)
+    return df.repartitionByRange(n, key)
 
 
 def seed_of(key: str, salt: int = 0) -> int:

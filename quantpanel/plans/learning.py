@@ -100,6 +100,11 @@ def store_fits(spark: SparkSession, fits: DataFrame, out_dir: str) -> DataFrame:
     return fits
 
 
+def write_metrics(metrics: DataFrame, path: str) -> None:
+    """Replace a metrics table (one row per code, or per code and threshold)."""
+    metrics.write.mode("overwrite").parquet(path)
+
+
 # ---------------------------------------------------------------- sample builders
 
 MULTI = seq.MULTI_FEATURES

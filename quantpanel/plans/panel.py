@@ -114,6 +114,21 @@ def run_feature_matrix(spark, base_dir):
     return feat.feature_matrix(load_clean_bars(spark, base_dir))
 
 
+def quarantine_conflicts(prices: DataFrame, path: str) -> DataFrame:
+    """Write every stored row of a ticker-day held more than once to a quarantine table.
+
+    Returns the conflict report.  The rows are clustered by code and date.
+    """
+    report = px.price_key_conflicts(prices)
+    write_table(px.conflicting_rows(prices, report), path, cluster_by=["code", "date"], sort_by=["code", "date"])
+    return report
+
+
+def store_scale_stats(stats: DataFrame, path: str) -> None:
+    """Keep each code's fitted minimum and maximum per column for mapping values back."""
+    write_table(stats, path)
+
+
 def run_price_key_conflicts(spark, base_dir):
     return px.price_key_conflicts(read_table(spark, base_dir, "prices"))
 

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quantpanel.session import ship_package
+
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
              "track", "wbr"}
 
@@ -185,6 +187,7 @@ def extract_headlines(pages: DataFrame) -> DataFrame:
                 out.extend((rid, fid, date, page, i + 1, t) for i, t in enumerate(titles))
             yield pd.DataFrame(out, columns=["request_id", "field_id", "date", "page", "pos", "title"])
 
+    ship_package(pages.sparkSession)
     return pages.select("request_id", "field_id", "date", "page", "body").mapInPandas(run, HEADLINE_SCHEMA)
 
 
@@ -215,6 +218,7 @@ def parse_statement_pages(pages: DataFrame, n_tables: int = 6) -> DataFrame:
                 rows.append((rid, code, len(p.tables), len(p.h2_texts), fiscal, cells))
             yield pd.DataFrame(rows, columns=["request_id", "code", "n_tables", "n_h2", "fiscal_text", "cells"])
 
+    ship_package(pages.sparkSession)
     return pages.select("request_id", "code", "body").mapInPandas(run, STATEMENT_PARSE_SCHEMA)
 
 

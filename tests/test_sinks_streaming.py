@@ -89,3 +89,35 @@ def test_price_stream_keeps_newest_request(spark, odd_dir, scratch):
     assert got.exceptAll(batch).count() == 0
     assert got.groupBy("code", "date").count().where("count > 1").count() == 0
     assert spark.read.parquet(rejects).count() == 1
+
+
+def test_quarantine_and_scale_stats(spark, odd_dir, scratch):
+    from quantpanel.operators.features import with_split
+    from quantpanel.operators.scaling import inverse_min_max, min_max_scale
+    from quantpanel.plans import panel
+    from quantpanel.schemas import PRICES
+    prices = read_table(spark, odd_dir, "prices")
+    report = panel.quarantine_conflicts(prices, os.path.join(scratch, "quarantine"))
+    stored = spark.read.schema(PRICES).parquet(os.path.join(scratch, "quarantine"))
+    assert stored.count() == report.agg(F.sum("n_rows")).first()[0]
+    cols = ["open", "high", "low", "close", "volume"]
+    scaled, stats = min_max_scale(with_split(panel.load_clean_bars(spark, odd_dir)), cols)
+    panel.store_scale_stats(stats, os.path.join(scratch, "stats"))
+    kept = spark.read.parquet(os.path.join(scratch, "stats"))
+    back = inverse_min_max(scaled.select("code", "date", *cols), kept, cols)
+    clean = panel.load_clean_bars(spark, odd_dir).select("code", "date", *cols)
+    joined = back.alias("b").join(clean.alias("c"), ["code", "date"])
+    diff = joined.where(F.abs(F.col("b.close") - F.col("c.close")) > 1e-6 * F.abs(F.col("c.close")) + 1e-9)
+    assert diff.count() == 0
+
+
+def test_distinct_estimate_within_five_percent(spark, data_root):
+    from quantpanel.functions import clean_title
+    base = os.path.join(data_root, "sf0.01")
+    est = news.run_headline_distinct_estimate(spark, base)
+    exact = (read_table(spark, base, "headlines").where(F.col("title").isNotNull())
+             .groupBy("field", F.substring("date", 1, 6).alias("month"))
+             .agg(F.count_distinct(clean_title("title")).alias("exact")))
+    joined = est.join(exact, ["field", "month"], "full")
+    assert joined.where(F.col("estimate").isNull() | F.col("exact").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("estimate") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
