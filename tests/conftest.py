@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from quantpanel.session import build_session
+from quantpanel.session import build_session, ship_package
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +11,7 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quantpanel-tests-"))
+    ship_package(session)
     yield session
 
 
