@@ -15,6 +15,7 @@ from quantpanel.operators import features as feat
 from quantpanel.operators.grouped import seed_of, spread_by_key
 from quantpanel.operators.metrics import horizon_metrics, regression_metrics
 from quantpanel.plans.panel import load_clean_bars
+from quantpanel.plans.stored import stored
 
 ARIMA_SCHEMA = ("code string, date date, split string, observed boolean, actual double, forecast double, "
                 "lower double, upper double, phi double, theta double")
@@ -50,13 +51,17 @@ def arima_forecast(clean: DataFrame, fractions=(0.8, 0.2)) -> DataFrame:
     return spread_by_key(rows).groupBy("code").applyInPandas(_arima_one, ARIMA_SCHEMA)
 
 
+def stored_arima_forecast(spark, base_dir):
+    return stored(spark, base_dir, "arima_forecast", lambda: arima_forecast(load_clean_bars(spark, base_dir)))
+
+
 def run_arima_forecast(spark, base_dir):
-    return arima_forecast(load_clean_bars(spark, base_dir))
+    return stored_arima_forecast(spark, base_dir)
 
 
 def run_arima_evaluation(spark, base_dir):
     """Error metrics of the ARIMA forecast on observed test days only."""
-    fc = arima_forecast(load_clean_bars(spark, base_dir)).where(F.col("observed"))
+    fc = stored_arima_forecast(spark, base_dir).where(F.col("observed"))
     return regression_metrics(fc, "actual", "forecast")
 
 
@@ -136,10 +141,14 @@ def seasonal_backtest(clean: DataFrame, initial: int = 300, period: int = 60, ho
             .applyInPandas(_backtest_one(horizon), BACKTEST_SCHEMA))
 
 
+def stored_seasonal_backtest(spark, base_dir):
+    return stored(spark, base_dir, "seasonal_backtest", lambda: seasonal_backtest(load_clean_bars(spark, base_dir)))
+
+
 def run_seasonal_backtest(spark, base_dir):
-    return seasonal_backtest(load_clean_bars(spark, base_dir))
+    return stored_seasonal_backtest(spark, base_dir)
 
 
 def run_horizon_metrics(spark, base_dir):
     """Seasonal backtest errors per code and days ahead."""
-    return horizon_metrics(seasonal_backtest(load_clean_bars(spark, base_dir)))
+    return horizon_metrics(stored_seasonal_backtest(spark, base_dir))

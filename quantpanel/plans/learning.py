@@ -25,6 +25,7 @@ from quantpanel.operators.metrics import (classification_report, direction_metri
                                           threshold_sweep)
 from quantpanel.operators.scaling import apply_min_max, fit_min_max
 from quantpanel.plans.panel import load_clean_bars
+from quantpanel.plans.stored import stored
 from quantpanel.session import ensure_checkpoint_dir
 
 FIT_SCHEMA = ("code string, kind string, key date, actual double, predicted double, epoch int, loss double, "
@@ -195,21 +196,9 @@ def stacked_lstm_direction(clean: DataFrame) -> DataFrame:
     return fit_per_code(stacked_samples(clean), STACKED_CLASSIFIER)
 
 
-_FITTED: dict = {}
-
-
 def fitted(spark: SparkSession, base_dir: str, model) -> DataFrame:
-    """The fit table of ``model`` over the tables in ``base_dir``, trained once per session.
-
-    The table is checkpointed (written to the shared checkpoint folder), so
-    the reports built on one model reuse its networks instead of retraining
-    them, and a lost executor does not lose the fitted results.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), model.__name__)
-    if key not in _FITTED:
-        ensure_checkpoint_dir(spark)
-        _FITTED[key] = model(load_clean_bars(spark, base_dir)).checkpoint(eager=True)
-    return _FITTED[key]
+    """The fit table of ``model`` over the tables in ``base_dir``, trained once per session."""
+    return stored(spark, base_dir, model.__name__, lambda: model(load_clean_bars(spark, base_dir)))
 
 
 def run_lstm_regression(spark, base_dir):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quantpanel.operators import features as feat
 from quantpanel.operators.scaling import apply_min_max, fit_min_max
 from quantpanel.plans.panel import load_clean_bars
-from quantpanel.session import run_dir
+from quantpanel.session import ensure_checkpoint_dir, run_dir
 
 FEATURES = feat.FEATURES9
 
@@ -38,7 +38,19 @@ def tree_rows(clean: DataFrame, horizon: int = 5) -> DataFrame:
 
 def fit_boosted(rows: DataFrame, max_depth: int = 5, step_size: float = 0.1, max_iter: int = 100,
                 seed: int = 7) -> GBTRegressionModel:
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="fv").transform(rows.where(F.col("split") == "train"))
+    """Train on every code's train rows.
+
+    The assembled training set is spread over one partition per core and
+    checkpointed: each of the ``max_iter`` rounds scans it, adaptive
+    execution would otherwise leave it in the few partitions its byte size
+    suggests, and more partitions than cores only add per-task cost per round.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = spark.sparkContext.defaultParallelism
+    assembled = (VectorAssembler(inputCols=FEATURES, outputCol="fv")
+                 .transform(rows.where(F.col("split") == "train"))
+                 .select("fv", "target").repartition(n).checkpoint(eager=True))
     gbt = GBTRegressor(featuresCol="fv", labelCol="target", maxDepth=max_depth, stepSize=step_size,
                        maxIter=max_iter, lossType="squared", seed=seed)
     return gbt.fit(assembled)
@@ -72,12 +84,26 @@ def split_counts(spark: SparkSession, model_path: str, features=FEATURES) -> Dat
     return counted.withColumn("rank", w.cast("int")).select("rank", "feature", "n_splits")
 
 
+_MODELS: dict = {}
+
+
+def trained_model(spark: SparkSession, base_dir: str) -> tuple[GBTRegressionModel, str, DataFrame]:
+    """The pooled model over ``base_dir``, trained and saved once per session: (model, path, rows)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    if key not in _MODELS:
+        rows = tree_rows(load_clean_bars(spark, base_dir)).checkpoint(eager=True)
+        model = fit_boosted(rows)
+        path = os.path.join(run_dir(spark, "boosted_regression"), "model")
+        model.write().overwrite().save(path)
+        _MODELS[key] = (model, path, rows)
+    return _MODELS[key]
+
+
 def run_boosted_regression(spark, base_dir):
-    return boosted_regression(spark, load_clean_bars(spark, base_dir))
+    model, _, rows = trained_model(spark, base_dir)
+    return predict_boosted(model, rows)
 
 
 def run_feature_importance(spark, base_dir):
-    path = os.path.join(run_dir(spark, "boosted_regression"), "model")
-    model = fit_boosted(tree_rows(load_clean_bars(spark, base_dir)))
-    model.write().overwrite().save(path)
+    _, path, _ = trained_model(spark, base_dir)
     return split_counts(spark, path)
