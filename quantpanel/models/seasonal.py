@@ -91,16 +91,16 @@ class SeasonalModel:
         mean_abs = float(np.mean(np.abs(deltas))) if len(deltas) else 0.0
         rate = len(self.cps)  # changes per unit of scaled time in the history
         ahead = np.maximum(t - 1.0, 0.0)
-        sims = np.empty((self.samples, len(days)))
-        for s in range(self.samples):
-            extra = np.zeros(len(days))
-            if mean_abs > 0 and ahead.max() > 0:
-                n_new = rng.poisson(rate * ahead.max())
-                if n_new:
-                    where = 1.0 + rng.uniform(0, ahead.max(), n_new)
-                    size = rng.laplace(0.0, mean_abs, n_new)
-                    extra = (np.maximum(t[:, None] - where[None, :], 0.0) * size[None, :]).sum(axis=1)
-            sims[s] = extra + rng.normal(0.0, self.sigma, len(days))
+        sims = rng.normal(0.0, self.sigma, (self.samples, len(days)))
+        horizon = float(ahead.max()) if len(days) else 0.0
+        if mean_abs > 0 and horizon > 0:
+            counts = rng.poisson(rate * horizon, self.samples)
+            width = int(counts.max())
+            if width:
+                where = 1.0 + rng.uniform(0.0, horizon, (self.samples, width))
+                size = rng.laplace(0.0, mean_abs, (self.samples, width))
+                size *= np.arange(width)[None, :] < counts[:, None]
+                sims += np.einsum("smd,sm->sd", np.maximum(t[None, None, :] - where[:, :, None], 0.0), size)
         lo_q, hi_q = (1 - self.width) / 2 * 100, (1 + self.width) / 2 * 100
         lower = yhat + np.percentile(sims, lo_q, axis=0)
         upper = yhat + np.percentile(sims, hi_q, axis=0)
