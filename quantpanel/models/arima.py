@@ -91,10 +91,16 @@ def nelder_mead(fun, x0, step=0.3, tol=1e-7, max_iter=300):
     return pts[best], vals[best]
 
 
-def fit(y) -> dict:
-    """Fit on a daily series with NaN for unobserved days; returns phi, theta, sigma2."""
+def fit(y, start: dict | None = None) -> dict:
+    """Fit on a daily series with NaN for unobserved days; returns phi, theta, sigma2.
+
+    ``start`` (an earlier fit, e.g. of a shorter history) seeds the search.
+    """
     y = np.asarray(y, float)
-    x, nll = nelder_mead(lambda p: _neg_loglik(p, y), [0.0, 0.0])
+    x0 = [0.0, 0.0]
+    if start:
+        x0 = [math.atanh(max(min(start["phi"], 0.99), -0.99)), math.atanh(max(min(start["theta"], 0.99), -0.99))]
+    x, nll = nelder_mead(lambda p: _neg_loglik(p, y), x0, step=0.3 if start is None else 0.1)
     phi, theta = math.tanh(x[0]), math.tanh(x[1])
     _, ssq, n, _ = _filter(y, phi, theta)
     return {"phi": phi, "theta": theta, "sigma2": ssq / n if n else float("nan"), "loglik": -nll, "n": n}

@@ -32,6 +32,18 @@ def dedupe_headlines(headlines: DataFrame, with_counts: bool = True) -> DataFram
     return df.groupBy("field", "title").agg(*aggs)
 
 
+def headline_daily_counts(headlines: DataFrame) -> DataFrame:
+    """Exact distinct cleaned headlines and stored rows per field and day.
+
+    Two-level aggregation: (field, day, title) first, which also collapses
+    re-crawled copies of a hot title map-side, then (field, day).
+    """
+    df = headlines.where(F.col("title").isNotNull()).select(
+        "field", yyyymmdd_to_date("date").alias("date"), clean_title("title").alias("title"))
+    per_title = df.groupBy("field", "date", "title").agg(F.count(F.lit(1)).alias("n"))
+    return per_title.groupBy("field", "date").agg(F.count(F.lit(1)).alias("n_titles"), F.sum("n").alias("n_rows"))
+
+
 def headline_distinct_estimate(headlines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct cleaned titles per field and month (HyperLogLog++).
 

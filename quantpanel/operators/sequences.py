@@ -23,16 +23,23 @@ def _series_window() -> Window:
     return Window.partitionBy("code", "split").orderBy("date")
 
 
-def _windows(df: DataFrame, element, length: int, target, horizon: int, target_name: str) -> DataFrame:
-    """Gather the block ending at each row; ``target`` is a Column over the same window."""
+def _windows(df: DataFrame, element, length: int, target, horizon: int, target_name: str,
+             extra: dict | None = None) -> DataFrame:
+    """Gather the block ending at each row.
+
+    ``target`` and the ``extra`` columns are Columns over the same window, so
+    everything is computed in one Window operator.
+    """
     w = _series_window()
     gathered = F.collect_list(F.array(element)).over(w.rowsBetween(1 - length, 0))
+    extra = extra or {}
     return (df.withColumn("_win", gathered)
             .withColumn("_ahead", F.lead("date", horizon).over(w))
             .withColumn(target_name, target)
+            .withColumns(extra)
             .where((F.size("_win") == length) & F.col("_ahead").isNotNull())
             .select("code", "split", F.col("date").alias("end_date"),
-                    F.transform("_win", lambda x: x[0]).alias("inputs"), target_name))
+                    F.transform("_win", lambda x: x[0]).alias("inputs"), target_name, *extra))
 
 
 def univariate_windows(split_bars: DataFrame, length: int = 10, col: str = "close") -> DataFrame:
@@ -53,14 +60,18 @@ def _needed(features, target) -> list[str]:
 
 
 def multivariate_windows(rows: DataFrame, features=MULTI_FEATURES, target: str = "close", length: int = 10,
-                         horizon: int = 1, trim: int = 0) -> DataFrame:
+                         horizon: int = 1, trim: int = 0, carry: list[str] | None = None) -> DataFrame:
     """``length`` x len(features) blocks with the target ``horizon`` rows after the block.
 
-    ``trim`` drops that many final samples of each (code, split).
+    ``trim`` drops that many final samples of each (code, split); each column
+    in ``carry`` is also taken ``horizon`` rows after the block, as ``<col>_ahead``.
     """
-    df = rows.select("code", "date", "split", *_needed(features, target))
-    tgt = F.lead(target, horizon).over(_series_window())
-    out = _windows(df, F.array(*features), length, tgt, horizon, "target")
+    carry = carry or []
+    df = rows.select("code", "date", "split", *_needed(list(features) + carry, target))
+    w = _series_window()
+    tgt = F.lead(target, horizon).over(w)
+    extra = {f"{c}_ahead": F.lead(c, horizon).over(w) for c in carry}
+    out = _windows(df, F.array(*features), length, tgt, horizon, "target", extra)
     if trim:
         w = Window.partitionBy("code", "split").orderBy(F.col("end_date").desc())
         out = out.withColumn("_r", F.row_number().over(w)).where(F.col("_r") > trim).drop("_r")

@@ -74,3 +74,19 @@ def valuation_backfill(statements: DataFrame, tickers: DataFrame) -> DataFrame:
               .where((F.col("is_snap") == 1) & F.col("_last.has_row").isNotNull()))
     return joined.select("code", F.col("at").alias("as_of"), metric_name("account").alias("metric"),
                          price_ratio("market_cap", F.col("_last.ttm")).alias("value"))
+
+
+def valuation_changes(backfill: DataFrame) -> DataFrame:
+    """Each ratio next to its value at the code's previous snapshot date.
+
+    change = value - previous value; pct_change = change / |previous value|,
+    NULL when either value is NULL or the previous value is 0.  Re-ratings
+    show up as large changes between consecutive snapshots.
+    """
+    w = Window.partitionBy("code", "metric").orderBy("as_of")
+    prev = F.lag("value").over(w)
+    prev_date = F.lag("as_of").over(w)
+    out = backfill.withColumn("prev_as_of", prev_date).withColumn("prev_value", prev)
+    change = F.col("value") - F.col("prev_value")
+    return out.select("code", "metric", "as_of", "value", "prev_as_of", "prev_value", change.alias("change"),
+                      F.try_divide(change, F.abs(F.col("prev_value"))).alias("pct_change"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.functions.numeric import finite_or_null
-from quantpanel.schemas import PRICES
+from quantpanel.schemas import D, DT, S, TS, table_schema
+from quantpanel.session import ensure_checkpoint_dir
 from quantpanel.sources import feeds as fd
 from quantpanel.sources.sinks import append_table, merge_into
 from quantpanel.sources.tables import read_table
@@ -53,7 +54,6 @@ def ingest_price_feeds(spark: SparkSession, feeds: DataFrame, prices_path: str,
 
     The parse is materialised once (checkpointed) so both writes read it.
     """
-    from quantpanel.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     classified = fd.classify_feeds(feeds).select("request_id", "code", "name", "fetched_at", "items",
                                                  "reason").checkpoint(eager=True)
@@ -70,8 +70,7 @@ def upsert_price_bars(spark: SparkSession, bars: DataFrame, table_path: str) ->
     Only months touched by the new bars are rewritten; rerunning with the
     same bars leaves the table unchanged, so a restart adds no duplicate key.
     """
-    from quantpanel.schemas import _struct, S, D, DT, TS
-    schema = _struct(("code", S), ("date", DT), ("name", S), ("open", D), ("high", D), ("low", D), ("close", D),
+    schema = table_schema(("code", S), ("date", DT), ("name", S), ("open", D), ("high", D), ("low", D), ("close", D),
                      ("volume", D), ("marketcap", D), ("updated_at", TS), ("month", S))
     fresh = (bars.select("code", "date", "name", *fd.BAR_FIELDS, F.lit(None).cast("double").alias("marketcap"),
                          F.col("fetched_at").alias("updated_at"))

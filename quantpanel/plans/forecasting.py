@@ -141,6 +141,52 @@ def seasonal_backtest(clean: DataFrame, initial: int = 300, period: int = 60, ho
             .applyInPandas(_backtest_one(horizon), BACKTEST_SCHEMA))
 
 
+def _arima_backtest_one(horizon: int):
+    cols = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
+
+    def run(series: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or cuts.empty:
+            return pd.DataFrame(columns=cols)
+        series = series.sort_values("date")
+        code = str(series.code.iloc[0])
+        days = _day_numbers(series.date).astype(np.int64)
+        closes = series.close.to_numpy(float)
+        out, params = [], None
+        for cutoff in sorted(cuts.cutoff):
+            c = int(_day_numbers([cutoff])[0])
+            train = days <= c
+            if train.sum() < 3:
+                continue
+            # daily calendar of the training span: unobserved days are gaps
+            span = np.full(c - days[0] + 1, np.nan)
+            span[days[train] - days[0]] = closes[train]
+            params = arima_model.fit(span, start=params)
+            mean, lo, hi = arima_model.forecast(span, params, horizon)
+            test = (days > c) & (days <= c + horizon)
+            ahead = days[test] - c
+            out.append(pd.DataFrame({"code": code, "cutoff": cutoff, "date": series.date.to_numpy()[test],
+                                     "horizon_days": ahead.astype("int32"), "actual": closes[test],
+                                     "forecast": mean[ahead - 1], "lower": lo[ahead - 1], "upper": hi[ahead - 1]}))
+        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=cols)
+
+    return run
+
+
+def arima_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horizon: int = 30) -> DataFrame:
+    """Refit ARIMA(1,1,1) on the daily calendar up to every rolling-origin cutoff.
+
+    Same folds as the seasonal backtest; bounds are the 95% interval.
+    """
+    series = clean.where(F.col("close").isNotNull()).select("code", "date", "close")
+    cuts = cal.backtest_folds(clean, initial, period, horizon).select(F.col("code").alias("fold_code"), "cutoff")
+    return (spread_by_key(series).groupBy("code").cogroup(cuts.groupBy("fold_code"))
+            .applyInPandas(_arima_backtest_one(horizon), BACKTEST_SCHEMA))
+
+
+def run_arima_backtest(spark, base_dir):
+    return stored(spark, base_dir, "arima_backtest", lambda: arima_backtest(load_clean_bars(spark, base_dir)))
+
+
 def stored_seasonal_backtest(spark, base_dir):
     return stored(spark, base_dir, "seasonal_backtest", lambda: seasonal_backtest(load_clean_bars(spark, base_dir)))
 

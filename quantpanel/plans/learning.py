@@ -112,16 +112,19 @@ MULTI = seq.MULTI_FEATURES
 
 
 def lstm_regression_samples(clean: DataFrame) -> DataFrame:
-    """10 x 8 windows of train-scaled features with the scaled next close as target."""
+    """10 x 8 windows of train-scaled features with the scaled next close as target.
+
+    The unscaled next close rides along as ``actual``; the code's close
+    minimum and maximum map predictions back to price units.
+    """
     rows = seq.model_rows(clean, (0.8, 0.2))
     stats = fit_min_max(rows, MULTI, F.col("split") == "train")
     scaled = apply_min_max(rows.withColumn("raw_close", F.col("close")), stats, MULTI)
-    win = seq.multivariate_windows(scaled.withColumn("raw_target", F.col("raw_close")), MULTI, "close")
-    raw = seq.multivariate_windows(rows, MULTI, "close").select("code", "end_date", F.col("target").alias("actual"))
-    return (win.join(raw, ["code", "end_date"]).join(stats.select("code", "close_min", "close_max"), "code")
+    win = seq.multivariate_windows(scaled, MULTI, "close", carry=["raw_close"])
+    return (win.join(stats.select("code", "close_min", "close_max"), "code")
             .select("code", "split", F.col("end_date").alias("key"), F.col("inputs").alias("x"),
-                    F.col("target").alias("y"), "actual", F.col("close_min").alias("lo"),
-                    F.col("close_max").alias("hi")))
+                    F.col("target").alias("y"), F.col("raw_close_ahead").alias("actual"),
+                    F.col("close_min").alias("lo"), F.col("close_max").alias("hi")))
 
 
 def gru_regression_samples(clean: DataFrame) -> DataFrame:

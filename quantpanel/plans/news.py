@@ -49,6 +49,10 @@ def run_headline_distinct_estimate(spark, base_dir):
     return hl.headline_distinct_estimate(read_table(spark, base_dir, "headlines"))
 
 
+def run_headline_daily_counts(spark, base_dir):
+    return hl.headline_daily_counts(read_table(spark, base_dir, "headlines"))
+
+
 def run_news_request_grid(spark, base_dir):
     return hl.news_request_grid(spark, read_table(spark, base_dir, "news_pages"))
 
@@ -89,3 +93,9 @@ p AS (SELECT CAST(unnest(generate_series(1, 29)) AS INTEGER) AS page),
 done AS (SELECT DISTINCT field_id, date, page FROM news_pages WHERE status = 200)
 SELECT f.field, CAST(f.field_id AS INTEGER) AS field_id, d.date, p.page, done.field_id IS NOT NULL AS fetched
 FROM f, d, p LEFT JOIN done ON done.field_id = f.field_id AND done.date = d.date AND done.page = p.page"""
+
+HEADLINE_DAILY_COUNTS_SQL = f"""
+SELECT field, date, count(*) AS n_titles, sum(n) AS n_rows
+FROM (SELECT field, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, {CLEAN_TITLE_SQL} AS title, count(*) AS n
+      FROM headlines WHERE title IS NOT NULL GROUP BY ALL) t
+GROUP BY field, date"""

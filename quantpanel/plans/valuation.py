@@ -33,6 +33,11 @@ def run_valuation_backfill(spark, base_dir):
     return val.valuation_backfill(read_table(spark, base_dir, "statements"), read_table(spark, base_dir, "tickers"))
 
 
+def run_valuation_changes(spark, base_dir):
+    """Change of every ratio between consecutive snapshot dates per code."""
+    return val.valuation_changes(run_valuation_backfill(spark, base_dir))
+
+
 def run_clean_statements(spark, base_dir):
     return st.clean_statements(read_table(spark, base_dir, "statements"))
 
@@ -104,3 +109,9 @@ SELECT code, acc AS account, frequency, period_end, CASE WHEN isfinite(value) TH
 FROM (SELECT *, row_number() OVER (PARTITION BY code, acc, frequency, period_end
                                    ORDER BY (account <> acc), account) AS r FROM c) x
 WHERE r = 1"""
+
+VALUATION_CHANGES_SQL = f"""WITH b AS ({VALUATION_BACKFILL_SQL})
+SELECT code, metric, as_of, value, prev_as_of, prev_value, value - prev_value AS change,
+       CASE WHEN prev_value <> 0 THEN (value - prev_value) / abs(prev_value) END AS pct_change
+FROM (SELECT *, lag(as_of) OVER (PARTITION BY code, metric ORDER BY as_of) AS prev_as_of,
+             lag(value) OVER (PARTITION BY code, metric ORDER BY as_of) AS prev_value FROM b) t"""

@@ -9,31 +9,31 @@ from pyspark.sql import types as T
 S, D, DT, TS, I, L = T.StringType(), T.DoubleType(), T.DateType(), T.TimestampType(), T.IntegerType(), T.LongType()
 
 
-def _struct(*fields):
+def table_schema(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-TICKERS = _struct(("code", S), ("name", S), ("market", S), ("close", D), ("market_cap", D), ("as_of", DT),
+TICKERS = table_schema(("code", S), ("name", S), ("market", S), ("close", D), ("market_cap", D), ("as_of", DT),
                   ("eps", D), ("forward_eps", D), ("bps", D), ("dps", D), ("share_class", S))
 
-PRICES = _struct(("code", S), ("name", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D),
+PRICES = table_schema(("code", S), ("name", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D),
                  ("volume", D), ("marketcap", D), ("loaded_at", TS))
 
-PRICE_FEEDS = _struct(("request_id", L), ("code", S), ("name", S), ("fetched_at", TS), ("status", I), ("body", S))
+PRICE_FEEDS = table_schema(("request_id", L), ("code", S), ("name", S), ("fetched_at", TS), ("status", I), ("body", S))
 
-STATEMENTS = _struct(("code", S), ("account", S), ("frequency", S), ("period_end", DT), ("value", D))
+STATEMENTS = table_schema(("code", S), ("account", S), ("frequency", S), ("period_end", DT), ("value", D))
 
-STATEMENT_PAGES = _struct(("request_id", L), ("code", S), ("fetched_at", TS), ("status", I), ("body", S))
+STATEMENT_PAGES = table_schema(("request_id", L), ("code", S), ("fetched_at", TS), ("status", I), ("body", S))
 
-HEADLINES = _struct(("field", S), ("date", S), ("page", I), ("pos", I), ("press", S), ("title", S),
+HEADLINES = table_schema(("field", S), ("date", S), ("page", I), ("pos", I), ("press", S), ("title", S),
                     ("crawled_at", TS))
 
-NEWS_PAGES = _struct(("request_id", L), ("field_id", I), ("date", S), ("page", I), ("fetched_at", TS),
+NEWS_PAGES = table_schema(("request_id", L), ("field_id", I), ("date", S), ("page", I), ("fetched_at", TS),
                      ("status", I), ("body", S))
 
-VALUATIONS = _struct(("code", S), ("as_of", DT), ("metric", S), ("value", D))
+VALUATIONS = table_schema(("code", S), ("as_of", DT), ("metric", S), ("value", D))
 
-NEWS = _struct(("field", S), ("title", S), ("date", DT))
+NEWS = table_schema(("field", S), ("title", S), ("date", DT))
 
 TABLES = {
     "tickers": TICKERS,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quantpanel.functions.dates import yyyymmdd_to_date
 from quantpanel.functions.text import clean_title
 from quantpanel.plans.news import distinct_page_headlines
-from quantpanel.schemas import HEADLINES, NEWS_PAGES, PRICE_FEEDS, _struct, D, DT, L, S, TS, I
+from quantpanel.schemas import HEADLINES, NEWS_PAGES, PRICE_FEEDS, table_schema, D, DT, L, S, TS, I
 from quantpanel.session import ensure_checkpoint_dir, run_dir
 from quantpanel.sources import feeds as fd
 from quantpanel.sources.pages import extract_headlines
@@ -19,9 +19,9 @@ from quantpanel.sources.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-LATEST_BARS = _struct(("code", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
+LATEST_BARS = table_schema(("code", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
                       ("fetched_at", TS), ("request_id", L), ("bucket", I))
-NEWS_TABLE = _struct(("field", S), ("title", S), ("date", DT), ("bucket", I))
+NEWS_TABLE = table_schema(("field", S), ("title", S), ("date", DT), ("bucket", I))
 
 
 def _prepare(spark: SparkSession) -> None:

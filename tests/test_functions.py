@@ -11,6 +11,7 @@ def one(spark, expr, value, dtype="string"):
 
 
 def test_clean_title_examples(spark):
+    # headlines below are made up for the test
     assert one(spark, clean_title, '[속보] 코스피 2,500.5 돌파…"환호"') == "속보 코스피 25005 돌파환호"
     assert one(spark, clean_title, "a\nb") == "ab"
     assert one(spark, clean_title, "a\tb") == "a b"

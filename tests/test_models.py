@@ -3,7 +3,6 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from quantpanel.models import arima
 from quantpanel.models.recurrent import Network
@@ -160,3 +159,19 @@ def test_split_counts_rank_the_informative_feature(spark, scratch):
     ranked = split_counts(spark, path, names).orderBy("rank").collect()
     assert ranked[0]["feature"] == "f0" and len(ranked) == 9
     assert sum(r["n_splits"] for r in ranked) == 5 * 3
+
+
+def test_arima_backtest_scores_every_test_day():
+    from quantpanel.plans.forecasting import _arima_backtest_one
+    rng = np.random.default_rng(4)
+    dates = pd.date_range("2020-01-01", periods=500, freq="D")
+    keep = rng.random(500) > 0.3
+    series = pd.DataFrame({"code": "A", "date": dates[keep].date, "close": 100 + np.cumsum(rng.normal(size=500))[keep]})
+    cuts = pd.DataFrame({"fold_code": "A", "cutoff": [dt.date(2020, 12, 1), dt.date(2021, 2, 1)]})
+    out = _arima_backtest_one(30)(series, cuts)
+    for cutoff in cuts.cutoff:
+        part = out[out.cutoff == cutoff]
+        expected = series[(series.date > cutoff) & (series.date <= cutoff + dt.timedelta(days=30))]
+        assert sorted(part.date) == sorted(expected.date)
+        assert part.horizon_days.between(1, 30).all()
+        assert np.isfinite(part.forecast).all() and (part.lower < part.upper).all()

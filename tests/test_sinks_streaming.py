@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -44,16 +43,15 @@ def test_statement_ingest_restart_skips_written_codes(spark, small_dir, scratch)
     assert spark.read.schema(STATEMENTS).parquet(by_code).count() == expected.count()
 
 
-def _split_files(spark, source, schema, folder, parts, order_col):
-    """Write ``source`` as several Parquet files, one per arrival batch, in a scrambled order."""
+def _split_files(spark, source, schema, folder, parts):
+    """Cut ``source`` into ``parts`` arrival batches in a scrambled order."""
     df = spark.read.schema(schema).parquet(source)
     os.makedirs(folder, exist_ok=True)
     pdf = df.toPandas().sample(frac=1.0, random_state=3)
-    chunks = [pdf.iloc[i::parts] for i in range(parts)]
-    return chunks
+    return [pdf.iloc[i::parts] for i in range(parts)]
 
 
-def _write_chunk(chunk, schema, folder, i):
+def _write_chunk(chunk, folder, i):
     import pyarrow as pa
     table = pa.Table.from_pandas(chunk, preserve_index=False)
     pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"), coerce_timestamps="us",
@@ -62,13 +60,13 @@ def _write_chunk(chunk, schema, folder, i):
 
 def test_headline_stream_restart_equals_batch(spark, small_dir, scratch):
     source = os.path.join(scratch, "arrivals")
-    chunks = _split_files(spark, os.path.join(small_dir, "headlines.parquet"), HEADLINES, source, 4, "crawled_at")
+    chunks = _split_files(spark, os.path.join(small_dir, "headlines.parquet"), HEADLINES, source, 4)
     table, ckpt = os.path.join(scratch, "news"), os.path.join(scratch, "ckpt")
     for i in range(2):
-        _write_chunk(chunks[i], HEADLINES, source, i)
+        _write_chunk(chunks[i], source, i)
     jobs.start_headline_dedupe_stream(spark, source, table, ckpt, max_files=1)
     for i in range(2, 4):  # the rest arrives after a stop; the query restarts from its checkpoint
-        _write_chunk(chunks[i], HEADLINES, source, i)
+        _write_chunk(chunks[i], source, i)
     jobs.start_headline_dedupe_stream(spark, source, table, ckpt, max_files=1)
     got = spark.read.schema(jobs.NEWS_TABLE).parquet(table).drop("bucket")
     exp = news.run_dedupe_headlines(spark, small_dir).drop("n_rows")
@@ -78,10 +76,10 @@ def test_headline_stream_restart_equals_batch(spark, small_dir, scratch):
 
 def test_price_stream_keeps_newest_request(spark, odd_dir, scratch):
     source = os.path.join(scratch, "feeds")
-    chunks = _split_files(spark, os.path.join(odd_dir, "price_feeds.parquet"), PRICE_FEEDS, source, 3, "fetched_at")
+    chunks = _split_files(spark, os.path.join(odd_dir, "price_feeds.parquet"), PRICE_FEEDS, source, 3)
     table, rejects, ckpt = (os.path.join(scratch, n) for n in ("bars", "rejects", "ckpt"))
     for i, chunk in enumerate(chunks):
-        _write_chunk(chunk, PRICE_FEEDS, source, i)
+        _write_chunk(chunk, source, i)
         jobs.start_price_bar_stream(spark, source, table, rejects, ckpt, max_files=1)
     got = spark.read.schema(jobs.LATEST_BARS).parquet(table).drop("bucket")
     batch = jobs.run_stream_price_bars(spark, odd_dir)
