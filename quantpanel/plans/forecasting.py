@@ -187,6 +187,11 @@ def run_arima_backtest(spark, base_dir):
     return stored(spark, base_dir, "arima_backtest", lambda: arima_backtest(load_clean_bars(spark, base_dir)))
 
 
+def run_arima_horizon_metrics(spark, base_dir):
+    """ARIMA backtest errors per code and days ahead, comparable with horizon_metrics."""
+    return horizon_metrics(run_arima_backtest(spark, base_dir))
+
+
 def stored_seasonal_backtest(spark, base_dir):
     return stored(spark, base_dir, "seasonal_backtest", lambda: seasonal_backtest(load_clean_bars(spark, base_dir)))
 

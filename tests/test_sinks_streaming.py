@@ -119,3 +119,36 @@ def test_distinct_estimate_within_five_percent(spark, data_root):
     joined = est.join(exact, ["field", "month"], "full")
     assert joined.where(F.col("estimate").isNull() | F.col("exact").isNull()).count() == 0
     assert joined.where(F.abs(F.col("estimate") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_feed_ingest_appends_bars_and_rejects_once(spark, odd_dir, scratch):
+    from quantpanel.plans import feeds
+    from quantpanel.schemas import PRICES
+    raw = read_table(spark, odd_dir, "price_feeds")
+    prices, rejects = os.path.join(scratch, "prices"), os.path.join(scratch, "rejects")
+    feeds.ingest_price_feeds(spark, raw, prices, rejects)
+    bars = feeds.run_ingest_price_feeds(spark, odd_dir)
+    assert spark.read.schema(PRICES).parquet(prices).count() == bars.count()
+    assert spark.read.parquet(rejects).count() == feeds.run_price_feed_rejects(spark, odd_dir).count()
+
+
+def test_price_upsert_rerun_is_stable(spark, odd_dir, scratch):
+    from quantpanel.plans import feeds
+    from quantpanel.sources import feeds as fd
+    bars = fd.feed_bars(fd.classify_feeds(read_table(spark, odd_dir, "price_feeds")))
+    path = os.path.join(scratch, "latest")
+    feeds.upsert_price_bars(spark, bars, path)
+    first = spark.read.parquet(path)
+    n = first.count()
+    feeds.upsert_price_bars(spark, bars, path)
+    again = spark.read.parquet(path)
+    assert again.count() == n == bars.select("code", "date").distinct().count()
+    assert again.groupBy("code", "date").count().where("count > 1").count() == 0
+
+
+def test_news_page_ingest_writes_news_and_rejects(spark, odd_dir, scratch):
+    pages = read_table(spark, odd_dir, "news_pages")
+    news_path, rejects = os.path.join(scratch, "news"), os.path.join(scratch, "rejects")
+    news.ingest_news_pages(spark, pages, news_path, rejects)
+    assert spark.read.parquet(news_path).count() == news.run_ingest_news_pages(spark, odd_dir).count()
+    assert spark.read.parquet(rejects).count() == pages.where("status <> 200").count()
