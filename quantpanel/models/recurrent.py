@@ -329,5 +329,25 @@ class Network:
             return np.zeros(0)
         return np.concatenate([self._forward(x[s:s + batch_size], False) for s in range(0, len(x), batch_size)])
 
+    def _arrays(self):
+        for layer in self.layers:
+            for k in sorted(layer.p):
+                yield layer.p[k]
+            if isinstance(layer, BatchNorm):
+                yield layer.mean
+                yield layer.var
+
     def weights(self) -> list[float]:
-        return [float(v) for layer in self.layers for k in sorted(layer.p) for v in layer.p[k].ravel()]
+        """Every parameter (and batch-norm running statistic) as one flat list."""
+        return [float(v) for arr in self._arrays() for v in arr.ravel()]
+
+    def set_weights(self, flat) -> "Network":
+        """Load a list produced by ``weights()`` of a network with the same spec."""
+        flat = np.asarray(flat, float)
+        pos = 0
+        for arr in self._arrays():
+            arr[...] = flat[pos:pos + arr.size].reshape(arr.shape)
+            pos += arr.size
+        if pos != len(flat):
+            raise ValueError("weights do not match the network shape")
+        return self

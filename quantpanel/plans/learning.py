@@ -84,6 +84,40 @@ def _fit_group(preset: dict, salt: int = 0):
     return run
 
 
+SCORE_SCHEMA = "code string, key date, actual double, predicted double"
+
+
+def _score_group(preset: dict):
+    """Co-grouped function: one code's samples and its stored weights -> test predictions."""
+    def run(pdf: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        cols = ["code", "key", "actual", "predicted"]
+        pdf = pdf[pdf.split == "test"].sort_values("key")
+        if pdf.empty or weights.empty:
+            return pd.DataFrame(columns=cols)
+        x = np.stack([np.asarray([np.asarray(step, float) for step in s]) for s in pdf.x])
+        if x.ndim == 2:
+            x = x[:, :, None]
+        net = Network(preset["spec"], x.shape[2], loss=preset["loss"]).set_weights(weights.weights.iloc[0])
+        pred = net.predict(x)
+        if "lo" in pdf and pdf.lo.notna().any():
+            pred = pred * (pdf.hi.to_numpy(float) - pdf.lo.to_numpy(float)) + pdf.lo.to_numpy(float)
+        return pd.DataFrame({"code": pdf.code.to_numpy(), "key": pdf.key.to_numpy(),
+                             "actual": pdf.actual.to_numpy(float), "predicted": pred})[cols]
+
+    return run
+
+
+def score_windows(samples: DataFrame, weights: DataFrame, preset: dict) -> DataFrame:
+    """Predict every held-out sample with stored per-code weights (columns code, weights).
+
+    Samples and weights meet per code in one co-grouped task, so a stored
+    model can score new windows without retraining.
+    """
+    w = weights.select(F.col("code").alias("weights_code"), "weights")
+    return (spread_by_key(samples).groupBy("code").cogroup(w.groupBy("weights_code"))
+            .applyInPandas(_score_group(preset), SCORE_SCHEMA))
+
+
 def fit_per_code(samples: DataFrame, preset: dict, salt: int = 0) -> DataFrame:
     return spread_by_key(samples).groupBy("code").applyInPandas(_fit_group(preset, salt), FIT_SCHEMA)
 

@@ -175,3 +175,25 @@ def test_arima_backtest_scores_every_test_day():
         assert sorted(part.date) == sorted(expected.date)
         assert part.horizon_days.between(1, 30).all()
         assert np.isfinite(part.forecast).all() and (part.lower < part.upper).all()
+
+
+def test_stored_weights_reproduce_predictions(spark):
+    from quantpanel.plans.learning import fit_per_code, score_windows
+    rng = np.random.default_rng(5)
+    rows = []
+    for code in ("A", "B"):
+        for i in range(30):
+            x = rng.random((3, 2)).tolist()
+            rows.append((code, "train" if i < 24 else "test", dt.date(2021, 1, 1) + dt.timedelta(days=i), x,
+                         float(np.mean(x)), float(i), 10.0, 20.0))
+    schema = ("code string, split string, key date, x array<array<double>>, y double, actual double, lo double, "
+              "hi double")
+    samples = spark.createDataFrame(rows, schema)
+    preset = {"spec": [("lstm", 3), ("batchnorm",), ("dense", 1)], "loss": "mse", "epochs": 2, "batch": 4}
+    fits = fit_per_code(samples, preset).cache()
+    weights = fits.where("kind = 'weights'").select("code", "weights")
+    scored = score_windows(samples, weights, preset)
+    fitted = {(r["code"], r["key"]): r["predicted"] for r in fits.where("kind = 'prediction'").collect()}
+    again = {(r["code"], r["key"]): r["predicted"] for r in scored.collect()}
+    assert fitted.keys() == again.keys() and len(again) == 12
+    assert all(abs(fitted[k] - again[k]) < 1e-9 for k in fitted)
