@@ -152,3 +152,19 @@ def test_news_page_ingest_writes_news_and_rejects(spark, odd_dir, scratch):
     news.ingest_news_pages(spark, pages, news_path, rejects)
     assert spark.read.parquet(news_path).count() == news.run_ingest_news_pages(spark, odd_dir).count()
     assert spark.read.parquet(rejects).count() == pages.where("status <> 200").count()
+
+
+def test_listing_page_stream_restart_equals_batch(spark, odd_dir, scratch):
+    from quantpanel.schemas import NEWS_PAGES
+    source = os.path.join(scratch, "pages")
+    chunks = _split_files(spark, os.path.join(odd_dir, "news_pages.parquet"), NEWS_PAGES, source, 3)
+    table, rejects, ckpt = (os.path.join(scratch, n) for n in ("news", "rejects", "ckpt"))
+    _write_chunk(chunks[0], source, 0)
+    jobs.start_news_page_stream(spark, source, table, rejects, ckpt, max_files=1)
+    for i in (1, 2):  # later pages arrive after a stop; the restart resumes from the checkpoint
+        _write_chunk(chunks[i], source, i)
+    jobs.start_news_page_stream(spark, source, table, rejects, ckpt, max_files=1)
+    got = spark.read.schema(jobs.NEWS_TABLE).parquet(table).drop("bucket")
+    exp = news.run_ingest_news_pages(spark, odd_dir)
+    assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
+    assert spark.read.parquet(rejects).count() == news.run_news_page_rejects(spark, odd_dir).count()
