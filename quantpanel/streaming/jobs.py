@@ -41,8 +41,24 @@ def _source(spark, path, schema, max_files):
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, available_now: bool, spark: SparkSession | None = None):
+    """Start a query; its stateful operators get at most two partitions per core.
+
+    The number of state partitions is fixed when a query first starts (it is
+    kept in the checkpoint), so the session setting is lowered only while the
+    query starts and restored right after.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    if spark is None:
+        query = writer.start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -71,7 +87,7 @@ def start_price_bar_stream(spark: SparkSession, source: str, table: str, rejects
                    ["bucket"], order_by=[F.col("fetched_at").desc(), F.col("request_id").desc()])
 
     bars_q = _run(latest.writeStream.outputMode("update").foreachBatch(upsert)
-                  .option("checkpointLocation", os.path.join(checkpoint, "bars")), available_now)
+                  .option("checkpointLocation", os.path.join(checkpoint, "bars")), available_now, spark)
     return bars_q, rejects_q
 
 
@@ -90,7 +106,7 @@ def start_headline_dedupe_stream(spark: SparkSession, source: str, table: str, c
     keyed = rows.select("field", clean_title("title").alias("title"), yyyymmdd_to_date("date").alias("date"))
     earliest = keyed.groupBy("field", "title").agg(F.min("date").alias("date"))
     return _run(earliest.writeStream.outputMode("update").foreachBatch(_earliest_upsert(table))
-                .option("checkpointLocation", os.path.join(checkpoint, "news")), available_now)
+                .option("checkpointLocation", os.path.join(checkpoint, "news")), available_now, spark)
 
 
 def start_news_page_stream(spark: SparkSession, source: str, table: str, rejects: str, checkpoint: str,
@@ -103,7 +119,7 @@ def start_news_page_stream(spark: SparkSession, source: str, table: str, rejects
                      .option("checkpointLocation", os.path.join(checkpoint, "rejects")), available_now)
     earliest = distinct_page_headlines(extract_headlines(pages.where(F.col("status") == 200)))
     news_q = _run(earliest.writeStream.outputMode("update").foreachBatch(_earliest_upsert(table))
-                  .option("checkpointLocation", os.path.join(checkpoint, "news")), available_now)
+                  .option("checkpointLocation", os.path.join(checkpoint, "news")), available_now, spark)
     return news_q, rejects_q
 
 
