@@ -79,7 +79,7 @@ def upsert_price_bars(spark: SparkSession, bars: DataFrame, table_path: str) ->
                order_by=[F.col("updated_at").desc()])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 FEED_CLASSIFY_CTE = r"""items AS (
   SELECT *, list_transform(regexp_extract_all(coalesce(body, ''), '<item\b([^>]*)>', 1),

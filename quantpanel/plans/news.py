@@ -68,7 +68,7 @@ def store_news(news: DataFrame, news_path: str) -> None:
     write_table(news.select("field", "title", "date"), news_path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 WS = (r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
       r"\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}")

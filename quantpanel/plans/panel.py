@@ -154,7 +154,7 @@ def run_naive_forecast_metrics(spark, base_dir):
     return regression_metrics(naive_forecast_pairs(load_clean_bars(spark, base_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 CLEAN_BARS_CTE = """clean AS (
   SELECT code, name, date,

@@ -52,7 +52,7 @@ def replace_valuation_dates(ratios: DataFrame, path: str) -> None:
     overwrite_partitions(ratios.select(*VALUATIONS.fieldNames()), path, ["as_of"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 RATIO_ACCOUNTS_SQL = "('매출액', '영업활동으로인한현금흐름', '자본', '당기순이익')"
 

@@ -147,7 +147,7 @@ def run_stream_news_ingest(spark, base_dir):
     return spark.read.schema(NEWS_TABLE).parquet(table).drop("bucket")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def _stream_sql():
     from quantpanel.plans.feeds import FEED_BARS_CTE
