@@ -20,7 +20,7 @@ from quantpanel.sources.tables import table_path
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LATEST_BARS = table_schema(("code", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
-                      ("fetched_at", TS), ("request_id", L), ("bucket", I))
+                      ("fetched_at", TS), ("request_id", L), ("month", S))
 NEWS_TABLE = table_schema(("field", S), ("title", S), ("date", DT), ("bucket", I))
 
 
@@ -83,8 +83,10 @@ def start_price_bar_stream(spark: SparkSession, source: str, table: str, rejects
               .select("code", "date", *[F.col(f"b.{c}").alias(c) for c in fd.BAR_FIELDS + ["fetched_at", "request_id"]]))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_into(batch.sparkSession, with_bucket(batch, ["code", "date"]), table, LATEST_BARS, ["code", "date"],
-                   ["bucket"], order_by=[F.col("fetched_at").desc(), F.col("request_id").desc()])
+        # month partitions: new bars touch only the recent months of the table
+        monthly = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
+        merge_into(batch.sparkSession, monthly, table, LATEST_BARS, ["code", "date"], ["month"],
+                   order_by=[F.col("fetched_at").desc(), F.col("request_id").desc()])
 
     bars_q = _run(latest.writeStream.outputMode("update").foreachBatch(upsert)
                   .option("checkpointLocation", os.path.join(checkpoint, "bars")), available_now, spark)
@@ -129,7 +131,7 @@ def run_stream_price_bars(spark, base_dir):
     table = os.path.join(out, "latest_bars")
     start_price_bar_stream(spark, table_path(base_dir, "price_feeds"), table, os.path.join(out, "rejects"),
                            os.path.join(out, "checkpoint"))
-    return spark.read.schema(LATEST_BARS).parquet(table).drop("bucket")
+    return spark.read.schema(LATEST_BARS).parquet(table).drop("month")
 
 
 def run_stream_headline_dedupe(spark, base_dir):

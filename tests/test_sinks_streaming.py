@@ -81,7 +81,7 @@ def test_price_stream_keeps_newest_request(spark, odd_dir, scratch):
     for i, chunk in enumerate(chunks):
         _write_chunk(chunk, source, i)
         jobs.start_price_bar_stream(spark, source, table, rejects, ckpt, max_files=1)
-    got = spark.read.schema(jobs.LATEST_BARS).parquet(table).drop("bucket")
+    got = spark.read.schema(jobs.LATEST_BARS).parquet(table).drop("month")
     batch = jobs.run_stream_price_bars(spark, odd_dir)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
