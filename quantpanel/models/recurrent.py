@@ -39,7 +39,7 @@ class LSTM:
         xs = x @ self.p["W"] + self.p["b"]
         h = np.zeros((n, H))
         c = np.zeros((n, H))
-        out = np.empty((n, steps, H))
+        out = np.empty((n, steps, H)) if self.seq else None
         cache = []
         for t in range(steps):
             z = xs[:, t] + h @ U
@@ -50,7 +50,8 @@ class LSTM:
             tc = np.tanh(c_new)
             cache.append((h, c, i, f, g, o, tc))
             h, c = o * tc, c_new
-            out[:, t] = h
+            if out is not None:
+                out[:, t] = h
         self.cache = (x, cache)
         return out if self.seq else h
 
@@ -58,11 +59,6 @@ class LSTM:
         x, cache = self.cache
         n, steps, n_in = x.shape
         H, U = self.h, self.p["U"]
-        if not self.seq:
-            d_seq = np.zeros((n, steps, H))
-            d_seq[:, -1] = dout
-        else:
-            d_seq = dout
         dz_all = np.empty((n, steps, 4 * H))
         h_all = np.empty((n, steps, H))
         dh_next = np.zeros((n, H))
@@ -70,7 +66,10 @@ class LSTM:
         UT = U.T
         for t in range(steps - 1, -1, -1):
             h_prev, c_prev, i, f, g, o, tc = cache[t]
-            dh = d_seq[:, t] + dh_next
+            if self.seq:
+                dh = dout[:, t] + dh_next
+            else:
+                dh = dout if t == steps - 1 else dh_next
             dc = dh * o * (1.0 - tc * tc) + dc_next
             dz = dz_all[:, t]
             dz[:, :H] = dc * g * i * (1.0 - i)
@@ -104,7 +103,7 @@ class GRU:
         H, U = self.h, self.p["U"]
         xs = x @ self.p["W"] + self.p["bx"]
         h = np.zeros((n, H))
-        out = np.empty((n, steps, H))
+        out = np.empty((n, steps, H)) if self.seq else None
         cache = []
         for t in range(steps):
             hu = h @ U + self.p["bh"]
@@ -113,7 +112,8 @@ class GRU:
             hh = np.tanh(xs[:, t, 2 * H:] + r * hu[:, 2 * H:])
             cache.append((h, z, r, hh, hu[:, 2 * H:]))
             h = z * h + (1.0 - z) * hh
-            out[:, t] = h
+            if out is not None:
+                out[:, t] = h
         self.cache = (x, cache)
         return out if self.seq else h
 
@@ -121,11 +121,6 @@ class GRU:
         x, cache = self.cache
         n, steps, n_in = x.shape
         H, U = self.h, self.p["U"]
-        if not self.seq:
-            d_seq = np.zeros((n, steps, H))
-            d_seq[:, -1] = dout
-        else:
-            d_seq = dout
         dx_all = np.empty((n, steps, 3 * H))
         dhu_all = np.empty((n, steps, 3 * H))
         h_all = np.empty((n, steps, H))
@@ -133,7 +128,10 @@ class GRU:
         UT = U.T
         for t in range(steps - 1, -1, -1):
             h_prev, z, r, hh, hu_h = cache[t]
-            dh = d_seq[:, t] + dh_next
+            if self.seq:
+                dh = dout[:, t] + dh_next
+            else:
+                dh = dout if t == steps - 1 else dh_next
             da_h = dh * (1.0 - z) * (1.0 - hh * hh)
             da_z = dh * (h_prev - hh) * z * (1.0 - z)
             da_r = da_h * hu_h * r * (1.0 - r)
@@ -262,8 +260,22 @@ class Network:
         self.layers, self.rng = build(spec, n_features, seed)
         self.loss, self.lr = loss, lr
         self.t = 0
-        self.m = [{k: np.zeros_like(v) for k, v in layer.p.items()} for layer in self.layers]
-        self.v = [{k: np.zeros_like(v) for k, v in layer.p.items()} for layer in self.layers]
+        # All parameters live in one flat buffer (each layer holds views into
+        # it), so one Adam update touches every parameter with a few array ops.
+        self._slots = [(layer, k) for layer in self.layers for k in sorted(layer.p)]
+        sizes = [layer.p[k].size for layer, k in self._slots]
+        self.flat = np.concatenate([layer.p[k].ravel() for layer, k in self._slots]) if sizes else np.zeros(0)
+        self.grad = np.zeros_like(self.flat)
+        self._views = []
+        pos = 0
+        for (layer, k), size in zip(self._slots, sizes):
+            shape = layer.p[k].shape
+            layer.p[k] = self.flat[pos:pos + size].reshape(shape)
+            self._views.append(self.grad[pos:pos + size].reshape(shape))
+            pos += size
+        self.m = np.zeros_like(self.flat)
+        self.v = np.zeros_like(self.flat)
+        self._tmp = np.zeros_like(self.flat)
 
     def _forward(self, x, train):
         for layer in self.layers:
@@ -290,20 +302,21 @@ class Network:
         self.t += 1
         b1, b2, eps = 0.9, 0.999, 1e-7
         lr_t = self.lr * np.sqrt(1 - b2 ** self.t) / (1 - b1 ** self.t)
-        for layer, m, v in zip(self.layers, self.m, self.v):
-            for k, g in layer.g.items():
-                mk, vk = m[k], v[k]
-                mk *= b1
-                mk += (1 - b1) * g
-                vk *= b2
-                g *= g
-                g *= (1 - b2)
-                vk += g
-                np.sqrt(vk, out=g)
-                g += eps
-                np.divide(mk, g, out=g)
-                g *= lr_t
-                layer.p[k] -= g
+        for (layer, k), view in zip(self._slots, self._views):
+            view[...] = layer.g[k]
+        g, m, v, tmp = self.grad, self.m, self.v, self._tmp
+        m *= b1
+        np.multiply(g, 1 - b1, out=tmp)
+        m += tmp
+        v *= b2
+        np.multiply(g, g, out=tmp)
+        tmp *= 1 - b2
+        v += tmp
+        np.sqrt(v, out=tmp)
+        tmp += eps
+        np.divide(m, tmp, out=tmp)
+        tmp *= lr_t
+        self.flat -= tmp
         return self._loss(y, p) + sum(layer.penalty() for layer in self.layers)
 
     def fit(self, x, y, epochs, batch_size, validation=None, shuffle=True):
