@@ -97,3 +97,17 @@ def test_fiscal_month_digits(spark):
     parsed = sp.accepted_parses(statement_rows(spark, [(1, "000001", t, 200, statement_page("03월 결산"))]))
     r = parsed.select("fiscal_text", digit_runs("fiscal_text").alias("m")).first()
     assert r["fiscal_text"] == "03월 결산" and r["m"] == [3]
+
+
+def test_newest_accepted_page_wins(spark):
+    t = dt.datetime(2023, 6, 14)
+    rows = [(1, "000001", t, 200, statement_page("12월 결산")),
+            (2, "000001", t + dt.timedelta(days=2), 200, statement_page(tables=4)),  # newer, broken layout
+            (3, "000001", t + dt.timedelta(days=3), 503, ""),  # newer, failed fetch
+            (4, "000002", t, 200, statement_page("3월 결산")),
+            (5, "000002", t + dt.timedelta(days=1), 200, statement_page("12월 결산"))]
+    picked = {r["code"]: r["request_id"] for r in sp.newest_accepted(statement_rows(spark, rows)).collect()}
+    assert picked == {"000001": 1, "000002": 5}
+    out = sp.statements_from_pages(statement_rows(spark, rows))
+    annual = {(r["code"], r["period_end"]) for r in out.where("frequency = 'y' AND account = '매출액'").collect()}
+    assert ("000002", dt.date(2022, 12, 31)) in annual
