@@ -83,3 +83,24 @@ def test_test_rows_never_change_training_scaling(spark, odd_dir):
     b, _ = min_max_scale(shifted, cols)
     train = "split = 'train'"
     assert _rows(a.where(train)) == _rows(b.where(train))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(offsets=st.sets(st.integers(0, 700), min_size=1, max_size=120), initial=st.integers(30, 200),
+       period=st.integers(5, 90), horizon=st.integers(1, 60))
+def test_backtest_folds_match_brute_force_for_any_parameters(spark, offsets, initial, period, horizon):
+    from quantpanel.operators import calendar as cal
+    dates = sorted(D0 + dt.timedelta(days=o) for o in offsets)
+    df = spark.createDataFrame([("A", d, float(i)) for i, d in enumerate(dates)], "code string, date date, close double")
+    got = {r["cutoff"]: (r["train_rows"], r["test_rows"]) for r in
+           cal.backtest_folds(df, initial, period, horizon).collect()}
+    exp, k = {}, 0
+    while True:
+        cutoff = dates[-1] - dt.timedelta(days=horizon + k * period)
+        if cutoff < dates[0] + dt.timedelta(days=initial):
+            break
+        test = [d for d in dates if cutoff < d <= cutoff + dt.timedelta(days=horizon)]
+        if test:
+            exp[cutoff] = (sum(d <= cutoff for d in dates), len(test))
+        k += 1
+    assert got == exp
