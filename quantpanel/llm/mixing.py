@@ -12,6 +12,7 @@ round.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,11 +31,13 @@ VOLUME = 1.5
 MOST_REPEATS = 2.0
 #: Documents whose probabilities one task moves at a time, on average.
 BLOCK_ROWS = 20_000
+#: Documents of a block left open on purpose: with so many to choose from, the last round meets the target closely.
+OPEN_ROWS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def flight(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move inclusion probabilities to 0 or 1, all but two of them at most.
+def flight(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, leave: int = 0) -> np.ndarray:
+    """Move inclusion probabilities to 0 or 1, all but ``leave`` and two more at most.
 
     The sums of ``chances`` and of ``sizes * chances`` stay what they were, and
     each probability stays the same in expectation.
@@ -42,9 +45,8 @@ def flight(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator)
     done = chances.copy()
     draws = iter(random.random(len(done) + 1).tolist())
     live: list[tuple[int, float, float]] = []
-    for k, (size, chance) in enumerate(zip(sizes.tolist(), chances.tolist(), strict=True)):
-        if not 0 < chance < 1:
-            continue
+    for k in np.flatnonzero((chances > 0) & (chances < 1))[leave:].tolist():
+        size, chance = float(sizes[k]), float(chances[k])
         live.append((k, size, chance))
         if len(live) < 3:
             continue
@@ -68,11 +70,15 @@ def flight(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator)
 
 
 def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Round the few open probabilities so that the words taken come nearest to the expected words."""
+    """Round the few open probabilities so that the words taken come nearest to the expected words.
+
+    The number of documents stays within one of the expected number.
+    """
     done = chances.copy()
-    open_ = np.flatnonzero((chances > 0) & (chances < 1))
-    ways = (np.arange(2 ** len(open_))[:, None] >> np.arange(len(open_))) & 1
-    done[open_] = ways[np.argmin(np.abs((ways - chances[open_]) @ sizes[open_]))]
+    still = np.flatnonzero((chances > 0) & (chances < 1))
+    ways = (np.arange(2 ** len(still))[:, None] >> np.arange(len(still))) & 1
+    off = ways - chances[still]
+    done[still] = ways[np.argmin(np.where(np.abs(off.sum(axis=1)) <= 1, np.abs(off @ sizes[still]), np.inf))]
     return done
 
 
@@ -99,13 +105,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, volum
                 F.least("most", F.coalesce(F.col("level") * F.col("weight"), "most")).alias("target")))
 
 
-def _move(rows: pd.DataFrame, last: bool, seed: int) -> pd.DataFrame:
-    # Short documents come last, so that what stays open weighs little.
-    rows = rows.sort_values(["size", "doc_id"], ascending=False, kind="stable", ignore_index=True)
-    name = f"{seed} {rows['number'].iloc[0]} {rows['block'].iloc[0]}"
-    sizes = rows["size"].to_numpy(float)
-    chances = flight(sizes, rows["chance"].to_numpy(float), np.random.default_rng(zlib.crc32(name.encode())))
-    return rows.assign(chance=land(sizes, chances) if last else chances)
+def _mover(last: bool, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Moves the chances in a block of rows, and rounds them all in the last round."""
+
+    def move(rows: pd.DataFrame) -> pd.DataFrame:
+        random = np.random.default_rng(zlib.crc32(f"{seed} {rows['number'].iloc[0]} {rows['block'].iloc[0]}".encode()))
+        rows = rows.sort_values(["doc_id", "size"], ignore_index=True).iloc[random.permutation(len(rows))]
+        sizes = rows["size"].to_numpy(float)
+        chances = flight(sizes, rows["chance"].to_numpy(float), random, OPEN_ROWS)
+        return rows.assign(chance=land(sizes, chances) if last else chances)
+
+    return move
 
 
 def draw_mix(sizes: DataFrame, targets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -125,18 +135,13 @@ def draw_mix(sizes: DataFrame, targets: DataFrame, block_rows: int = BLOCK_ROWS)
         rows = rows.withColumn("blocks", blocks).withColumn(
             "block", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "size"), F.greatest(blocks, F.lit(1))))
         last = turn > 0 and rows.where(F.col("blocks") > 1).isEmpty()
-
-        def move(block: pd.DataFrame, last: bool = last, seed: int = turn) -> pd.DataFrame:
-            return _move(block, last, seed)
-
-        moved = stored(rows.groupBy("number", "block").applyInPandas(move, rows.schema), "mix")
+        moved = stored(rows.groupBy("number", "block").applyInPandas(_mover(last, turn), rows.schema), "mix")
         is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
         done = moved.where(~is_open)
         settled = done if settled is None else settled.unionByName(done)
         if last:
             break
-        # At most two rows of a block are still open.
-        rows = moved.where(is_open).withColumn("left", 2 * F.col("blocks"))
+        rows = moved.where(is_open).withColumn("left", (OPEN_ROWS + 2) * F.col("blocks"))
     return settled.select("doc_id", "source", "size", "source_size", "target",
                           (F.col("sure") + F.col("chance")).cast("long").alias("copies"))
 
