@@ -26,7 +26,7 @@ from quantpanel.llm.common import mix, read_documents, shingle_hashes, stored
 from quantpanel.llm.components import connected_components
 from quantpanel.session import ship_package
 
-CHUNKS, CHUNK_PLACES = 8, 5
+CHUNKS, CHUNK_PLACES = 8, 8
 #: Signatures that differ in at most so many of their places are found for certain.
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1
 _PLACES = CHUNKS * CHUNK_PLACES
@@ -116,22 +116,25 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     sketches = sketch_texts(docs, words)
     # One text stands for all with the same set.
     sets = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")), "shingle-sets")
-    entries = sets.select("first_id", F.explode(_index_keys("signature")).alias("key"))
-    shared = entries.groupBy("key").agg(F.min("first_id").alias("center"), F.max("first_id").alias("last")).where("center < last")
-    buckets = stored(entries.join(shared.select("key", "center"), "key"), "buckets")
-
-    tried = stored(buckets.where("first_id != center").select(F.col("first_id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
+                  .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").cast("int").alias("n"), F.first("signature").alias("signature")), "shingle-sets")
+    entries = sets.select("first_id", "n", F.explode(_index_keys("signature")).alias("key"))
+    # Sets whose sizes differ too much can't be similar.
+    near_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    shared = (entries.groupBy("key").agg(F.min(F.struct("first_id", "n")).alias("low"), F.max("first_id").alias("last"))
+              .where("low.first_id < last").select("key", F.col("low.first_id").alias("center"), F.col("low.n").alias("center_n")))
+    buckets = stored(entries.join(shared, "key"), "buckets")
+
+    tried = stored(buckets.where((F.col("first_id") != F.col("center")) & near_size("n", "center_n")).select(F.col("first_id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
     links = confirm_pairs(tried, docs, words, percent)
     classes = connected_components(links)
 
     members = buckets.join(classes, F.col("first_id") == F.col("id"), "left").select(
-        "key", "first_id", F.coalesce("component_id", "first_id").alias("class"))
-    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+        "key", "first_id", "n", F.coalesce("component_id", "first_id").alias("class"))
+    sizes = members.groupBy("key", "class").agg(F.count("*").alias("members"))
+    mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
     members = stored(members.join(mixed, "key"), "mixed-buckets")
-    outside = members.where("class != main").select("key", F.col("first_id").alias("x"), F.col("class").alias("class_x"))
-    rest = (outside.join(members, "key").where("class != class_x")
+    outside = members.where("class != main").select("key", F.col("first_id").alias("x"), F.col("n").alias("n_x"), F.col("class").alias("class_x"))
+    rest = (outside.join(members, (outside["key"] == members["key"]) & (F.col("class") != F.col("class_x")) & near_size("n", "n_x"))
             .select(F.greatest("x", "first_id").alias("a"), F.least("x", "first_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(confirm_pairs(stored(rest, "pairs"), docs, words, percent))
