@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,7 +39,7 @@ MAGIC = b"IDPLANE1"
 #: Stands for a null doc_id in the footer.
 NULL_ID = -(1 << 63)
 #: Encoded words that a Python worker remembers before it starts afresh.
-MEMORY_WORDS = 700_000
+MEMORY_WORDS = 1_200_000
 
 
 def pack_block(ids: np.ndarray) -> list[bytes]:
@@ -125,8 +126,10 @@ def read_shard(source) -> Iterator[tuple[int, int, list[np.ndarray]]]:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering each word's ids.
 
-    The vocabulary's pieces never hold white space, so a text's ids are those
-    of its words one after the other.  Special tokens' strings count as text.
+    The tokenizer ignores case and cuts a text at white space, and before a
+    comma or full stop that follows a letter or digit.  A text's ids are
+    therefore those of such parts one after the other, and each part is encoded
+    once.  Special tokens' strings count as text.
     """
 
     def __init__(self, path: str, memory_words: int = MEMORY_WORDS):
@@ -141,11 +144,14 @@ class WordEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         if len(self.memory) > self.memory_words:
             self.memory.clear()
-        words = text.encode("utf-8", "replace").split()
-        new = list(set(words).difference(self.memory))
+        words = text.encode("utf-8", "replace").lower().split()
+        new = set(words).difference(self.memory)
         if new:
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.memory.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found, strict=True))
+            ends = {w: w[:-1] for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
+            parts = list(new.difference(ends).union(ends.values(), (b",", b".")).difference(self.memory))
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in parts], add_special_tokens=False)
+            self.memory.update((w, struct.pack(f"<{len(x.ids)}I", *x.ids)) for w, x in zip(parts, found, strict=True))
+            self.memory.update((w, self.memory[part] + self.memory[w[-1:]]) for w, part in ends.items())
         return b"".join(map(self.memory.__getitem__, words))
 
 
