@@ -74,7 +74,7 @@ def normal_words(text: str) -> list[bytes]:
 
 
 def find_notices(words: list[bytes], notices: tuple[Notice, ...] = NOTICES) -> list[Found]:
-    """All exact places of each notice, and the best match at each place that looks like it."""
+    """All exact places of each notice, and the best match at each place that looks like it, in order of their starts."""
     text = b" " + b" ".join(words) + b" "
     found = []
     for number, (notice, (whole, pieces, pattern)) in enumerate(zip(notices, _search_plan(notices), strict=True)):
@@ -96,7 +96,7 @@ def find_notices(words: list[bytes], notices: tuple[Notice, ...] = NOTICES) -> l
         for (start, end), edits in spans.items():
             first = text.count(b" ", 0, start) - 1
             found.append(Found(number, first, first + text.count(b" ", start, end) + 1, edits))
-    return found
+    return sorted(found, key=lambda f: (f.start, f.notice))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:

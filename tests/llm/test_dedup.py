@@ -33,7 +33,7 @@ def test_golomb_code_round_trip(n):
     values = np.sort(np.random.default_rng(n).integers(0, 2**64 - 1, n, dtype=np.uint64))
     codes, low_bits = golomb_encode(values)
     assert (golomb_decode(codes, low_bits, n) == values).all()
-    assert len(codes) <= 8 * n
+    assert len(codes) <= 8 * n + 2  # both bit streams end on a whole byte
 
 
 def test_exact_groups_keep_the_largest_id(spark):

@@ -105,4 +105,4 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixed.columns == docs.columns and mixed.exceptAll(mixed.intersect(docs)).count() <= 62
     assert mixed.subtract(docs).count() == 0
     assert mix_sources(docs.limit(0)).count() == 0
-    assert {r["size"] for r in word_counts(docs).where("doc_id < 5 AND source != 's1'").collect()} == {0, 4, 6, 8} - {2}
+    assert {r["doc_id"]: r["size"] for r in word_counts(docs).where("doc_id != 1 AND doc_id < 5 OR doc_id IS NULL").collect()} == {0: 0, 2: 4, 3: 6, 4: 8, None: 0}
