@@ -7,8 +7,9 @@ that leave one of its places out, which finds every pair of signatures within
 the guaranteed distance.  The full shingle sets confirm each pair.
 
 Only classes are wanted, so texts in one bucket aren't paired all with all:
-first each is compared with the bucket's smallest, and then only texts that are
-still in different classes are compared with each other.
+first each is compared with the bucket's likely original.  Texts of a bucket
+that are still in different classes after that are paired only if they share
+one of their rarest shingles, as any two similar sets do.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.window import Window
 
 from quantpanel.llm.common import mix, read_documents, shingle_hashes, stored
 from quantpanel.llm.components import connected_components
@@ -103,6 +105,41 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
     return stored(rows.select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long"), "confirmed-pairs")
 
 
+def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (first_id, class) in different classes that may be similar enough.
+
+    If two sets are similar enough, then the rarest shingle that they share is
+    among the rarest of either.  Texts that merely quote the same passage don't
+    meet this way, however many there are, and no similar pair is missed.
+    """
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingle_hashes(x or "", words).view(np.int64) for x in texts], dtype=object)
+
+    # Stored first, so that only these texts are cut into shingles.
+    texts = stored(docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id"), "texts-apart")
+    found = texts.select("first_id", "class", shingles("text").alias("set")).select(
+        "first_id", "class", F.size("set").alias("n"), F.explode("set").alias("key"))
+    found = stored(found, "shingles-apart")
+    times = found.groupBy("key").agg(F.count("*").alias("times"))
+    place = F.row_number().over(Window.partitionBy("first_id").orderBy("times", "key"))
+    # So many shingles, from this one on, must be shared with a set of size m: percent * (n + m) / (100 + percent).
+    remaining = F.col("n") - F.col("place") + 1
+    rare = stored(found.join(times, "key").withColumn("place", place).withColumn("remaining", remaining)
+                  .where((F.col("times") > 1) & (100 * F.col("remaining") >= percent * F.col("n")))
+                  .select("key", "first_id", "class", "n", "remaining"), "rare-shingles")
+    sizes = rare.groupBy("key", "class").agg(F.count("*").alias("members"))
+    mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    # Only texts outside a shingle's largest class look for partners, which spares that class its own pairs.
+    outside = rare.join(mixed, "key").where("class != main").select(
+        "key", F.col("first_id").alias("x"), F.col("class").alias("class_x"), F.col("n").alias("n_x"), F.col("remaining").alias("remaining_x"))
+    enough = (100 + percent) * F.least("remaining", "remaining_x") >= percent * (F.col("n") + F.col("n_x"))
+    return (outside.join(rare, (outside["key"] == rare["key"]) & (F.col("class") != F.col("class_x")) & enough)
+            .select(F.greatest("x", "first_id").alias("a"), F.least("x", "first_id").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of ``docs`` (doc_id, text).
 
@@ -118,25 +155,26 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     sets = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
                   .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").cast("int").alias("n"), F.first("signature").alias("signature")), "shingle-sets")
     entries = sets.select("first_id", "n", F.explode(_index_keys("signature")).alias("key"))
-    # Sets whose sizes differ too much can't be similar.
-    near_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    shared = (entries.groupBy("key").agg(F.min(F.struct("first_id", "n")).alias("low"), F.max("first_id").alias("last"))
-              .where("low.first_id < last").select("key", F.col("low.first_id").alias("center"), F.col("low.n").alias("center_n")))
+    shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(entries.join(shared, "key"), "buckets")
 
-    tried = stored(buckets.where((F.col("first_id") != F.col("center")) & near_size("n", "center_n")).select(F.col("first_id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
+    # The text that meets most others is likely the one they were copied from.
+    meetings = buckets.groupBy(F.col("first_id").alias("id")).agg(F.sum("members").alias("met"))
+    centers = (buckets.join(meetings, F.col("first_id") == F.col("id")).groupBy("key")
+               .agg(F.max(F.struct("met", (-F.col("first_id")).alias("minus_id"), "n")).alias("top"))
+               .select("key", (-F.col("top.minus_id")).alias("center"), F.col("top.n").alias("center_n")))
+    # Sets whose sizes differ too much can't be similar.
+    near_size = 100 * F.least("n", "center_n") >= percent * F.greatest("n", "center_n")
+    tried = stored(buckets.join(centers, "key").where((F.col("first_id") != F.col("center")) & near_size)
+                   .select(F.col("first_id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
     links = confirm_pairs(tried, docs, words, percent)
     classes = connected_components(links)
 
     members = buckets.join(classes, F.col("first_id") == F.col("id"), "left").select(
-        "key", "first_id", "n", F.coalesce("component_id", "first_id").alias("class"))
-    sizes = members.groupBy("key", "class").agg(F.count("*").alias("members"))
-    mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    members = stored(members.join(mixed, "key"), "mixed-buckets")
-    outside = members.where("class != main").select("key", F.col("first_id").alias("x"), F.col("n").alias("n_x"), F.col("class").alias("class_x"))
-    rest = (outside.join(members, (outside["key"] == members["key"]) & (F.col("class") != F.col("class_x")) & near_size("n", "n_x"))
-            .select(F.greatest("x", "first_id").alias("a"), F.least("x", "first_id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
+        "key", "first_id", F.coalesce("component_id", "first_id").alias("class"))
+    mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    apart = stored(members.join(mixed, "key", "left_semi").select("first_id", "class").distinct(), "texts-apart")
+    rest = pairs_by_rare_shingles(apart, docs, words, percent)
     links = links.unionByName(confirm_pairs(stored(rest, "pairs"), docs, words, percent))
     classes = connected_components(links)
 
