@@ -25,11 +25,14 @@ def _arima_one(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     train = pdf[pdf.split == "train"]
     test = pdf[pdf.split == "test"]
-    if train.close.notna().sum() < 3 or test.empty:
+    if test.empty:
         return pd.DataFrame(columns=ARIMA_SCHEMA_COLS)
     y = train.close.to_numpy(float)
-    params = arima_model.fit(y)
-    mean, lo, hi = arima_model.forecast(y, params, len(test))
+    if np.isfinite(y).any():
+        params = arima_model.fit(y)
+        mean, lo, hi = arima_model.forecast(y, params, len(test))
+    else:  # nothing to learn from: the days stay, without a forecast
+        params, mean, lo, hi = {"phi": np.nan, "theta": np.nan}, np.nan, np.nan, np.nan
     return pd.DataFrame({"code": test.code.to_numpy(), "date": test.date.to_numpy(), "split": "test",
                          "observed": test.observed.to_numpy(), "actual": test.close.to_numpy(float),
                          "forecast": mean, "lower": lo, "upper": hi, "phi": params["phi"],
@@ -76,7 +79,7 @@ def _day_numbers(dates) -> np.ndarray:
 def _seasonal_one(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     hist = pdf[pdf.observed & pdf.close.notna()]
-    if len(hist) < 3:
+    if hist.empty:
         return pd.DataFrame(columns=[c.split()[0] for c in SEASONAL_SCHEMA.split(", ")])
     code = str(pdf.code.iloc[0])
     model = SeasonalModel(seed=seed_of(code)).fit(_day_numbers(hist.date), hist.close.to_numpy(float))
@@ -102,22 +105,27 @@ BACKTEST_SCHEMA = ("code string, cutoff date, date date, horizon_days int, actua
                    "lower double, upper double")
 
 
+def series_with_cutoffs(clean: DataFrame, initial: int, period: int, horizon: int) -> DataFrame:
+    """Closes of every code that has backtest folds, each row with the code's ``cutoffs``."""
+    series = clean.where(F.col("close").isNotNull()).select("code", "date", "close")
+    folds = cal.backtest_folds(clean, initial, period, horizon)
+    return series.join(folds.groupBy("code").agg(F.collect_set("cutoff").alias("cutoffs")), "code")
+
+
 def _backtest_one(horizon: int):
     cols = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
 
-    def run(series: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
-        if series.empty or cuts.empty:
-            return pd.DataFrame(columns=cols)
+    def run(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")
         code = str(series.code.iloc[0])
         days = _day_numbers(series.date)
         closes = series.close.to_numpy(float)
         out = []
-        for cutoff in sorted(cuts.cutoff):
+        for cutoff in sorted(series.cutoffs.iloc[0]):
             c = _day_numbers([cutoff])[0]
             train = days <= c
             test = (days > c) & (days <= c + horizon)
-            if train.sum() < 3 or not test.any():
+            if not train.any() or not test.any():
                 continue
             model = SeasonalModel(seed=seed_of(code, int(c))).fit(days[train], closes[train])
             yhat, lo, hi, _ = model.predict(days[test])
@@ -132,30 +140,26 @@ def _backtest_one(horizon: int):
 def seasonal_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horizon: int = 30) -> DataFrame:
     """Refit the seasonal model at every rolling-origin cutoff and score its test days.
 
-    Each code's series and its cutoffs meet in one co-grouped task, so the
-    series is not copied once per fold.
+    A code's cutoffs travel with its series, so the series is not copied once
+    per fold and codes spread over tasks.
     """
-    series = clean.where(F.col("close").isNotNull()).select("code", "date", "close")
-    cuts = cal.backtest_folds(clean, initial, period, horizon).select(F.col("code").alias("fold_code"), "cutoff")
-    return (spread_by_key(series).groupBy("code").cogroup(cuts.groupBy("fold_code"))
+    return (spread_by_key(series_with_cutoffs(clean, initial, period, horizon)).groupBy("code")
             .applyInPandas(_backtest_one(horizon), BACKTEST_SCHEMA))
 
 
 def _arima_backtest_one(horizon: int):
     cols = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
 
-    def run(series: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
-        if series.empty or cuts.empty:
-            return pd.DataFrame(columns=cols)
+    def run(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")
         code = str(series.code.iloc[0])
         days = _day_numbers(series.date).astype(np.int64)
         closes = series.close.to_numpy(float)
         out, params = [], None
-        for cutoff in sorted(cuts.cutoff):
+        for cutoff in sorted(series.cutoffs.iloc[0]):
             c = int(_day_numbers([cutoff])[0])
             train = days <= c
-            if train.sum() < 3:
+            if not train.any():
                 continue
             # daily calendar of the training span: unobserved days are gaps
             span = np.full(c - days[0] + 1, np.nan)
@@ -177,9 +181,7 @@ def arima_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horiz
 
     Same folds as the seasonal backtest; bounds are the 95% interval.
     """
-    series = clean.where(F.col("close").isNotNull()).select("code", "date", "close")
-    cuts = cal.backtest_folds(clean, initial, period, horizon).select(F.col("code").alias("fold_code"), "cutoff")
-    return (spread_by_key(series).groupBy("code").cogroup(cuts.groupBy("fold_code"))
+    return (spread_by_key(series_with_cutoffs(clean, initial, period, horizon)).groupBy("code")
             .applyInPandas(_arima_backtest_one(horizon), BACKTEST_SCHEMA))
 
 

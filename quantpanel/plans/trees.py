@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quantpanel.operators import features as feat
 from quantpanel.operators.scaling import apply_min_max, fit_min_max
 from quantpanel.plans.panel import load_clean_bars
+from quantpanel.plans.stored import table_state
 from quantpanel.session import ensure_checkpoint_dir, run_dir
 
 FEATURES = feat.FEATURES9
@@ -57,7 +58,8 @@ def fit_boosted(rows: DataFrame, max_depth: int = 5, step_size: float = 0.1, max
 
 
 def predict_boosted(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
-    test = VectorAssembler(inputCols=FEATURES, outputCol="fv").transform(rows.where(F.col("split") == "test"))
+    """Predictions for every test row; features that a code without train rows lacks count as unknown."""
+    test = VectorAssembler(inputCols=FEATURES, outputCol="fv", handleInvalid="keep").transform(rows.where(F.col("split") == "test"))
     return model.transform(test).select("code", "date", F.col("target").alias("actual"),
                                         F.col("prediction").alias("predicted"))
 
@@ -88,8 +90,8 @@ _MODELS: dict = {}
 
 
 def trained_model(spark: SparkSession, base_dir: str) -> tuple[GBTRegressionModel, str, DataFrame]:
-    """The pooled model over ``base_dir``, trained and saved once per session: (model, path, rows)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    """The pooled model over ``base_dir``, trained and saved once per state of its prices: (model, path, rows)."""
+    key = (spark.sparkContext.applicationId, table_state(spark, f"{base_dir}/prices.parquet"))
     if key not in _MODELS:
         rows = tree_rows(load_clean_bars(spark, base_dir)).checkpoint(eager=True)
         model = fit_boosted(rows)
