@@ -167,9 +167,9 @@ def test_arima_backtest_scores_every_test_day():
     dates = pd.date_range("2020-01-01", periods=500, freq="D")
     keep = rng.random(500) > 0.3
     series = pd.DataFrame({"code": "A", "date": dates[keep].date, "close": 100 + np.cumsum(rng.normal(size=500))[keep]})
-    cuts = pd.DataFrame({"fold_code": "A", "cutoff": [dt.date(2020, 12, 1), dt.date(2021, 2, 1)]})
-    out = _arima_backtest_one(30)(series, cuts)
-    for cutoff in cuts.cutoff:
+    cutoffs = [dt.date(2020, 12, 1), dt.date(2021, 2, 1)]
+    out = _arima_backtest_one(30)(series.assign(cutoffs=[cutoffs] * len(series)))
+    for cutoff in cutoffs:
         part = out[out.cutoff == cutoff]
         expected = series[(series.date > cutoff) & (series.date <= cutoff + dt.timedelta(days=30))]
         assert sorted(part.date) == sorted(expected.date)
