@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.functions.numeric import finite_or_null
-from quantpanel.schemas import D, DT, S, TS, table_schema
+from quantpanel.schemas import D, DT, L, S, TS, table_schema
 from quantpanel.session import ensure_checkpoint_dir
 from quantpanel.sources import feeds as fd
 from quantpanel.sources.sinks import append_table, merge_into
@@ -69,14 +69,15 @@ def upsert_price_bars(spark: SparkSession, bars: DataFrame, table_path: str) ->
 
     Only months touched by the new bars are rewritten; rerunning with the
     same bars leaves the table unchanged, so a restart adds no duplicate key.
+    The latest fetch of a bar wins, at equal times the greater request_id.
     """
     schema = table_schema(("code", S), ("date", DT), ("name", S), ("open", D), ("high", D), ("low", D), ("close", D),
-                     ("volume", D), ("marketcap", D), ("updated_at", TS), ("month", S))
+                     ("volume", D), ("marketcap", D), ("updated_at", TS), ("request_id", L), ("month", S))
     fresh = (bars.select("code", "date", "name", *fd.BAR_FIELDS, F.lit(None).cast("double").alias("marketcap"),
-                         F.col("fetched_at").alias("updated_at"))
+                         F.col("fetched_at").alias("updated_at"), "request_id")
              .withColumn("month", F.date_format("date", "yyyy-MM")))
     merge_into(spark, fresh, table_path, schema, ["code", "date"], ["month"],
-               order_by=[F.col("updated_at").desc()])
+               order_by=[F.col("updated_at").desc(), F.col("request_id").desc_nulls_last()])
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -103,7 +103,8 @@ class StatementPageParser(_TagStack):
     def __init__(self):
         super().__init__()
         self.tables: list[dict] = []
-        self.h2_texts: list[str] = []
+        self.blocks: list[list[str]] = []  # h2 texts of each corp_group1
+        self._outer: list[tuple] = []  # tables around the current one, each with its open section, row and cell
         self._table = None
         self._section = None
         self._row = None
@@ -111,13 +112,21 @@ class StatementPageParser(_TagStack):
         self._corp_depth = None
         self._h2 = None
 
+    @property
+    def h2_texts(self) -> list[str]:
+        """Headings of the first block with two of them at least, else of the first block."""
+        return next((b for b in self.blocks if len(b) >= 2), self.blocks[0] if self.blocks else [])
+
     def handle_starttag(self, tag, attrs):
         classes = self._push(tag, attrs)
         if tag == "div" and "corp_group1" in classes and self._corp_depth is None:
             self._corp_depth = len(self.stack) - 1
+            self.blocks.append([])
         elif tag == "h2" and self._corp_depth is not None and len(self.stack) - 2 == self._corp_depth:
             self._h2 = ""
         elif tag == "table":
+            self._outer.append((self._table, self._section, self._row, self._cell))
+            self._section = self._row = self._cell = None
             self._table = {"header": [], "rows": []}
             self.tables.append(self._table)
         elif self._table is not None:
@@ -133,7 +142,7 @@ class StatementPageParser(_TagStack):
         if depth is None:
             return
         if tag == "h2" and self._h2 is not None:
-            self.h2_texts.append(self._h2)
+            self.blocks[-1].append(self._h2)
             self._h2 = None
         elif self._corp_depth is not None and depth <= self._corp_depth:
             self._corp_depth = None
@@ -152,7 +161,7 @@ class StatementPageParser(_TagStack):
         elif tag in ("thead", "tbody"):
             self._section = None
         elif tag == "table":
-            self._table = None
+            self._table, self._section, self._row, self._cell = self._outer.pop()
 
     def handle_data(self, data):
         if self._cell is not None:
@@ -191,18 +200,21 @@ def extract_headlines(pages: DataFrame) -> DataFrame:
     return pages.select("request_id", "field_id", "date", "page", "body").mapInPandas(run, HEADLINE_SCHEMA)
 
 
-STATEMENT_PARSE_SCHEMA = ("request_id bigint, code string, n_tables int, n_h2 int, fiscal_text string, "
+STATEMENT_PARSE_SCHEMA = ("request_id bigint, code string, fetched_at timestamp, status int, n_tables int, n_h2 int, fiscal_text string, "
                           "cells array<struct<table_no:int, row_no:int, col_no:int, account:string, "
                           "header:string, cell:string>>")
 
 
 def parse_statement_pages(pages: DataFrame, n_tables: int = 6) -> DataFrame:
-    """One row per page: table and heading counts, fiscal text, and the cells of tables 0..n-1."""
+    """One row per page: table and heading counts, fiscal text, and the cells of tables 0..n-1.
+
+    A page that wasn't fetched with status 200 counts as empty.
+    """
     def run(batches):
         for pdf in batches:
             rows = []
-            for rid, code, body in zip(pdf.request_id, pdf.code, pdf.body):
-                p = _parse(StatementPageParser(), body)
+            for rid, code, at, status, body in zip(pdf.request_id, pdf.code, pdf.fetched_at, pdf.status, pdf.body):
+                p = _parse(StatementPageParser(), body if status == 200 else "")
                 cells = []
                 for t_no, table in enumerate(p.tables[:n_tables]):
                     header = [h.strip() for h in table["header"]]
@@ -215,15 +227,16 @@ def parse_statement_pages(pages: DataFrame, n_tables: int = 6) -> DataFrame:
                             cells.append({"table_no": t_no, "row_no": r_no, "col_no": c_no, "account": account,
                                       "header": head, "cell": row[c_no].strip()})
                 fiscal = p.h2_texts[1].strip() if len(p.h2_texts) > 1 else None
-                rows.append((rid, code, len(p.tables), len(p.h2_texts), fiscal, cells))
-            yield pd.DataFrame(rows, columns=["request_id", "code", "n_tables", "n_h2", "fiscal_text", "cells"])
+                rows.append((rid, code, at, status, len(p.tables), len(p.h2_texts), fiscal, cells))
+            yield pd.DataFrame(rows, columns=["request_id", "code", "fetched_at", "status", "n_tables", "n_h2",
+                                              "fiscal_text", "cells"])
 
     ship_package(pages.sparkSession)
-    return pages.select("request_id", "code", "body").mapInPandas(run, STATEMENT_PARSE_SCHEMA)
+    return pages.select("request_id", "code", "fetched_at", "status", "body").mapInPandas(run, STATEMENT_PARSE_SCHEMA)
 
 
-def statement_cells(parsed: DataFrame) -> DataFrame:
-    """One row per body cell outside column 0, with the number it holds (commas dropped)."""
+def statement_cells(parsed: DataFrame, *carry: str) -> DataFrame:
+    """One row per body cell outside column 0, with the number it holds (commas dropped) and the page's ``carry`` columns."""
     from quantpanel.functions.numeric import parse_number
-    return (parsed.select("request_id", "code", F.inline("cells"))
+    return (parsed.select("request_id", "code", *carry, F.inline("cells"))
             .withColumn("value", parse_number("cell")))

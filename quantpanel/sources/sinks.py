@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantpanel.session import ensure_checkpoint_dir
+from quantpanel.sources.tables import CSV_FORMAT
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -29,6 +30,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose key the table doesn't hold yet, so a rerun adds none."""
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(*keys), keys, "left_anti")
+    append_table(df, path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Replace a table; rows are clustered by ``cluster_by`` and sorted within files."""
@@ -72,7 +81,8 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.St
     merged = (candidates.withColumn("_rank", F.row_number().over(w))
               .where(F.col("_rank") == 1).drop("_rank", "_new"))
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(*partition_by).write.mode("overwrite")
+    # Rebalancing gathers each partition's rows, but splits a large one over several tasks.
+    (merged.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -88,6 +98,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def write_csv_by_ticker(df: DataFrame, path: str, key: str = "code") -> None:
-    """One CSV folder per ticker with a header; each run replaces only its tickers."""
-    (df.repartition(key).write.mode("overwrite").option("header", True)
+    """One CSV folder per ticker with a header; each run replaces only its tickers.
+
+    ``read_csv_dir`` reads all folders back as one table without loss.
+    """
+    (df.repartition(key).write.mode("overwrite").options(**CSV_FORMAT, quoteAll=True)
      .option("partitionOverwriteMode", "dynamic").partitionBy(key).csv(path))

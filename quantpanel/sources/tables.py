@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 from quantpanel.schemas import TABLES
 
 
+#: CSV that keeps quotes, line breaks, outer white space and empty texts; a null is written as \\N.
+CSV_FORMAT = {"header": True, "nullValue": "\\N", "emptyValue": "", "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` (a Parquet file or folder) under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -42,9 +47,11 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
 
 
 def read_csv_dir(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every ``*.csv`` file in one folder as one table, with a header row."""
-    return (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv")
-            .option("recursiveFileLookup", True).csv(path))
+    """Every ``*.csv`` file of a folder as one table, each with a header row.
+
+    Columns named by subfolders such as ``code=005930`` keep their declared type.
+    """
+    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, pathGlobFilter="*.csv").csv(path).select(*schema.fieldNames())
 
 
 def read_indicators(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -4,7 +4,10 @@ import datetime as dt
 
 from quantpanel.plans import statement_pages as sp
 from quantpanel.plans.news import distinct_page_headlines
-from quantpanel.sources.pages import extract_headlines
+from quantpanel.schemas import STATEMENTS
+from quantpanel.sources.pages import StatementPageParser, extract_headlines
+from quantpanel.sources.sinks import write_csv_by_ticker
+from quantpanel.sources.tables import read_csv_dir
 
 LISTING = """<html><head><script>var x = "<dt><a>not a title</a></dt>";</script></head><body>
 <div class="list_body newsflash_body"><ul class="type06_headline">
@@ -111,3 +114,44 @@ def test_newest_accepted_page_wins(spark):
     out = sp.statements_from_pages(statement_rows(spark, rows))
     annual = {(r["code"], r["period_end"]) for r in out.where("frequency = 'y' AND account = '매출액'").collect()}
     assert ("000002", dt.date(2022, 12, 31)) in annual
+
+
+def test_nested_table_leaves_the_outer_one_whole():
+    parser = StatementPageParser()
+    parser.feed("<table><tr><td>a<table><tr><td>in</td></tr></table>b</td><td>c</td></tr><tr><td>d</td></tr></table>")
+    assert [t["rows"] for t in parser.tables] == [[["ab", "c"], ["d"]], [["in"]]]
+
+
+def test_headings_of_different_blocks_do_not_add_up():
+    parser = StatementPageParser()
+    parser.feed("<div class='corp_group1'><h2>a</h2></div><div class='corp_group1'><h2>b</h2></div>")
+    assert parser.h2_texts == ["a"]
+    parser.feed("<div class='corp_group1'><h2>c</h2><h2>d</h2></div>")
+    assert parser.h2_texts == ["c", "d"]
+
+
+def test_newer_page_replaces_figures_and_rerun_adds_nothing(spark, scratch):
+    t = dt.datetime(2023, 6, 14)
+    paths = [f"{scratch}/{name}" for name in ("by_code", "statements", "rejects")]
+    old = [(1, "005930", t, 200, statement_page()), (2, "000002", t, 404, "")]
+    newer = [(3, "005930", t + dt.timedelta(days=90), 200, statement_page().replace("2,000", "2,222"))]
+    sp.ingest_statement_pages(spark, statement_rows(spark, old), *paths)
+    sizes = [spark.read.parquet(p).count() for p in paths]
+    for pages in (newer, newer, old):  # a late old page changes nothing either
+        sp.ingest_statement_pages(spark, statement_rows(spark, pages), *paths)
+        for path in paths[:2]:
+            value = spark.read.schema(sp.PAGE_STATEMENTS).parquet(path).where(
+                "code = '005930' AND account = '매출액' AND frequency = 'y' AND period_end = '2022-12-31'").collect()
+            assert [r["value"] for r in value] == [2222.0]
+        assert [spark.read.parquet(p).count() for p in paths] == sizes
+
+
+def test_statement_files_keep_odd_texts(spark, scratch):
+    day = dt.date(2023, 3, 31)
+    texts = ["", " a, \"b\" ", "line\nbreak\r\n", "\\", "it's", "\r"]
+    rows = [("005930", text, "q", day, 0.1 + k) for k, text in enumerate(texts)] + [("00088K", "none", "y", day, None)]
+    df = spark.createDataFrame(rows, STATEMENTS)
+    for _ in range(2):
+        write_csv_by_ticker(df, f"{scratch}/files")
+        got = read_csv_dir(spark, f"{scratch}/files", STATEMENTS)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -36,7 +37,7 @@ def test_statement_ingest_restart_skips_written_codes(spark, small_dir, scratch)
     statement_pages.ingest_statement_pages(spark, pages.where(F.col("code") == codes[0]), by_code, table, rejects)
     statement_pages.ingest_statement_pages(spark, pages, by_code, table, rejects)
     statement_pages.ingest_statement_pages(spark, pages, by_code, table, rejects)
-    stored = spark.read.schema(STATEMENTS).parquet(table)
+    stored = spark.read.schema(STATEMENTS).parquet(table).select(*STATEMENTS.fieldNames())
     expected = statement_pages.run_ingest_statement_pages(spark, small_dir)
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected).count() == 0
@@ -168,3 +169,15 @@ def test_listing_page_stream_restart_equals_batch(spark, odd_dir, scratch):
     exp = news.run_ingest_news_pages(spark, odd_dir)
     assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
     assert spark.read.parquet(rejects).count() == news.run_news_page_rejects(spark, odd_dir).count()
+
+
+def test_greater_request_wins_at_equal_fetch_times(spark, scratch):
+    from quantpanel.plans import feeds
+    at, day = dt.datetime(2023, 6, 14), dt.date(2023, 6, 13)
+    rows = [(request, "005930", "x", at, day, *[float(request)] * 5) for request in (20, 10)]
+    schema = "request_id long, code string, name string, fetched_at timestamp, date date, open double, high double, low double, close double, volume double"
+    for order in (rows, rows[::-1]):
+        path = os.path.join(scratch, str(order[0][0]))
+        for row in order:
+            feeds.upsert_price_bars(spark, spark.createDataFrame([row], schema), path)
+        assert [r["close"] for r in spark.read.parquet(path).collect()] == [20.0]
