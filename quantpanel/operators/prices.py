@@ -88,3 +88,20 @@ def first_bars(clean: DataFrame, k: int = 5) -> DataFrame:
     rn = F.row_number().over(bar_order())
     return (clean.withColumn("rn", rn).where(F.col("rn") <= k)
             .select("code", "date", "rn", *OHLCV))
+
+
+def trailing_performance(clean: DataFrame, k: int = 250) -> DataFrame:
+    """Return, volatility and worst fall of each code over its last ``k`` bars with a close above 0.
+
+    volatility is the sample deviation of the bar-to-bar returns, null with
+    fewer than two; max_drawdown is the greatest fall from the highest close so far.
+    """
+    series = Window.partitionBy("code")
+    last = (clean.where("close > 0").withColumn("_back", F.row_number().over(series.orderBy(F.desc("date"))))
+            .where(F.col("_back") <= k))
+    step = F.col("close") / F.lag("close").over(series.orderBy("date")) - 1
+    peak = F.max("close").over(series.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return last.withColumns({"_step": step, "_fall": 1 - F.col("close") / peak}).groupBy("code").agg(
+        F.count("*").alias("n_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("total_return"),
+        F.stddev_samp("_step").alias("volatility"), F.max("_fall").alias("max_drawdown"))

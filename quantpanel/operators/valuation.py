@@ -90,3 +90,19 @@ def valuation_changes(backfill: DataFrame) -> DataFrame:
     change = F.col("value") - F.col("prev_value")
     return out.select("code", "metric", "as_of", "value", "prev_as_of", "prev_value", change.alias("change"),
                       F.try_divide(change, F.abs(F.col("prev_value"))).alias("pct_change"))
+
+
+def value_ranking(ratios: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Shares ranked by how cheap they are on all four ratios together.
+
+    Each ratio above 0 is ranked from 1 for the lowest, ties alike.  score is the
+    sum of a share's ranks and null unless it has four; position ranks the scores.
+    There is one row per listed share, so the last window stays small.
+    """
+    rank = F.when(F.col("value") > 0, F.rank().over(Window.partitionBy("metric", F.col("value") > 0).orderBy("value")))
+    value_of = lambda metric: F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric.lower())
+    shares = ratios.withColumn("rank", rank).groupBy("code").agg(
+        *map(value_of, ("PER", "PBR", "PCR", "PSR")), F.when(F.count("rank") == 4, F.sum("rank")).cast("long").alias("score"))
+    position = F.when(F.col("score").isNotNull(), F.rank().over(Window.orderBy(F.col("score").asc_nulls_last())))
+    return shares.join(snapshot.select("code", "name"), "code").select(
+        "code", "name", "per", "pbr", "pcr", "psr", "score", position.cast("long").alias("position"))

@@ -106,6 +106,11 @@ def run_first_bars_per_series(spark, base_dir):
     return px.first_bars(load_clean_bars(spark, base_dir))
 
 
+def run_trailing_performance(spark, base_dir):
+    """Return, volatility and worst fall of each ticker over its last 250 bars."""
+    return px.trailing_performance(load_clean_bars(spark, base_dir))
+
+
 def run_slice_series(spark, base_dir):
     return feat.slice_series(load_clean_bars(spark, base_dir))
 
@@ -339,3 +344,13 @@ SELECT code, count(*) AS n_test, avg((y - p) * (y - p)) AS mse, sqrt(avg((y - p)
        count(*) FILTER (WHERE y = 0) AS mape_skipped,
        CASE WHEN var_pop(y) <> 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2
 FROM t GROUP BY code"""
+
+TRAILING_PERFORMANCE_SQL = f"""WITH bars AS ({CLEAN_PRICES_SQL}),
+recent AS (SELECT code, date, close FROM bars WHERE close > 0
+           QUALIFY row_number() OVER (PARTITION BY code ORDER BY date DESC) <= 250),
+steps AS (SELECT *, close / lag(close) OVER w - 1 AS step, 1 - close / max(close) OVER w AS fall
+          FROM recent WINDOW w AS (PARTITION BY code ORDER BY date))
+SELECT code, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+       arg_max(close, date) / arg_min(close, date) - 1 AS total_return, stddev_samp(step) AS volatility,
+       max(fall) AS max_drawdown
+FROM steps GROUP BY code"""

@@ -13,11 +13,10 @@ import os
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantpanel.operators import features as feat
-from quantpanel.operators.scaling import apply_min_max, fit_min_max
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import table_state
 from quantpanel.session import ensure_checkpoint_dir, run_dir
@@ -27,14 +26,22 @@ FEATURES = feat.FEATURES9
 
 def tree_rows(clean: DataFrame, horizon: int = 5) -> DataFrame:
     """Scaled features, unscaled target and split for every complete bar."""
-    fm = feat.feature_matrix(clean)
-    target = feat.forward_target(clean, horizon).select("code", "date", "target")
-    rows = fm.join(target, ["code", "date"])
-    rn, split = feat.split_expr((0.8, 0.2))
-    wide = rows.withColumn("split", split).select(
-        "code", "date", "split", "target", *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)])
-    stats = fit_min_max(wide, FEATURES, F.col("split") == "train")
-    return apply_min_max(wide, stats, FEATURES)
+    return scaled_rows(clean, F.lead("close", horizon).over(feat.by_code()), "target")
+
+
+def scaled_rows(clean: DataFrame, outcome: Column, name: str) -> DataFrame:
+    """code, date, split, the ``outcome`` and nine scaled features of every bar that has them all.
+
+    Bars are split 80/20 per code and scaled by the code's train rows, all in
+    windows over one shuffle.  A code without train rows has null features.
+    """
+    rows = feat.complete_rows(feat.with_moving_averages(clean).withColumn(name, outcome), [*FEATURES, name])
+    rows = feat.with_split(rows)
+    train = Window.partitionBy("code")
+    bounds = lambda of, c: of(F.when(F.col("split") == "train", F.col(c))).over(train)
+    scaled = {c: F.when(bounds(F.max, c) == bounds(F.min, c), 0.0).otherwise(
+        (F.col(c) - bounds(F.min, c)) / (bounds(F.max, c) - bounds(F.min, c))) for c in FEATURES}
+    return rows.select("code", "date", "split", name, *[x.alias(c) for c, x in scaled.items()])
 
 
 def fit_boosted(rows: DataFrame, max_depth: int = 5, step_size: float = 0.1, max_iter: int = 100,

@@ -38,6 +38,11 @@ def run_valuation_changes(spark, base_dir):
     return val.valuation_changes(run_valuation_backfill(spark, base_dir))
 
 
+def run_value_ranking(spark, base_dir):
+    """Common shares of the newest snapshot, ranked by how cheap they are."""
+    return val.value_ranking(run_valuation_ratios(spark, base_dir), run_latest_common_snapshot(spark, base_dir))
+
+
 def run_clean_statements(spark, base_dir):
     return st.clean_statements(read_table(spark, base_dir, "statements"))
 
@@ -115,3 +120,12 @@ SELECT code, metric, as_of, value, prev_as_of, prev_value, value - prev_value AS
        CASE WHEN prev_value <> 0 THEN (value - prev_value) / abs(prev_value) END AS pct_change
 FROM (SELECT *, lag(as_of) OVER (PARTITION BY code, metric ORDER BY as_of) AS prev_as_of,
              lag(value) OVER (PARTITION BY code, metric ORDER BY as_of) AS prev_value FROM b) t"""
+
+VALUE_RANKING_SQL = f"""WITH ratios AS ({VALUATION_RATIOS_SQL}), snapshot AS ({LATEST_COMMON_SNAPSHOT_SQL}),
+ranked AS (SELECT code, metric, rank() OVER (PARTITION BY metric ORDER BY value) AS r FROM ratios WHERE value > 0),
+scored AS (SELECT code, sum(r) AS score FROM ranked GROUP BY code HAVING count(*) = 4),
+placed AS (SELECT code, score, rank() OVER (ORDER BY score) AS position FROM scored)
+SELECT r.code, any_value(s.name) AS name, max(value) FILTER (metric = 'PER') AS per, max(value) FILTER (metric = 'PBR') AS pbr,
+       max(value) FILTER (metric = 'PCR') AS pcr, max(value) FILTER (metric = 'PSR') AS psr,
+       CAST(any_value(p.score) AS BIGINT) AS score, any_value(p.position) AS position
+FROM ratios r JOIN snapshot s ON s.code = r.code LEFT JOIN placed p ON p.code = r.code GROUP BY r.code"""

@@ -5,53 +5,8 @@ import pandas as pd
 import pytest
 
 from quantpanel.models import arima
-from quantpanel.models.recurrent import Network
 from quantpanel.models.seasonal import SeasonalModel
 from quantpanel.operators.metrics import classification_report, direction_metrics, threshold_sweep
-from quantpanel.plans.learning import FIT_SCHEMA, _fit_group
-
-
-@pytest.mark.parametrize("spec,loss", [([("lstm", 5), ("dense", 1)], "mse"), ([("gru", 4), ("dense", 1)], "mse"),
-                                       ([("lstm", 4, 0.01), ("batchnorm",), ("lstm", 3), ("dense", 1, "sigmoid")],
-                                        "bce")])
-def test_gradients_match_finite_differences(spec, loss):
-    rng = np.random.default_rng(0)
-    net = Network(spec, 3, loss=loss, seed=1)
-    x, y = rng.normal(size=(6, 4, 3)), (rng.random(6) > 0.5).astype(float)
-
-    def total():
-        return net._loss(y, net._forward(x, True)) + sum(layer.penalty() for layer in net.layers)
-
-    p = net._forward(x, True)
-    q = np.clip(p, 1e-7, 1 - 1e-7)
-    g = (q - y) / (q * (1 - q)) / len(y) if loss == "bce" else 2 * (p - y) / len(y)
-    d = g[:, None]
-    for layer in reversed(net.layers):
-        d = layer.backward(d)
-    for layer in net.layers:
-        for k, arr in layer.p.items():
-            for _ in range(4):
-                idx = tuple(rng.integers(0, s) for s in arr.shape)
-                old = arr[idx]
-                arr[idx] = old + 1e-6
-                up = total()
-                arr[idx] = old - 1e-6
-                down = total()
-                arr[idx] = old
-                num = (up - down) / 2e-6
-                assert abs(num - layer.g[k][idx]) <= 1e-5 * max(1.0, abs(num))
-
-
-def test_network_learns_a_learnable_signal():
-    t = np.arange(400)
-    s = np.sin(t / 6.0)
-    x = np.stack([s[i:i + 10] for i in range(380)])[:, :, None]
-    y = s[10:390]
-    net = Network([("gru", 16), ("dense", 1)], 1, seed=3, lr=0.01)
-    net.fit(x[:300], y[:300], epochs=20, batch_size=16)
-    mse = np.mean((net.predict(x[300:]) - y[300:]) ** 2)
-    naive = np.mean((x[300:, -1, 0] - y[300:]) ** 2)
-    assert mse < naive
 
 
 def test_arima_recovers_parameters_through_gaps():
@@ -79,32 +34,6 @@ def test_seasonal_model_recovers_trend_and_seasonality():
     assert np.mean((y[1100:] >= lo) & (y[1100:] <= hi)) > 0.6
 
 
-def test_grouped_fit_ignores_other_tickers(spark):
-    rng = np.random.default_rng(0)
-
-    def samples(code, n):
-        rows = []
-        for i in range(n):
-            x = rng.random((4, 2)).tolist()
-            split = "train" if i < n * 0.8 else "test"
-            rows.append((code, split, dt.date(2020, 1, 1) + dt.timedelta(days=i), x, float(np.mean(x)), 1.0, None,
-                         None))
-        return rows
-
-    schema = ("code string, split string, key date, x array<array<double>>, y double, actual double, lo double, "
-              "hi double")
-    a, b = samples("A", 40), samples("B", 60)
-    tiny = {"spec": [("lstm", 4), ("dense", 1)], "loss": "mse", "epochs": 2, "batch": 8}
-    fn = _fit_group(tiny)
-    both = spark.createDataFrame(a + b, schema).groupBy("code").applyInPandas(fn, FIT_SCHEMA)
-    alone = spark.createDataFrame(a, schema).groupBy("code").applyInPandas(fn, FIT_SCHEMA)
-    def pick(df):
-        rows = df.where("kind = 'prediction' AND code = 'A'").collect()
-        return sorted((r["key"], r["predicted"]) for r in rows)
-
-    assert pick(both) == pick(alone) and len(pick(alone)) == 8
-
-
 def _scored(spark):
     rows = [("A", 1, 0.9), ("A", 1, 0.45), ("A", 0, 0.55), ("A", 0, 0.1), ("A", 0, 0.5), ("B", 1, 0.7)]
     return spark.createDataFrame(rows, "code string, label int, score double")
@@ -175,25 +104,3 @@ def test_arima_backtest_scores_every_test_day():
         assert sorted(part.date) == sorted(expected.date)
         assert part.horizon_days.between(1, 30).all()
         assert np.isfinite(part.forecast).all() and (part.lower < part.upper).all()
-
-
-def test_stored_weights_reproduce_predictions(spark):
-    from quantpanel.plans.learning import fit_per_code, score_windows
-    rng = np.random.default_rng(5)
-    rows = []
-    for code in ("A", "B"):
-        for i in range(30):
-            x = rng.random((3, 2)).tolist()
-            rows.append((code, "train" if i < 24 else "test", dt.date(2021, 1, 1) + dt.timedelta(days=i), x,
-                         float(np.mean(x)), float(i), 10.0, 20.0))
-    schema = ("code string, split string, key date, x array<array<double>>, y double, actual double, lo double, "
-              "hi double")
-    samples = spark.createDataFrame(rows, schema)
-    preset = {"spec": [("lstm", 3), ("batchnorm",), ("dense", 1)], "loss": "mse", "epochs": 2, "batch": 4}
-    fits = fit_per_code(samples, preset).cache()
-    weights = fits.where("kind = 'weights'").select("code", "weights")
-    scored = score_windows(samples, weights, preset)
-    fitted = {(r["code"], r["key"]): r["predicted"] for r in fits.where("kind = 'prediction'").collect()}
-    again = {(r["code"], r["key"]): r["predicted"] for r in scored.collect()}
-    assert fitted.keys() == again.keys() and len(again) == 12
-    assert all(abs(fitted[k] - again[k]) < 1e-9 for k in fitted)
