@@ -181,3 +181,9 @@ def test_greater_request_wins_at_equal_fetch_times(spark, scratch):
         for row in order:
             feeds.upsert_price_bars(spark, spark.createDataFrame([row], schema), path)
         assert [r["close"] for r in spark.read.parquet(path).collect()] == [20.0]
+
+
+def test_merged_statements_prefer_pages_and_keep_older_periods(spark, odd_dir):
+    figures = lambda df: {tuple(r)[:4]: r["value"] for r in df.collect()}
+    expected = figures(valuation.run_clean_statements(spark, odd_dir)) | figures(statement_pages.run_ingest_statement_pages(spark, odd_dir))
+    assert figures(statement_pages.run_upsert_statements(spark, odd_dir)) == expected
