@@ -43,31 +43,39 @@ class LanguageModel:
             words[word][place[lang]] += n
             for gram in (g for size in range(1, longest_gram + 1) for g in self._grams(word, size)):
                 grams[gram][place[lang]] += 1
-        self.words, self.grams = self._votes(words), self._votes(grams)
+        self.votes = np.concatenate([self._votes(words), self._votes(grams)])
+        self.words = dict(zip(words, range(len(words))))
+        self.grams = dict(zip(grams, range(len(words), len(self.votes))))
 
     @staticmethod
     def _grams(word: str, size: int) -> list[str]:
         marked = f" {word} "
         return [marked[k:k + size] for k in range(len(marked) - size + 1)]
 
-    @staticmethod
-    def _votes(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        table = np.stack(list(counts.values()))
+    def _votes(self, counts: dict[str, np.ndarray]) -> np.ndarray:
+        """Log share of each language, one row per entry."""
+        table = np.array(list(counts.values())).reshape(len(counts), len(self.languages))
         rates = (table + 0.5) / (table.sum(axis=0) + 0.5 * len(table))
-        return dict(zip(counts, np.log(rates / rates.sum(axis=1, keepdims=True)).astype(np.float32), strict=True))
+        return np.log(rates / rates.sum(axis=1, keepdims=True))
 
-    def vote(self, word: str) -> np.ndarray:
-        """Log share of each language for a word in lower case; zeros if nothing in it is known."""
+    def voters(self, word: str) -> list[int]:
+        """Rows of ``votes`` whose mean is the vote of a word in lower case; none if nothing in it is known."""
         known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         for size in range(min(self.longest_gram, len(word) + 2), 0, -1):
             found = [self.grams[g] for g in self._grams(word, size) if g in self.grams]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return found
+        return []
+
+    def vote(self, runs: list[list[str]]) -> np.ndarray:
+        """Summed votes of the words in each run, one row per run."""
+        voters = [(k, self.voters(word)) for k, words in enumerate(runs) for word in words]
+        sizes = np.array([len(rows) for _, rows in voters], np.int64)
+        places = np.repeat(np.array([k for k, _ in voters], np.int64), sizes)
+        votes = self.votes[np.array([row for _, rows in voters for row in rows], np.int64)] / np.repeat(sizes, sizes)[:, None]
+        return np.stack([np.bincount(places, column, len(runs)) for column in votes.T], axis=1)
 
 
 class LanguageScorer:
@@ -82,6 +90,8 @@ class LanguageScorer:
     def score(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability."""
         total, letters = np.zeros(len(self.model.languages)), False
+        if not len(total):
+            return UNKNOWN, 0.0
         runs = text.split()
         for start in range(0, len(runs), 100_000):
             part = runs[start:start + 100_000]
@@ -89,14 +99,15 @@ class LanguageScorer:
             if len(self.memory) + len(new) >= len(self.votes):
                 self.memory.clear()
                 new = set(part)
-            for k, run in enumerate(new, len(self.memory) + 1):
-                words = _LETTERS.findall(run.lower())
-                self.memory[run] = k if words else 0
-                self.votes[k] = sum(map(self.model.vote, words)) if words else 0
+            if new:
+                words = [_LETTERS.findall(run.lower()) for run in new]
+                first = len(self.memory) + 1
+                self.votes[first:first + len(new)] = self.model.vote(words)
+                self.memory.update((run, k if found else 0) for k, (run, found) in enumerate(zip(new, words, strict=True), first))
             places = np.fromiter(map(self.memory.__getitem__, part), np.int64, len(part))
             total += self.votes[places].sum(axis=0, dtype=float)
             letters = letters or bool(places.any())
-        if not letters or not len(total):
+        if not letters:
             return UNKNOWN, 0.0
         shares = np.exp(total - total.max())
         best = int(np.argmax(shares))
