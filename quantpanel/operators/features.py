@@ -92,6 +92,16 @@ def slice_series(clean: DataFrame, start: int = 60, stop: int = 260) -> DataFram
             .select("code", "date", "rn", "close", "ma5", "ma20", "ma60"))
 
 
+def last_bars(clean: DataFrame, n: int = 60) -> DataFrame:
+    """The newest ``n`` bars of each series, averages computed on the whole series first.
+
+    rn counts a series' bars from 1, oldest first; shorter series are whole.
+    """
+    df = with_moving_averages(clean).withColumn("rn", F.row_number().over(by_code()))
+    return (df.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("code"))).where(F.col("rn") > F.col("size") - n)
+            .select("code", "date", "rn", "close", "ma5", "ma20", "ma60"))
+
+
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with none of ``cols`` NULL."""
     cond = None

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def regression_metrics(df: DataFrame, y: str = "actual", p: str = "predicted", by=("code",)) -> DataFrame:
@@ -119,6 +120,31 @@ def horizon_metrics(cv: DataFrame, y: str = "actual", p: str = "forecast", lower
     return agg.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape", "mdape", "smape", "coverage")
 
 
+def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizon: str = "horizon_days") -> DataFrame:
+    """Means of :func:`horizon_metrics`, each over the newest ``share`` of a series' forecasts up to that horizon.
+
+    The earliest horizon that a window reaches counts by the part that is needed
+    to fill it.  Horizons with too few forecasts up to them are absent.  n is the
+    window's size; medians can't be averaged and are left out.
+    """
+    means = ("mse", "mae", "mape", "smape", "coverage")
+    series = Window.partitionBy(*by)
+    so_far = series.orderBy(horizon).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.greatest(F.lit(1), F.floor(F.sum("n").over(series) * share)).cast("bigint")
+    # A series has as many steps as its forecasts have horizons, whatever the number of forecasts.
+    steps = (metrics.withColumn("_size", size).withColumn("_end", F.sum("n").over(so_far))
+             .withColumn("_steps", F.collect_list(F.struct("n", "_end", *means)).over(so_far))
+             .where(F.col("_end") >= F.col("_size")))
+    start = F.col("_end") - F.col("_size")
+    used = F.filter("_steps", lambda step: step["_end"] > start)
+
+    def smoothed(name):
+        return F.aggregate(used, F.lit(0.0), lambda total, step: total + step[name] * F.least(step["n"], step["_end"] - start)) / F.col("_size")
+
+    return (steps.select(*by, horizon, F.col("_size").alias("n"), *[smoothed(m).alias(m) for m in means])
+            .select(*by, horizon, "n", "mse", F.sqrt("mse").alias("rmse"), *means[1:]))
+
+
 def log_loss_accuracy(df: DataFrame, label: str = "label", score: str = "score", by=("code",),
                       eps: float = 1e-7) -> DataFrame:
     """Binary cross-entropy with clipped scores, and accuracy at 0.5."""

@@ -13,7 +13,7 @@ from quantpanel.models.seasonal import SeasonalModel
 from quantpanel.operators import calendar as cal
 from quantpanel.operators import features as feat
 from quantpanel.operators.grouped import seed_of, spread_by_key
-from quantpanel.operators.metrics import horizon_metrics, regression_metrics
+from quantpanel.operators.metrics import horizon_metrics, regression_metrics, smooth_horizons
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import stored
 
@@ -205,3 +205,8 @@ def run_seasonal_backtest(spark, base_dir):
 def run_horizon_metrics(spark, base_dir):
     """Seasonal backtest errors per code and days ahead."""
     return horizon_metrics(stored_seasonal_backtest(spark, base_dir))
+
+
+def run_smoothed_horizon_metrics(spark, base_dir):
+    """Seasonal backtest errors by days ahead, each averaged over a tenth of the code's forecasts to even out noise."""
+    return smooth_horizons(run_horizon_metrics(spark, base_dir))

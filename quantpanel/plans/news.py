@@ -57,9 +57,16 @@ def run_news_request_grid(spark, base_dir):
     return hl.news_request_grid(spark, read_table(spark, base_dir, "news_pages"))
 
 
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """Pages that add no headlines, with the reason: the fetch failed, or the section has no name."""
+    unnamed = accepted_pages(pages).where(hl.field_name_expr("field_id").isNull()).select("request_id", "field_id", "date", "page", "status")
+    return (hl.news_page_rejects(pages).withColumn("reason", F.lit("fetch failed"))
+            .unionByName(unnamed.withColumn("reason", F.lit("unknown section"))))
+
+
 def ingest_news_pages(spark: SparkSession, pages: DataFrame, news_path: str, rejects_path: str) -> None:
-    """Write failed pages to the rejects table and the distinct headlines to the news table."""
-    append_table(hl.news_page_rejects(pages), rejects_path)
+    """Write rejected pages to the rejects table and the distinct headlines to the news table."""
+    append_table(rejected_pages(pages), rejects_path)
     write_table(distinct_page_headlines(extract_headlines(accepted_pages(pages))), news_path)
 
 

@@ -115,6 +115,11 @@ def run_slice_series(spark, base_dir):
     return feat.slice_series(load_clean_bars(spark, base_dir))
 
 
+def run_last_bars(spark, base_dir):
+    """The newest 60 bars of each series, the stretch that a model needs to score the next day."""
+    return feat.last_bars(load_clean_bars(spark, base_dir))
+
+
 def run_feature_matrix(spark, base_dir):
     return feat.feature_matrix(load_clean_bars(spark, base_dir))
 
@@ -314,6 +319,11 @@ SELECT code, date, rn, close, ma5, ma20, ma60 FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY code ORDER BY date) AS INTEGER) AS rn FROM ma) t
 WHERE rn > 60 AND rn <= 260"""
 
+LAST_BARS_SQL = f"""WITH {CLEAN_BARS_CTE}, {MA_CTE}
+SELECT code, date, CAST(row_number() OVER w AS INTEGER) AS rn, close, ma5, ma20, ma60 FROM ma
+WINDOW w AS (PARTITION BY code ORDER BY date)
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY date DESC) <= 60"""
+
 FEATURE_MATRIX_SQL = f"""WITH {CLEAN_BARS_CTE}, {MA_CTE}
 SELECT code, date, [open, high, low, close, volume, marketcap, ma5, ma20, ma60] AS features FROM ma
 WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quantpanel.operators import calendar as cal
 from quantpanel.operators import features as feat
 from quantpanel.operators import sequences as seq
-from quantpanel.operators.metrics import regression_metrics
+from quantpanel.operators.metrics import regression_metrics, smooth_horizons
 from quantpanel.operators.scaling import inverse_min_max, min_max_scale
 
 D0 = dt.date(2023, 1, 2)
@@ -189,3 +189,20 @@ def test_date_range(spark):
     assert cal.date_range(spark, "2023-01-01", "2023-01-01").count() == 1
     assert cal.date_range(spark, "2023-01-02", "2023-01-01").count() == 0
     assert cal.date_range(spark, "2020-02-27", "2020-03-01").count() == 4
+
+
+def test_last_bars_keep_averages_of_the_whole_series(spark):
+    clean = bars(spark, range(1, 8)).unionByName(bars(spark, [3.0], code="000002"))
+    got = feat.last_bars(clean, 2).orderBy("code", "rn").collect()
+    assert [(r["code"], r["rn"], r["close"]) for r in got] == [("000001", 6, 6.0), ("000001", 7, 7.0), ("000002", 1, 3.0)]
+    assert [r["ma5"] for r in got[:2]] == [4.0, 5.0]
+
+
+def test_smoothed_horizons_fill_each_window_from_earlier_days(spark):
+    rows = [("A", h, 2, float(h * h), 1.0, None, 0.5, 1.0) for h in (1, 2, 3)]
+    errors = spark.createDataFrame(rows, "code string, horizon_days int, n bigint, mse double, mae double, mape double, smape double, coverage double")
+    got = smooth_horizons(errors, share=0.5).orderBy("horizon_days").collect()
+    # Windows of three: one forecast of the day before and both of the day itself.
+    assert [(r["horizon_days"], r["n"]) for r in got] == [(2, 3), (3, 3)]
+    assert [round(r["mse"], 9) for r in got] == [3.0, round(22 / 3, 9)]
+    assert [r["mape"] for r in got] == [None, None] and got[0]["mae"] == 1.0

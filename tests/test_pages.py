@@ -3,7 +3,7 @@
 import datetime as dt
 
 from quantpanel.plans import statement_pages as sp
-from quantpanel.plans.news import distinct_page_headlines
+from quantpanel.plans.news import distinct_page_headlines, rejected_pages
 from quantpanel.schemas import STATEMENTS
 from quantpanel.sources.pages import StatementPageParser, extract_headlines
 from quantpanel.sources.sinks import write_csv_by_ticker
@@ -155,3 +155,9 @@ def test_statement_files_keep_odd_texts(spark, scratch):
         write_csv_by_ticker(df, f"{scratch}/files")
         got = read_csv_dir(spark, f"{scratch}/files", STATEMENTS)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_pages_of_unknown_sections_are_rejected_with_a_reason(spark):
+    rows = [(1, 259, "20230105", 1, 200, LISTING), (2, 999, "20230105", 1, 200, LISTING), (3, 259, "20230105", 2, 503, "")]
+    pages = spark.createDataFrame(rows, "request_id bigint, field_id int, date string, page int, status int, body string")
+    assert {(r["request_id"], r["reason"]) for r in rejected_pages(pages).collect()} == {(2, "unknown section"), (3, "fetch failed")}
