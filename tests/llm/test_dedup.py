@@ -10,7 +10,7 @@ import pytest
 from quantpanel.llm.components import connected_components
 from quantpanel.llm.embedding_dedup import near_duplicate_vectors, nearest_e8
 from quantpanel.llm.exact_dedup import exact_groups, golomb_decode, golomb_encode, repeated_fingerprints
-from quantpanel.llm.minhash_dedup import near_duplicate_classes
+from quantpanel.llm.minhash_dedup import CHUNK_PLACES, CHUNKS, chunk_keys, near_duplicate_classes
 
 DOCS = "doc_id long, text string, key string, fp string"
 
@@ -97,6 +97,15 @@ def test_near_duplicates_match_brute_force(spark, words, percent):
     assert found[None]["component_id"] is None and found[None]["kept"]
 
 
+def test_index_misses_hardly_any_pair_at_the_threshold():
+    # Signatures of sets that share 80 % of their union agree in each place with that probability.
+    draw = np.random.default_rng(8)
+    one = draw.integers(0, 2**16, (100_000, CHUNKS * CHUNK_PLACES), dtype=np.uint16)
+    other = np.where(draw.random(one.shape) < 0.8, one, one + np.uint16(1))
+    met = (chunk_keys(one) == chunk_keys(other)).any(axis=1)
+    assert (~met).sum() <= 15
+
+
 def test_nearest_lattice_point_beats_its_neighbours():
     points = np.random.default_rng(0).normal(size=(300, 8)) * 2
     found = nearest_e8(points)
