@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from quantpanel.llm.byte_bpe import RANKS_FILE, encode_texts
 from quantpanel.llm.common import read_documents, stored
 from quantpanel.llm.exact_dedup import exact_groups
-from quantpanel.llm.language import UNKNOWN, identify_languages, learn_languages
+from quantpanel.llm.language import identify_languages, learn_languages
 from quantpanel.llm.minhash_dedup import near_duplicate_classes
 from quantpanel.llm.mixing import mix_sources
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and fill in the language where it is missing."""
-    found = identify_languages(docs.withColumn("_lang", F.col("lang")), learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns)
+    """Drop texts without a letter, and fill in the language where it is missing.
+
+    What is missing becomes ``und`` if there is no text to learn a language from.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(written.withColumn("_lang", F.col("lang")), learn_languages(docs))
+    return found.withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns)
 
 
 def _only(docs: DataFrame, groups: DataFrame) -> DataFrame:

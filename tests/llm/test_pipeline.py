@@ -20,3 +20,10 @@ def test_stages_keep_columns_and_take_effect(spark, odd_dir):
         docs = result
     assert counts[0] > counts[1] > counts[2] and counts[3] == counts[4]
     assert docs.where("n_tokens > 0").count() > 0
+
+
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    rows = [(1, "some words", None), (2, "12 + 3 = 15", None), (3, None, None), (4, "中文", None), (5, "", None), (None, "\n x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_languages(spark, docs, "").collect()
+    assert {tuple(r) for r in found} == {(1, "some words", "und"), (4, "中文", "und"), (None, "\n x", "und")}
