@@ -129,7 +129,9 @@ class WordEncoder:
     The tokenizer ignores case and cuts a text at white space, and before a
     comma or full stop that follows a letter or digit.  A text's ids are
     therefore those of such parts one after the other, and each part is encoded
-    once.  Special tokens' strings count as text.
+    once.  Only ASCII words are looked up in lower case: a letter and its accent
+    may compose in lower case alone, and the tokenizer composes first.  Special
+    tokens' strings count as text.
     """
 
     def __init__(self, path: str, memory_words: int = MEMORY_WORDS):
@@ -144,7 +146,8 @@ class WordEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         if len(self.memory) > self.memory_words:
             self.memory.clear()
-        words = text.encode("utf-8", "replace").lower().split()
+        data = text.encode("utf-8", "replace")
+        words = data.lower().split() if data.isascii() else [w.lower() if w.isascii() else w for w in data.split()]
         new = set(words).difference(self.memory)
         if new:
             ends = {w: w[:-1] for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}

@@ -66,7 +66,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    texts = dict(enumerate([*ODD, "MiXed Case words, don't", "Σίσυφος ΟΔΟΣ é ́x"]))
+    texts = dict(enumerate([*ODD, "J\u030c H\u0331 T\u0308 W\u030a Y\u030a, aJ\u030c.", "MiXed Case words, don't", "Σίσυφος ΟΔΟΣ é ́x"]))
     docs = spark.createDataFrame([(k, t, 1) for k, t in reversed(texts.items())], "doc_id long, text string, shard int").repartition(4)
     rows = sorted(read_token_shards(write_token_shards(docs, path, scratch), scratch).collect())
     place = 0
