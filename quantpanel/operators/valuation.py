@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantpanel.functions.numeric import RATIO_ACCOUNTS, average_balances, metric_name, price_ratio
 from quantpanel.functions.text import strip_ws
 from quantpanel.operators.statements import distinct_statements, filter_statements, latest_ttm
+from quantpanel.session import ensure_checkpoint_dir
 
 COMMON_SHARE = "보통주"
 
@@ -92,17 +95,39 @@ def valuation_changes(backfill: DataFrame) -> DataFrame:
                       F.try_divide(change, F.abs(F.col("prev_value"))).alias("pct_change"))
 
 
+def value_ranks(rows: DataFrame, value: str, *groups: str) -> DataFrame:
+    """``groups``, ``value`` and rank of each distinct value: 1 for a group's lowest, ties alike.
+
+    Distinct values are dealt out in ranges, so no task holds a whole group.  A
+    rank is the place within the range plus the rows in the group's lower ranges;
+    only those sums, a few per range, pass through the driver.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    keys = [*groups, value]
+    counts = (rows.groupBy(*keys).agg(F.count("*").alias("times")).repartitionByRange(*keys)
+              .withColumn("range", F.spark_partition_id()).checkpoint(eager=True))
+    below, total = [], Counter()
+    for *group, part, times in counts.groupBy(*groups, "range").agg(F.sum("times")).orderBy("range").collect():
+        below.append((*group, part, total[tuple(group)]))
+        total[tuple(group)] += times
+    below = rows.sparkSession.createDataFrame(below, counts.select(*groups, "range").schema.add("below", "long"))
+    lower = Window.partitionBy(*groups, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("below") + F.coalesce(F.sum("times").over(lower), F.lit(0)) + 1
+    return counts.join(F.broadcast(below), [*groups, "range"]).select(*keys, rank.alias("rank"))
+
+
 def value_ranking(ratios: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Shares ranked by how cheap they are on all four ratios together.
 
     Each ratio above 0 is ranked from 1 for the lowest, ties alike.  score is the
     sum of a share's ranks and null unless it has four; position ranks the scores.
-    There is one row per listed share, so the last window stays small.
     """
-    rank = F.when(F.col("value") > 0, F.rank().over(Window.partitionBy("metric", F.col("value") > 0).orderBy("value")))
+    ensure_checkpoint_dir(ratios.sparkSession)
+    ratios = ratios.checkpoint(eager=True)
+    ranks = value_ranks(ratios.where("value > 0"), "value", "metric")
     value_of = lambda metric: F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric.lower())
-    shares = ratios.withColumn("rank", rank).groupBy("code").agg(
+    shares = ratios.join(ranks, ["metric", "value"], "left").groupBy("code").agg(
         *map(value_of, ("PER", "PBR", "PCR", "PSR")), F.when(F.count("rank") == 4, F.sum("rank")).cast("long").alias("score"))
-    position = F.when(F.col("score").isNotNull(), F.rank().over(Window.orderBy(F.col("score").asc_nulls_last())))
-    return shares.join(snapshot.select("code", "name"), "code").select(
-        "code", "name", "per", "pbr", "pcr", "psr", "score", position.cast("long").alias("position"))
+    positions = value_ranks(shares.where("score IS NOT NULL"), "score").withColumnRenamed("rank", "position")
+    return shares.join(positions, "score", "left").join(snapshot.select("code", "name"), "code").select(
+        "code", "name", "per", "pbr", "pcr", "psr", "score", "position")

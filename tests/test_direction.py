@@ -71,3 +71,23 @@ def test_value_ranking_ties_and_gaps(spark):
     names = spark.createDataFrame([(c, c.upper()) for c in values], "code string, name string")
     got = {r["code"]: (r["score"], r["position"]) for r in value_ranking(spark.createDataFrame(rows, "code string, metric string, value double"), names).collect()}
     assert got == {"a": (4, 1), "b": (7, 2), "c": (12, 3), "d": (None, None)}
+
+
+def test_value_ranking_over_several_ranges(spark):
+    metrics = ("PER", "PBR", "PCR", "PSR")
+    values = {f"c{k}": [float(k * step % 37 + 1) for step in (1, 5, 7, 11)] for k in range(90)}
+    rows = spark.createDataFrame([(c, m, v) for c, vs in values.items() for m, v in zip(metrics, vs)], "code string, metric string, value double")
+    names = spark.createDataFrame([(c, c) for c in values], "code string, name string")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        found = value_ranking(rows, names)
+        got = {r["code"]: (r["score"], r["position"]) for r in found.collect()}
+    finally:
+        spark.conf.set(merge, before)
+    scores = {c: sum(1 + sum(other[k] < v for other in values.values()) for k, v in enumerate(vs)) for c, vs in values.items()}
+    assert got == {c: (s, 1 + sum(other < s for other in scores.values())) for c, s in scores.items()}
+    # No window spans all shares.
+    windows = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Window [" in line]
+    assert windows and all("range#" in line for line in windows)
