@@ -14,6 +14,7 @@ a compressed NumPy archive of ``blocks`` (offset, ids, four plane lengths) and
 from __future__ import annotations
 
 import io
+import json
 import os
 import struct
 import uuid
@@ -36,6 +37,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 16
 MAGIC = b"IDPLANE1"
+#: Normalisation and split pattern of tokenizers that ignore case and white space.
+WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Stands for a null doc_id in the footer.
 NULL_ID = -(1 << 63)
 #: Encoded words that a Python worker remembers before it starts afresh.
@@ -123,15 +127,22 @@ def read_shard(source) -> Iterator[tuple[int, int, list[np.ndarray]]]:
         start += n
 
 
+def _splits_words(settings: dict) -> bool:
+    """Whether a tokenizer file ignores case, drops white space and cuts words by ``WORD_SPLIT``."""
+    normalizers = (settings.get("normalizer") or {}).get("normalizers", [])
+    first = next(iter((settings.get("pre_tokenizer") or {}).get("pretokenizers", [])), {})
+    return [x["type"] for x in normalizers] == WORD_NORMALIZERS and first.get("pattern") == {"Regex": WORD_SPLIT}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering each word's ids.
+    """Encodes texts with a tokenizer file, remembering each word's ids if the tokenizer allows it.
 
-    The tokenizer ignores case and cuts a text at white space, and before a
-    comma or full stop that follows a letter or digit.  A text's ids are
-    therefore those of such parts one after the other, and each part is encoded
+    Some tokenizers ignore case and cut a text at white space, and before a
+    comma or full stop that follows a letter or digit.  A text's ids are then
+    those of such parts one after the other, and each part is encoded
     once.  Only ASCII words are looked up in lower case: a letter and its accent
-    may compose in lower case alone, and the tokenizer composes first.  Special
-    tokens' strings count as text.
+    may compose in lower case alone, and the tokenizer composes first.  Other
+    tokenizers get whole texts.  Special tokens' strings count as text.
     """
 
     def __init__(self, path: str, memory_words: int = MEMORY_WORDS):
@@ -139,11 +150,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            self.by_word = _splits_words(json.load(file))
         self.memory: dict[bytes, bytes] = {}
         self.memory_words = memory_words
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            whole = text.encode("utf-8", "replace").decode()
+            return np.array(self.tokenizer.encode(whole, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.memory) > self.memory_words:
             self.memory.clear()
         data = text.encode("utf-8", "replace")
@@ -161,7 +177,8 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _shipped_encoder(name: str) -> WordEncoder:
+def shipped_encoder(name: str) -> WordEncoder:
+    """The encoder of a tokenizer file that the session sent to every executor."""
     if name not in _ENCODERS:
         _ENCODERS[name] = WordEncoder(SparkFiles.get(name))
     return _ENCODERS[name]
@@ -172,7 +189,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, out_dir: str, end_i
 
     Returns the stored list of shards: shard (0, 1, ... in order), path, n_ids
     and start, the ids in all shards before it.  A null text counts as empty, a
-    null doc_id comes first, and every document ends with ``end_id``.  Each
+    null doc_id comes first, rows that share a doc_id are ordered by a hash of
+    their texts, and every document ends with ``end_id``.  Each
     attempt at a task writes a file of its own and only finished ones are
     listed, so lost executors leave no half-written shard in the list.
     """
@@ -183,7 +201,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, out_dir: str, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _shipped_encoder(name)
+        encoder = shipped_encoder(name)
         writer = None
         for batch in batches:
             if writer is None:
@@ -200,7 +218,8 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, out_dir: str, end_i
             yield pd.DataFrame({"shard": [shard], "path": [os.path.basename(path)], "n_ids": [n_ids]})
 
     rows = docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = rows.withColumn("order", F.xxhash64("text"))
+    ordered = rows.repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order").drop("order")
     written = stored(ordered.withColumn("shard", F.spark_partition_id())
                      .mapInPandas(write, "shard int, path string, n_ids long"), "token-shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
