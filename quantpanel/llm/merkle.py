@@ -130,9 +130,8 @@ def _climb(leaves: DataFrame) -> list[DataFrame]:
 
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """``rows`` with their _number in their _tree, from 0, and its _size."""
-    found = stored(running_totals(in_order(rows, "_tree", *order), ["_tree"], sums={"_number": F.lit(1)}), "numbered")
-    sizes = found.groupBy("_tree").agg(F.count("*").alias("_size"))
-    return found.withColumn("_number", F.col("_number") - 1).join(sizes, "_tree").drop("_part", "_place")
+    found = running_totals(in_order(rows, "_tree", *order), ["_tree"], sums={"_number": F.lit(1)}, whole="_size")
+    return stored(found.withColumn("_number", F.col("_number") - 1).drop("_part", "_place"), "numbered")
 
 
 def prove_rows(rows: DataFrame, digest: str, group: str, *order: str) -> DataFrame:
@@ -156,7 +155,7 @@ def prove_rows(rows: DataFrame, digest: str, group: str, *order: str) -> DataFra
                                      F.array().cast(WITNESS).alias("witness"))
     for storey in reversed(group_storeys[:-1]):
         above = stored(_extend(storey, above), "witnesses")
-    above = above.select(F.col("_group").alias("_tree"), F.lit(0).alias("_number"), F.col("_digest").alias("subroot"), "root", "witness")
+    above = above.select(F.col("_group").alias("_tree"), F.lit(0).cast("long").alias("_number"), F.col("_digest").alias("subroot"), "root", "witness")
     for storey in reversed(storeys[1:-1]):
         above = stored(_extend(storey, above), "witnesses")
     return _extend(storeys[0], above).drop("_tree", "_number", "_size", "_digest")

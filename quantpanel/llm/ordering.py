@@ -27,18 +27,20 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], sums: dict[str, Column] | None = None,
-                   xors: dict[str, Column] | None = None) -> DataFrame:
+                   xors: dict[str, Column] | None = None, whole: str | None = None) -> DataFrame:
     """``rows`` of :func:`in_order` with running sums and exclusive-ors within each group, own row included.
 
     ``group`` are columns without nulls that the order starts with; without any,
-    all rows are one group.
+    all rows are one group.  ``whole`` names a column for the number of rows in the group.
     """
     totals = {name: (F.sum, column) for name, column in (sums or {}).items()}
     totals |= {name: (F.bit_xor, column) for name, column in (xors or {}).items()}
     rows = rows.select("*", *[column.alias(f"_own_{name}") for name, (_, column) in totals.items()])
-    parts = rows.groupBy(*group, "_part").agg(*[total(f"_own_{name}").alias(f"_sum_{name}") for name, (total, _) in totals.items()])
+    parts = rows.groupBy(*group, "_part").agg(*[total(f"_own_{name}").alias(f"_sum_{name}") for name, (total, _) in totals.items()],
+                                                 F.count("*").alias("_rows"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select(*group, "_part", *[F.coalesce(total(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}")
+    size = [F.sum("_rows").over(Window.partitionBy(*group)).alias(whole)] if whole else []
+    before = parts.select(*group, "_part", *size, *[F.coalesce(total(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}")
                                              for name, (total, _) in totals.items()])
     so_far = Window.partitionBy(*group, "_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.select("*", *[total(f"_own_{name}").over(so_far).alias(f"_within_{name}") for name, (total, _) in totals.items()])

@@ -112,18 +112,16 @@ def tokenised_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW
     spark.sparkContext.addFile(tokenizer_path)
     name, end = os.path.basename(tokenizer_path), np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("array<binary>")
+    @F.pandas_udf("array<struct<doc_tokens:long,start:long,ids:binary>>")
     def windows(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shipped_encoder(name)
         for texts in batches:
             found = (encoder.encode(x or "") + end for x in texts)
-            yield pd.Series([[ids[k:k + 4 * window] for k in range(0, len(ids), 4 * window)] for ids in found], dtype=object)
+            yield pd.Series([[{"doc_tokens": len(ids) // 4, "start": k // 4, "ids": ids[k:k + 4 * window]} for k in range(0, len(ids), 4 * window)]
+                             for ids in found], dtype=object)
 
-    tokens = (F.size("windows") - 1).cast("long") * window + F.octet_length(F.element_at("windows", -1)) / 4
-    found = (docs.select("doc_id", windows("text").alias("windows"))
-             .select("doc_id", tokens.cast("long").alias("doc_tokens"), F.posexplode("windows").alias("number", "ids")))
-    return stored(found.select("doc_id", "doc_tokens", (F.col("number").cast("long") * window).alias("start"), "ids",
-                               F.monotonically_increasing_id().alias("piece")), "token-windows")
+    # The function stands there once only, so that no text is encoded twice.
+    return stored(docs.select("doc_id", F.inline(windows("text"))).withColumn("piece", F.monotonically_increasing_id()), "token-windows")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID,

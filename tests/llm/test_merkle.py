@@ -40,7 +40,12 @@ def test_witnesses_of_groups_larger_than_a_block(spark):
     sizes = {None: 1, "": 3, "a": 1100, "é": 9}
     rows = spark.createDataFrame([(k, g, sha(f"{g}{k}"), "own") for g, n in sizes.items() for k in range(n)],
                                  "n int, g string, leaf string, root string")
-    found = prove_rows(rows, "leaf", "g", "n").withColumn("folded", fold_witness("leaf", "witness")).collect()
+    # Every partition stays on its own, as on large tables.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = prove_rows(rows, "leaf", "g", "n").withColumn("folded", fold_witness("leaf", "witness")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     trees = {g: plain_tree([sha(f"{g}{k}") for k in range(n)]) for g, n in sizes.items()}
     root, above = plain_tree([trees[g][0] for g in sizes])
     upper = dict(zip(sizes, above))
