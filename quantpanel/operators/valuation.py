@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quantpanel.functions.numeric import RATIO_ACCOUNTS, average_balances, metric_name, price_ratio
 from quantpanel.functions.text import strip_ws
+from quantpanel.operators.asof import closes_around
+from quantpanel.operators.ordering import in_order, running_totals
 from quantpanel.operators.statements import distinct_statements, filter_statements, latest_ttm
 from quantpanel.session import ensure_checkpoint_dir
 
@@ -131,3 +133,40 @@ def value_ranking(ratios: DataFrame, snapshot: DataFrame) -> DataFrame:
     positions = value_ranks(shares.where("score IS NOT NULL"), "score").withColumnRenamed("rank", "position")
     return shares.join(positions, "score", "left").join(snapshot.select("code", "name"), "code").select(
         "code", "name", "per", "pbr", "pcr", "psr", "score", "position")
+
+
+def returns_to_next_snapshot(shares: DataFrame, tickers: DataFrame, bars: DataFrame) -> DataFrame:
+    """``shares`` (code, as_of and more) with ``gain``, the return up to the next snapshot date of ``tickers``.
+
+    A return runs between the last closes by either date, so a share delisted in
+    between ends at its last close.  Shares without a close above 0 at the start
+    are left out, and so is the newest snapshot.
+    """
+    # One row per snapshot date, however many shares there are.
+    dates = tickers.select("as_of").distinct().withColumn("until", F.lead("as_of").over(Window.orderBy("as_of"))).where("until IS NOT NULL")
+    spans = shares.select("code", "as_of").distinct().join(dates, "as_of")
+    ends = spans.select("code", "as_of", F.inline(F.array(F.struct(F.col("as_of").alias("date"), F.lit("start").alias("end")),
+                                                          F.struct(F.col("until").alias("date"), F.lit("stop").alias("end")))))
+    close_at = lambda end: F.max(F.when(F.col("end") == end, F.col("close_by")))
+    gains = (closes_around(ends, bars).groupBy("code", "as_of").agg(close_at("start").alias("start"), close_at("stop").alias("stop"))
+             .where("start > 0").select("code", "as_of", (F.col("stop") / F.col("start") - 1).alias("gain")))
+    return shares.join(gains, ["code", "as_of"])
+
+
+def value_group_returns(backfill: DataFrame, tickers: DataFrame, bars: DataFrame, groups: int = 5) -> DataFrame:
+    """Mean return up to the next snapshot of ``groups`` equally large groups of shares, the cheapest first.
+
+    ``backfill`` (code, as_of, metric, value): ratios above 0 are ordered by
+    value, ties by code, and cut by snapshot and metric; sizes differ by one at
+    most, larger groups first.  Places come from running counts over ranges of
+    rows, so no task holds a whole snapshot.
+    """
+    rows = returns_to_next_snapshot(backfill.where("value > 0"), tickers, bars)
+    key = ["as_of", "metric"]
+    placed = running_totals(in_order(rows, *key, "value", "code"), key, sums={"place": F.lit(1)}, whole="n")
+    size, larger = F.floor(F.col("n") / groups), F.col("n") % groups
+    before = F.col("place") - 1
+    # The first ``larger`` groups hold one share more.
+    number = F.when(before < larger * (size + 1), F.floor(before / (size + 1))).otherwise(larger + F.floor((before - larger * (size + 1)) / F.greatest(size, F.lit(1))))
+    return (placed.groupBy(*key, (number + 1).cast("int").alias("value_group"))
+            .agg(F.count("*").alias("n_shares"), F.avg("gain").alias("mean_return")))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from quantpanel.functions.dates import yyyymmdd_to_date
 from quantpanel.functions.text import clean_title
 from quantpanel.operators import headlines as hl
+from quantpanel.operators.mentions import news_price_reaction
+from quantpanel.operators.valuation import latest_common_snapshot
+from quantpanel.plans.panel import CLEAN_PRICES_SQL, load_clean_bars
+from quantpanel.plans.valuation import LATEST_COMMON_SNAPSHOT_SQL
 from quantpanel.sources.pages import extract_headlines
 from quantpanel.sources.sinks import append_table, write_table
 from quantpanel.sources.tables import read_table
@@ -53,6 +57,12 @@ def run_headline_daily_counts(spark, base_dir):
     return hl.headline_daily_counts(read_table(spark, base_dir, "headlines"))
 
 
+def run_news_price_reaction(spark, base_dir):
+    """Days on which headlines name a listed company, with the change in its share price around them."""
+    companies = latest_common_snapshot(read_table(spark, base_dir, "tickers")).where("market IS NOT NULL")
+    return news_price_reaction(read_table(spark, base_dir, "headlines"), companies, load_clean_bars(spark, base_dir))
+
+
 def run_news_request_grid(spark, base_dir):
     return hl.news_request_grid(spark, read_table(spark, base_dir, "news_pages"))
 
@@ -106,3 +116,14 @@ SELECT field, date, count(*) AS n_titles, sum(n) AS n_rows
 FROM (SELECT field, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, {CLEAN_TITLE_SQL} AS title, count(*) AS n
       FROM headlines WHERE title IS NOT NULL GROUP BY ALL) t
 GROUP BY field, date"""
+
+NEWS_PRICE_REACTION_SQL = f"""WITH bars AS ({CLEAN_PRICES_SQL}),
+names AS (SELECT code, {CLEAN_TITLE_SQL.replace('title', 'name')} AS name FROM ({LATEST_COMMON_SNAPSHOT_SQL}) s WHERE market IS NOT NULL),
+titles AS (SELECT DISTINCT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, {CLEAN_TITLE_SQL} AS title FROM headlines WHERE title IS NOT NULL),
+named AS (SELECT code, date, count(DISTINCT title) AS n_headlines
+          FROM titles JOIN names ON name <> '' AND contains(' ' || title, ' ' || name) WHERE date IS NOT NULL GROUP BY code, date),
+closes AS (SELECT *, (SELECT arg_max(close, b.date) FROM bars b WHERE b.code = n.code AND b.date < n.date AND close IS NOT NULL) AS close_before,
+                  (SELECT arg_min(close, b.date) FROM bars b WHERE b.code = n.code AND b.date >= n.date AND close IS NOT NULL) AS close_after
+           FROM named n)
+SELECT code, date, n_headlines, close_before, close_after,
+       CASE WHEN close_before <> 0 THEN close_after / close_before - 1 END AS change FROM closes"""

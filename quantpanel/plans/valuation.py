@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.operators import statements as st
 from quantpanel.operators import valuation as val
+from quantpanel.plans.panel import CLEAN_PRICES_SQL, load_clean_bars
 from quantpanel.schemas import VALUATIONS
 from quantpanel.sources.sinks import merge_into, overwrite_partitions
 from quantpanel.sources.tables import read_table
@@ -43,6 +44,12 @@ def run_value_ranking(spark, base_dir):
     return val.value_ranking(run_valuation_ratios(spark, base_dir), run_latest_common_snapshot(spark, base_dir))
 
 
+def run_value_group_returns(spark, base_dir):
+    """Whether cheap shares did better: mean returns up to the next snapshot, by ratio and group."""
+    return val.value_group_returns(run_valuation_backfill(spark, base_dir), read_table(spark, base_dir, "tickers"),
+                                   load_clean_bars(spark, base_dir))
+
+
 def run_clean_statements(spark, base_dir):
     return st.clean_statements(read_table(spark, base_dir, "statements"))
 
@@ -129,3 +136,13 @@ SELECT r.code, any_value(s.name) AS name, max(value) FILTER (metric = 'PER') AS
        max(value) FILTER (metric = 'PCR') AS pcr, max(value) FILTER (metric = 'PSR') AS psr,
        CAST(any_value(p.score) AS BIGINT) AS score, any_value(p.position) AS position
 FROM ratios r JOIN snapshot s ON s.code = r.code LEFT JOIN placed p ON p.code = r.code GROUP BY r.code"""
+
+VALUE_GROUP_RETURNS_SQL = f"""WITH ratios AS ({VALUATION_BACKFILL_SQL}), bars AS ({CLEAN_PRICES_SQL}),
+dates AS (SELECT as_of, lead(as_of) OVER (ORDER BY as_of) AS until FROM (SELECT DISTINCT as_of FROM tickers) t),
+gains AS (SELECT r.as_of, r.metric, r.value, r.code,
+                 (SELECT arg_max(close, date) FROM bars b WHERE b.code = r.code AND b.date <= r.as_of AND close IS NOT NULL) AS start,
+                 (SELECT arg_max(close, date) FROM bars b WHERE b.code = r.code AND b.date <= d.until AND close IS NOT NULL) AS stop
+          FROM ratios r JOIN dates d ON d.as_of = r.as_of AND d.until IS NOT NULL WHERE r.value > 0)
+SELECT as_of, metric, CAST(value_group AS INTEGER) AS value_group, count(*) AS n_shares, avg(stop / start - 1) AS mean_return
+FROM (SELECT *, ntile(5) OVER (PARTITION BY as_of, metric ORDER BY value, code) AS value_group FROM gains WHERE start > 0) g
+GROUP BY as_of, metric, value_group"""
