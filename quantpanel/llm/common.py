@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import functools
-import uuid
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.session import shared_dir
+from quantpanel.sources.staging import staged as stored
 
 #: Every fifth document, by the checksum of its id, is held out of all training.
 FOLDS = 5
@@ -19,18 +18,6 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new table in the cluster's shared folder and read it back.
-
-    Cuts the lineage, so a lost executor costs no earlier work, and gives the
-    planner the table's true size.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/quantpanel/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document belongs to the held-out fifth; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % FOLDS == 0

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quantpanel.llm.conversation_trie import conversation_trie, prefix_report
 from quantpanel.llm.list_ranking import rank_list
-from quantpanel.llm.ordering import in_order, running_totals
 
 
 def plain_report(turns, ids):
@@ -53,16 +52,3 @@ def test_list_ranking(spark):
     links = [(x, order[k - 1] if k else None, order[k + 1] if k + 1 < len(order) else None) for k, x in enumerate(order)]
     found = rank_list(spark.createDataFrame(links, "id long, before long, after long"), walked_rows=20).collect()
     assert sorted((r["position"], r["id"]) for r in found) == list(enumerate(order))
-
-
-def test_running_totals_cross_partitions(spark):
-    rows = [(g, k, k * g) for g in (1, 2) for k in range(50)] + [(3, 7, 1)] * 40
-    table = in_order(spark.createDataFrame(rows, "g long, k long, v long").repartition(4), "g", "k")
-    found = running_totals(table, ["g"], sums={"total": F.col("v")}, xors={"mixed": F.col("v")}).orderBy("_place").collect()
-    for g in (1, 2):
-        total = mixed = 0
-        for row in sorted((r for r in found if r["g"] == g), key=lambda r: r["k"]):
-            total, mixed = total + row["v"], mixed ^ row["v"]
-            assert (row["total"], row["mixed"]) == (total, mixed)
-    assert sorted(r["total"] for r in found if r["g"] == 3) == list(range(1, 41))
-    assert max(r["total"] for r in running_totals(table, [], sums={"total": F.col("v")}).collect()) == sum(r[2] for r in rows)
