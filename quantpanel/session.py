@@ -71,6 +71,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 _SHIPPED: set = set()
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,11 +80,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run pandas functions (page parsing, model fits) need the package
     on the executors; it is zipped once per application and added with
-    ``addPyFile``, as ``--py-files`` would do at submit time.
+    ``addPyFile``, as ``--py-files`` would do at submit time.  Rows may hold long
+    texts, so they go there ``BATCH_ROWS`` at a time unless the application was
+    started with a batch size of its own.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="quantpanel-pyfiles-"), "quantpanel.zip")
