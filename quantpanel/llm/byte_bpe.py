@@ -12,8 +12,10 @@ import base64
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -30,7 +32,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: separator controls, which the split pattern counts as visible.
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Encoded words that a Python worker remembers before it starts afresh.
-MEMORY_WORDS = 700_000
+MEMORY_WORDS = 600_000
 NO_RANK = 1 << 32
 
 
@@ -104,13 +106,14 @@ class ByteBpe:
         self.pieces = regex.compile(pattern)
         self.words = re.compile(WORD_PATTERN)
         self.memory_words = memory_words
-        self.memory: dict[str, tuple[int, ...]] = {}
+        self.memory: dict[str, bytes] = {}
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(token for piece in self.pieces.findall(word)
-                     for token in merge_piece(piece.encode("utf-8", "surrogatepass"), self.ranks))
+    def encode_word(self, word: str) -> bytes:
+        ids = [token for piece in self.pieces.findall(word) for token in merge_piece(piece.encode("utf-8", "surrogatepass"), self.ranks)]
+        return struct.pack(f"={len(ids)}I", *ids)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids as unsigned 32-bit integers."""
         if len(self.memory) > self.memory_words:
             self.memory.clear()
         memory, ids = self.memory, []
@@ -120,8 +123,8 @@ class ByteBpe:
                 known = self.encode_word(word)
                 if len(word) < 100:
                     memory[word] = known
-            ids += known
-        return ids
+            ids.append(known)
+        return np.frombuffer(b"".join(ids), np.uint32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -154,7 +157,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shipped_encoder(name)
         for texts in batches:
-            yield pd.Series([encoder.encode(x or "") for x in texts], dtype=object)
+            yield pd.Series([encoder.encode(x or "").view(np.int32) for x in texts], dtype=object)
 
     return docs.withColumn(into, encode(F.col(text)))
 
@@ -187,7 +190,7 @@ def token_digests(docs: DataFrame, ranks_path: str, text: str = "text") -> DataF
         for texts in batches:
             rows = []
             for x in texts:
-                ids = encoder.encode(x or "")
+                ids = encoder.encode(x or "").tolist()
                 rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                              hashlib.sha256(encoder.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

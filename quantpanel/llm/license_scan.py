@@ -9,7 +9,9 @@ in ASCII but digits and letters taken as a gap.
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,11 +28,12 @@ class Notice(NamedTuple):
     label: str
     words: str
     edits: int  #: most letters inserted, left out or replaced
+    firm: str = ""  #: a word too short to be told from others once edited
 
 
 #: Short names of licences; their exact places are counted on their own.
 PHRASES = (
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, "mit"),
     Notice("apache", "apache license", 2),
     Notice("gpl", "general public license", 3),
 )
@@ -76,7 +79,8 @@ def normal_words(text: str) -> list[bytes]:
 def find_notices(words: list[bytes], notices: tuple[Notice, ...] = NOTICES) -> list[Found]:
     """All exact places of each notice, and the best match at each place that looks like it, in order of their starts."""
     text = b" " + b" ".join(words) + b" "
-    found = []
+    found: list[Found] = []
+    word_starts: list[int] = []
     for number, (notice, (whole, pieces, pattern)) in enumerate(zip(notices, _search_plan(notices), strict=True)):
         near: set[int] = set()
         for offset, piece in pieces:
@@ -84,18 +88,21 @@ def find_notices(words: list[bytes], notices: tuple[Notice, ...] = NOTICES) -> l
             while at >= 0:
                 near.add(at - offset)
                 at = text.find(piece, at + 1)
-        spans: dict[tuple[int, int], int] = {}
-        exact = [start for start in near if start >= 0 and text.startswith(whole, start)]
-        for start in exact:
-            spans[start + 1, start + len(whole) - 1] = 0
+        exact = sorted(start for start in near if start >= 0 and text.startswith(whole, start))
+        # Spans in order; a new one can only overlap those beside its place.
+        spans = [(start + 1, start + len(whole) - 1, 0) for start in exact]
+        firm = f" {notice.firm} ".encode()
         for start in sorted(near.difference(exact)):
-            low = max(0, start - notice.edits)
-            match = pattern.search(text, low, min(len(text), start + len(whole) + notice.edits))
-            if match and not any(a < match.end() and match.start() < b for a, b in spans):
-                spans[match.span()] = sum(match.fuzzy_counts)
-        for (start, end), edits in spans.items():
-            first = text.count(b" ", 0, start) - 1
-            found.append(Found(number, first, first + text.count(b" ", start, end) + 1, edits))
+            match = pattern.search(text, max(0, start - notice.edits), min(len(text), start + len(whole) + notice.edits))
+            if not match or (notice.firm and firm not in text[match.start() - 1:match.end() + 1]):
+                continue
+            place = bisect.bisect(spans, (match.start(),))
+            if not any(a < match.end() and match.start() < b for a, b, _ in spans[max(0, place - 1):place + 1]):
+                spans.insert(place, (*match.span(), sum(match.fuzzy_counts)))
+        if spans and not word_starts:
+            word_starts = list(itertools.accumulate((len(word) + 1 for word in words), initial=1))
+        for start, end, edits in spans:
+            found.append(Found(number, bisect.bisect_right(word_starts, start) - 1, bisect.bisect_left(word_starts, end), edits))
     return sorted(found, key=lambda f: (f.start, f.notice))
 
 

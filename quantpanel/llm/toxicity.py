@@ -20,8 +20,7 @@ from quantpanel.llm.text_features import describe_texts, shape_features, trainin
 
 #: Most labelled documents that words are counted over and the model is fitted on.
 TRAINING_DOCS = 20_000
-#: Most words added to the lexicon, and how telling they must be.
-LEARNED_WORDS = 300
+#: How telling a word must be to join the lexicon.
 LEAST_DOCS, LEAST_SHARE = 5, 0.6
 TOXIC_SCORE = 0.5
 INSULTS = frozenset("""
@@ -55,12 +54,12 @@ _ADDRESS = frozenset(w.encode() for w in ADDRESS)
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> frozenset[str]:
-    """Words that stand mostly in texts labelled toxic, the most telling ones first."""
+    """Words that stand mostly in texts labelled toxic; the sample of documents bounds their number."""
     words = training_rows(docs.select("doc_id", "text"), labels, "toxic", training_docs).select(
         "label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
     telling = (words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
                .where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
-               .orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS))
+               .select("word"))
     return frozenset(row["word"] for row in telling.collect())
 
 
@@ -68,8 +67,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     """doc_id and score of ``docs`` (doc_id, text): the probability that ``labels.toxic`` is 1.
 
     Fitted on at most about ``training_docs`` labelled documents outside the
-    held-out fifth; a quarter of those calibrates the scores.  A null text
-    counts as empty; if the labels lack one of the two classes, every score is
+    held-out fifth; a quarter of those calibrates the scores, unless that leaves
+    either part without toxic or clean documents.  A null text counts as empty; if the labels lack one of the two classes, every score is
     their share of toxic documents, or 0 without labels.
     """
     lexicon = frozenset(w.encode() for w in INSULTS | learn_insults(docs, labels, training_docs))
@@ -80,13 +79,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     if classes < 2:
         return features.select("doc_id", F.lit(share or 0.0).alias("score"))
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(known.where(~calibrates).coalesce(2).orderBy("doc_id"))
+    parts = known.groupBy(calibrates.alias("part")).agg(F.count_distinct("label").alias("classes"))
+    calibrated = parts.where("classes = 2").count() == 2
+    learned = known.where(~calibrates) if calibrated else known
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(learned.coalesce(2).orderBy("doc_id"))
     chance = ML.vector_to_array("probability")[1]
-    rated = trees.transform(known.where(calibrates)).select("label", chance.alias("chance"))
-    curve = IsotonicRegression(featuresCol="chance").fit(rated.withColumn("weight", F.lit(1.0))) if not rated.isEmpty() else None
     scored = trees.transform(features.select("doc_id", ML.array_to_vector("features").alias("features"))).select("doc_id", chance.alias("chance"))
-    if curve is None:
+    if not calibrated:
         return scored.withColumnRenamed("chance", "score")
+    rated = trees.transform(known.where(calibrates)).select("label", chance.alias("chance"))
+    curve = IsotonicRegression(featuresCol="chance").fit(rated.withColumn("weight", F.lit(1.0)))
     return curve.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from quantpanel.llm.common import bounded_sample
 from quantpanel.llm.language import identify_languages, learn_languages
@@ -9,7 +10,7 @@ from quantpanel.llm.license_scan import PHRASES, find_notices, normal_words, sca
 from quantpanel.llm.quality import score_quality
 from quantpanel.llm.toxicity import score_toxicity
 
-ODD = [None, "", " \n\t", "12 34 !!", "é", "x" * 200_000]
+ODD = [None, "", " \n\t", "12 34 !! ½ ² Ⅷ ①", "é", "x" * 200_000]
 
 
 def frames(spark, texts, label):
@@ -32,6 +33,15 @@ def test_language_of_known_and_unseen_words(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    draw = random.Random(8)
+    common = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(2000)]
+    rows = [(i, " ".join(draw.choices(common, k=200)), "aa") for i in range(300)] + [(i, "qwx zyw vuq", "zz") for i in range(300, 306)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs.where("doc_id >= 300").select("doc_id", "text"), learn_languages(docs, 100, 500)).collect()
+    assert {r["lang_pred"] for r in found} == {"zz"}
+
+
 def test_without_labelled_languages_all_is_unknown(spark):
     model = learn_languages(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string"))
     row = identify_languages(spark.createDataFrame([(1, "text")], "doc_id long, text string"), model).first()
@@ -60,6 +70,14 @@ def test_toxicity_finds_learned_insults(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_of_two_labels(spark):
+    # Texts made up for the test; both may fall into the part that would calibrate.
+    for first in range(0, 12, 2):
+        docs = spark.createDataFrame([(first, "you glorp"), (first + 1, "fine words")], "doc_id long, text string")
+        labels = spark.createDataFrame([(first, 1), (first + 1, 0)], "doc_id long, toxic int")
+        assert all(0 <= r["score"] <= 1 for r in score_toxicity(docs, labels).collect())
+
+
 def test_sample_stays_near_its_bound_and_repeats(spark):
     rows = spark.range(50_000)
     one, two = (sorted(r[0] for r in bounded_sample(rows, 5_000, "id").collect()) for _ in range(2))
@@ -81,6 +99,14 @@ def test_edits_are_tolerated_up_to_the_bound():
     assert found("Under the APACHE-Licence.") == [("apache", 2, 4, 1)]
     assert found("GNU Generl Public Licens, v3") == [("gpl", 1, 4, 2)]
     assert found("an apple lasagne; submit license") == []
+    assert found("our IT license, a hit license") == []
+
+
+def test_many_near_matches_take_linear_time():
+    start = time.process_time()
+    found = find_notices(normal_words("MIT licence " * 50_000), PHRASES)
+    assert [(f.start, f.end, f.edits) for f in found] == [(k, k + 2, 1) for k in range(0, 100_000, 2)]
+    assert time.process_time() - start < 30
 
 
 def test_scan_of_odd_texts(spark):

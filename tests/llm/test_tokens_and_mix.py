@@ -30,7 +30,7 @@ def test_byte_bpe_equals_the_library(ranks_path):
     letters = "abcdest '.,!1\n\t\r\x1c\x1f\x85  　éß中😀́"
     texts = ["".join(draw.choices(letters, k=draw.randrange(60))) for _ in range(3000)] + [t for t in ODD[1:]]
     for text in texts:
-        ids = own.encode(text)
+        ids = own.encode(text).tolist()
         assert ids == library.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
 
