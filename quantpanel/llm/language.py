@@ -26,7 +26,7 @@ TRAINING_DOCS = 10_000
 TRAINING_WORDS = 30_000
 LONGEST_GRAM = 4
 #: Rated words that a Python worker remembers before it starts afresh.
-MEMORY_WORDS = 150_000
+MEMORY_WORDS = 300_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
