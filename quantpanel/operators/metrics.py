@@ -120,14 +120,14 @@ def horizon_metrics(cv: DataFrame, y: str = "actual", p: str = "forecast", lower
     return agg.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape", "mdape", "smape", "coverage")
 
 
-def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizon: str = "horizon_days") -> DataFrame:
+def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizon: str = "horizon_days",
+                    means=("mse", "mae", "mape", "smape", "coverage")) -> DataFrame:
     """Means of :func:`horizon_metrics`, each over the newest ``share`` of a series' forecasts up to that horizon.
 
     The earliest horizon that a window reaches counts by the part that is needed
     to fill it.  Horizons with too few forecasts up to them are absent.  n is the
     window's size; medians can't be averaged and are left out.
     """
-    means = ("mse", "mae", "mape", "smape", "coverage")
     series = Window.partitionBy(*by)
     so_far = series.orderBy(horizon).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.greatest(F.lit(1), F.floor(F.sum("n").over(series) * share)).cast("bigint")
@@ -142,7 +142,28 @@ def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizo
         return F.aggregate(used, F.lit(0.0), lambda total, step: total + step[name] * F.least(step["n"], step["_end"] - start)) / F.col("_size")
 
     return (steps.select(*by, horizon, F.col("_size").alias("n"), *[smoothed(m).alias(m) for m in means])
-            .select(*by, horizon, "n", "mse", F.sqrt("mse").alias("rmse"), *means[1:]))
+            .select(*by, horizon, "n", "mse", F.sqrt("mse").alias("rmse"), *[m for m in means if m != "mse"]))
+
+
+def compare_models(forecasts: DataFrame, share: float = 0.1) -> DataFrame:
+    """Smoothed errors of several models' forecasts by code and days ahead, and each model's rank by MAPE.
+
+    ``forecasts``: code, model, horizon_days, actual and forecast.  Errors are
+    smoothed as in :func:`smooth_horizons`.  mape is a fraction, and null for a
+    code with an actual value of 0; rank 1 is the lowest, ties alike, and a null
+    mape has none.
+    """
+    key = ["code", "model", "horizon_days"]
+    error = F.col("actual") - F.col("forecast")
+    errors = forecasts.groupBy(*key).agg(
+        F.count("*").alias("n"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"),
+        F.avg(F.abs(F.try_divide(error, F.col("actual")))).alias("mape"), F.bool_or(F.col("actual") == 0).alias("zero"))
+    known = ~F.bool_or("zero").over(Window.partitionBy("code"))
+    errors = errors.withColumn("mape", F.when(known, F.col("mape")))
+    smooth = smooth_horizons(errors, share, ("code", "model"), means=("mse", "mae", "mape"))
+    # One row per model: a handful.
+    rank = F.rank().over(Window.partitionBy("code", "horizon_days").orderBy(F.asc_nulls_last("mape")))
+    return smooth.select(*key, "mse", "mae", "mape", "rmse", F.when(F.col("mape").isNotNull(), rank).cast("int").alias("model_rank"))
 
 
 def log_loss_accuracy(df: DataFrame, label: str = "label", score: str = "score", by=("code",),

@@ -9,7 +9,7 @@ from quantpanel.functions.numeric import finite_or_null
 from quantpanel.schemas import D, DT, L, S, TS, table_schema
 from quantpanel.session import ensure_checkpoint_dir
 from quantpanel.sources import feeds as fd
-from quantpanel.sources.sinks import append_table, merge_into
+from quantpanel.sources.sinks import append_new, append_table, merge_into
 from quantpanel.sources.tables import read_table
 
 UPSERTED = ["code", "date", "name", "open", "high", "low", "close", "volume", "marketcap", "updated_at"]
@@ -57,7 +57,7 @@ def ingest_price_feeds(spark: SparkSession, feeds: DataFrame, prices_path: str,
     ensure_checkpoint_dir(spark)
     classified = fd.classify_feeds(feeds).select("request_id", "code", "name", "fetched_at", "items",
                                                  "reason").checkpoint(eager=True)
-    append_table(fd.feed_rejects(classified), rejects_path)
+    append_new(fd.feed_rejects(classified), rejects_path, ["request_id"])
     bars = fd.feed_bars(classified)
     append_table(bars.select("code", "name", "date", *fd.BAR_FIELDS,
                              F.lit(None).cast("double").alias("marketcap"),

@@ -13,7 +13,7 @@ from quantpanel.models.seasonal import SeasonalModel
 from quantpanel.operators import calendar as cal
 from quantpanel.operators import features as feat
 from quantpanel.operators.grouped import seed_of, spread_by_key
-from quantpanel.operators.metrics import horizon_metrics, regression_metrics, smooth_horizons
+from quantpanel.operators.metrics import compare_models, horizon_metrics, regression_metrics, smooth_horizons
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import stored
 
@@ -210,3 +210,12 @@ def run_horizon_metrics(spark, base_dir):
 def run_smoothed_horizon_metrics(spark, base_dir):
     """Seasonal backtest errors by days ahead, each averaged over a tenth of the code's forecasts to even out noise."""
     return smooth_horizons(run_horizon_metrics(spark, base_dir))
+
+
+def run_compare_backtest_models(spark, base_dir):
+    """Last-value, ARIMA and seasonal forecasts of the same backtest days side by side."""
+    rows = cal.naive_backtest(load_clean_bars(spark, base_dir))
+    models = {"naive": rows, "arima": run_arima_backtest(spark, base_dir), "seasonal": stored_seasonal_backtest(spark, base_dir)}
+    parts = [found.select("code", F.lit(model).alias("model"), "horizon_days", "actual", "forecast") for model, found in models.items()]
+    compared = compare_models(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    return compared.select("code", "model", "horizon_days", "mse", "rmse", "mae", "mape", "model_rank")

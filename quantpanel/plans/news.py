@@ -12,8 +12,9 @@ from quantpanel.operators.mentions import news_price_reaction
 from quantpanel.operators.valuation import latest_common_snapshot
 from quantpanel.plans.panel import CLEAN_PRICES_SQL, load_clean_bars
 from quantpanel.plans.valuation import LATEST_COMMON_SNAPSHOT_SQL
+from quantpanel.session import run_dir
 from quantpanel.sources.pages import extract_headlines
-from quantpanel.sources.sinks import append_table, write_table
+from quantpanel.sources.sinks import append_new, write_table
 from quantpanel.sources.tables import read_table
 
 
@@ -33,8 +34,10 @@ def distinct_page_headlines(titles: DataFrame) -> DataFrame:
 
 
 def run_ingest_news_pages(spark, base_dir):
-    pages = read_table(spark, base_dir, "news_pages")
-    return distinct_page_headlines(extract_headlines(accepted_pages(pages)))
+    """Distinct headlines of the stored listing pages, written to a news table with the rejected pages beside it."""
+    out = run_dir(spark, "news")
+    ingest_news_pages(spark, read_table(spark, base_dir, "news_pages"), f"{out}/news", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/news")
 
 
 def run_news_page_rejects(spark, base_dir):
@@ -75,8 +78,8 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 
 def ingest_news_pages(spark: SparkSession, pages: DataFrame, news_path: str, rejects_path: str) -> None:
-    """Write rejected pages to the rejects table and the distinct headlines to the news table."""
-    append_table(rejected_pages(pages), rejects_path)
+    """Add rejected pages to the rejects table, once each, and write the distinct headlines to the news table."""
+    append_new(rejected_pages(pages), rejects_path, ["request_id"])
     write_table(distinct_page_headlines(extract_headlines(accepted_pages(pages))), news_path)
 
 

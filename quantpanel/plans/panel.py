@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +13,40 @@ from quantpanel.operators import prices as px
 from quantpanel.operators import sequences as seq
 from quantpanel.operators.metrics import regression_metrics
 from quantpanel.operators.scaling import inverse_min_max, min_max_scale
+from quantpanel.plans.stored import table_state
+from quantpanel.session import run_dir
 from quantpanel.sources.sinks import write_table
 from quantpanel.sources.tables import read_table
 
 OHLCV = px.OHLCV
 
 
-def load_clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return px.clean_prices(read_table(spark, base_dir, "prices"))
+#: Bytes of raw prices for each bucket of clean bars, and most buckets of a table.
+BUCKET_BYTES, MOST_BUCKETS = 256 << 20, 10_000
+_BARS: dict = {}
 
 
-def store_clean_bars(clean: DataFrame, path: str) -> None:
-    """Write clean bars clustered by code and sorted by date, for the model jobs."""
-    write_table(clean, path, cluster_by=["code"], sort_by=["code", "date"])
+def store_clean_bars(clean: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write clean bars to a table of ``buckets`` by code, each sorted by date, and return it.
+
+    Windows and groups by code read such a table without a shuffle.
+    """
+    name = f"clean_bars_{uuid.uuid4().hex}"
+    (clean.repartition(buckets, "code").write.bucketBy(buckets, "code").sortBy("code", "date")
+     .option("path", path).saveAsTable(name))
+    return clean.sparkSession.table(name)
+
+
+def load_clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean bars of the folder's prices, stored by code once per application and state of those prices."""
+    state = table_state(spark, f"{base_dir}/prices.parquet")
+    key = (spark.sparkContext.applicationId, state)
+    if key not in _BARS:
+        size = sum(length for _, length, _ in state)
+        buckets = min(MOST_BUCKETS, max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES))
+        clean = px.clean_prices(read_table(spark, base_dir, "prices"))
+        _BARS[key] = store_clean_bars(clean, run_dir(spark, "clean-bars"), buckets)
+    return _BARS[key]
 
 
 def run_clean_prices(spark, base_dir):

@@ -44,20 +44,24 @@ def scaled_rows(clean: DataFrame, outcome: Column, name: str) -> DataFrame:
     return rows.select("code", "date", "split", name, *[x.alias(c) for c, x in scaled.items()])
 
 
+#: Most training rows of one partition; with nine features these take about 200 MB.
+PARTITION_ROWS = 1_000_000
+
+
 def fit_boosted(rows: DataFrame, max_depth: int = 5, step_size: float = 0.1, max_iter: int = 100,
                 seed: int = 7) -> GBTRegressionModel:
     """Train on every code's train rows.
 
-    The assembled training set is spread over one partition per core and
-    checkpointed: each of the ``max_iter`` rounds scans it, adaptive
-    execution would otherwise leave it in the few partitions its byte size
-    suggests, and more partitions than cores only add per-task cost per round.
+    The assembled training set is checkpointed, as each of the ``max_iter``
+    rounds scans it.  It is spread over one partition per core, which keeps the
+    cost of a round low, and over more where a partition would exceed
+    ``PARTITION_ROWS``.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    n = spark.sparkContext.defaultParallelism
-    assembled = (VectorAssembler(inputCols=FEATURES, outputCol="fv")
-                 .transform(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    n = max(spark.sparkContext.defaultParallelism, train.count() // PARTITION_ROWS)
+    assembled = (VectorAssembler(inputCols=FEATURES, outputCol="fv").transform(train)
                  .select("fv", "target").repartition(n).checkpoint(eager=True))
     gbt = GBTRegressor(featuresCol="fv", labelCol="target", maxDepth=max_depth, stepSize=step_size,
                        maxIter=max_iter, lossType="squared", seed=seed)

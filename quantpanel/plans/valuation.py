@@ -8,15 +8,26 @@ from quantpanel.operators import statements as st
 from quantpanel.operators import valuation as val
 from quantpanel.plans.panel import CLEAN_PRICES_SQL, load_clean_bars
 from quantpanel.schemas import VALUATIONS
+from quantpanel.session import run_dir
 from quantpanel.sources.sinks import merge_into, overwrite_partitions
 from quantpanel.sources.tables import read_table
 
 
-def run_valuation_ratios(spark, base_dir):
-    """PER, PBR, PCR and PSR of every common share at the newest snapshot."""
+def _ratios(spark, base_dir):
     return val.valuation_ratios(read_table(spark, base_dir, "statements"), read_table(spark, base_dir, "tickers"))
 
 
+def _backfill(spark, base_dir):
+    return val.valuation_backfill(read_table(spark, base_dir, "statements"), read_table(spark, base_dir, "tickers"))
+
+
+def run_valuation_ratios(spark, base_dir):
+    """PER, PBR, PCR and PSR of every common share at the newest snapshot, stored in a valuations table."""
+    path = run_dir(spark, "valuations")
+    append_valuations(spark, _ratios(spark, base_dir), path)
+    return spark.read.schema(VALUATIONS).parquet(path).select(*VALUATIONS.fieldNames())
+
+
 def run_latest_ttm(spark, base_dir):
     return st.latest_ttm(read_table(spark, base_dir, "statements"))
 
@@ -31,22 +42,25 @@ def run_latest_common_snapshot(spark, base_dir):
 
 
 def run_valuation_backfill(spark, base_dir):
-    return val.valuation_backfill(read_table(spark, base_dir, "statements"), read_table(spark, base_dir, "tickers"))
+    """The same ratios as of every snapshot date, each date's rows replaced in a valuations table."""
+    path = run_dir(spark, "valuations")
+    replace_valuation_dates(_backfill(spark, base_dir), path)
+    return spark.read.schema(VALUATIONS).parquet(path).select(*VALUATIONS.fieldNames())
 
 
 def run_valuation_changes(spark, base_dir):
     """Change of every ratio between consecutive snapshot dates per code."""
-    return val.valuation_changes(run_valuation_backfill(spark, base_dir))
+    return val.valuation_changes(_backfill(spark, base_dir))
 
 
 def run_value_ranking(spark, base_dir):
     """Common shares of the newest snapshot, ranked by how cheap they are."""
-    return val.value_ranking(run_valuation_ratios(spark, base_dir), run_latest_common_snapshot(spark, base_dir))
+    return val.value_ranking(_ratios(spark, base_dir), run_latest_common_snapshot(spark, base_dir))
 
 
 def run_value_group_returns(spark, base_dir):
     """Whether cheap shares did better: mean returns up to the next snapshot, by ratio and group."""
-    return val.value_group_returns(run_valuation_backfill(spark, base_dir), read_table(spark, base_dir, "tickers"),
+    return val.value_group_returns(_backfill(spark, base_dir), read_table(spark, base_dir, "tickers"),
                                    load_clean_bars(spark, base_dir))
 
 

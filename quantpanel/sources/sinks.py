@@ -66,6 +66,7 @@ def merge_into(spark: SparkSession, new_rows: DataFrame, path: str, schema: T.St
     cols = [f.name for f in schema.fields]
     fresh = new_rows.select(*cols).withColumn("_new", F.lit(1))
     if table_exists(spark, path):
+        fresh = fresh.checkpoint(eager=True)  # read twice below
         touched = fresh.select(*partition_by).distinct()
         stored = (spark.read.schema(schema).parquet(path)
                   .join(touched, partition_by, "left_semi")

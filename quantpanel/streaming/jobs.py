@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quantpanel.functions.dates import yyyymmdd_to_date
 from quantpanel.functions.text import clean_title
-from quantpanel.plans.news import distinct_page_headlines
+from quantpanel.plans.news import distinct_page_headlines, rejected_pages
 from quantpanel.schemas import HEADLINES, NEWS_PAGES, PRICE_FEEDS, table_schema, D, DT, L, S, TS, I
 from quantpanel.session import ensure_checkpoint_dir, run_dir
 from quantpanel.sources import feeds as fd
@@ -113,11 +113,10 @@ def start_headline_dedupe_stream(spark: SparkSession, source: str, table: str, c
 
 def start_news_page_stream(spark: SparkSession, source: str, table: str, rejects: str, checkpoint: str,
                            max_files: int | None = None, available_now: bool = True):
-    """Listing pages to distinct cleaned headlines; failed pages to a rejects sink."""
+    """Listing pages to distinct cleaned headlines; pages that add none go to a rejects sink with the reason."""
     _prepare(spark)
     pages = _source(spark, source, NEWS_PAGES, max_files)
-    failed = pages.where(F.col("status") != 200).select("request_id", "field_id", "date", "page", "status")
-    rejects_q = _run(failed.writeStream.format("parquet").option("path", rejects)
+    rejects_q = _run(rejected_pages(pages).writeStream.format("parquet").option("path", rejects)
                      .option("checkpointLocation", os.path.join(checkpoint, "rejects")), available_now)
     earliest = distinct_page_headlines(extract_headlines(pages.where(F.col("status") == 200)))
     news_q = _run(earliest.writeStream.outputMode("update").foreachBatch(_earliest_upsert(table))
