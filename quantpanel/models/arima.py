@@ -1,129 +1,182 @@
-"""ARIMA(1,1,1) without constant, fitted by exact Gaussian likelihood.
+"""ARIMA(p, d, q) without constant, fitted by exact Gaussian likelihood.
 
 The model is written in state-space form on the level series so that days
 without an observation are predicted through but never used to update
-(Durbin & Koopman, 2012).  State: (level, ARMA state, scaled shock); the
-first observation fixes the level and the ARMA part starts from its
+(Durbin & Koopman, 2012).  The level and its differences have a diffuse start,
+so the first d observations only place them; the ARMA part starts from its
 stationary covariance.  The innovation variance is concentrated out of the
-likelihood; (phi, theta) are searched by Nelder-Mead inside (-1, 1).
+likelihood, and the coefficients are searched by Newton's method over partial
+autocorrelations, which keep the model stationary and invertible (Monahan, 1984).
+
+One pass over the days filters many series and trial coefficients at once: the
+last axis of every array counts them.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
+DIFFUSE = 1e7  # prior variance of unknown differences, in innovation variances
 
-def _filter(y, phi, theta, keep=False):
-    """Kalman filter with unit shock variance. Returns (sum log F, sum v^2/F, n, state)."""
-    start = next((i for i, v in enumerate(y) if v == v), None)
-    if start is None:
-        return 0.0, 0.0, 0, None
-    lvl, a, b = float(y[start]), 0.0, 0.0
-    denom = max(1.0 - phi * phi, 1e-8)
-    p00, p01, p02 = 0.0, 0.0, 0.0
-    p11, p12, p22 = (1.0 + 2.0 * phi * theta + theta * theta) / denom, theta, theta * theta
-    slf, ssq, n = 0.0, 0.0, 0
-    for t in range(start + 1, len(y)):
-        # predict
-        lvl, a, b = lvl + phi * a + b, phi * a + b, 0.0
-        q0, q1, q2 = p00 + phi * p01 + p02, p01 + phi * p11 + p12, p02 + phi * p12 + p22
-        r1, r2 = phi * p11 + p12, phi * p12 + p22
-        p00, p01, p02 = q0 + phi * q1 + q2 + 1.0, phi * q1 + q2 + 1.0, theta
-        p11, p12, p22 = phi * r1 + r2 + 1.0, theta, theta * theta
-        obs = y[t]
-        if obs == obs:  # observed (not NaN): update
-            v = obs - lvl
-            f = p00
-            k0, k1, k2 = 1.0, p01 / f, p02 / f
-            lvl, a, b = lvl + k0 * v, a + k1 * v, b + k2 * v
-            p11, p12, p22 = p11 - p01 * p01 / f, p12 - p01 * p02 / f, p22 - p02 * p02 / f
-            p00, p01, p02 = 0.0, 0.0, 0.0
-            slf += math.log(f)
-            ssq += v * v / f
-            n += 1
-    state = (lvl, a, b, (p00, p01, p02, p11, p12, p22)) if keep else None
-    return slf, ssq, n, state
-
-
-def _neg_loglik(params, y):
-    phi, theta = math.tanh(params[0]), math.tanh(params[1])
-    slf, ssq, n, _ = _filter(y, phi, theta)
-    if n == 0 or ssq <= 0:
-        return 1e300
-    sigma2 = ssq / n
-    return 0.5 * (n * math.log(2 * math.pi * sigma2) + slf + n)
-
-
-def nelder_mead(fun, x0, step=0.3, tol=1e-7, max_iter=300):
-    """Minimise ``fun`` over R^d with the Nelder-Mead simplex method."""
-    pts = [np.asarray(x0, float)]
-    for i in range(len(x0)):
-        p = np.array(x0, float)
-        p[i] += step
-        pts.append(p)
-    vals = [fun(p) for p in pts]
-    for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = fun(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = fun(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = fun(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = fun(pts[i])
-    best = int(np.argmin(vals))
-    return pts[best], vals[best]
-
-
-def fit(y, start: dict | None = None) -> dict:
-    """Fit on a daily series with NaN for unobserved days; returns phi, theta, sigma2.
-
-    ``start`` (an earlier fit, e.g. of a shorter history) seeds the search.
+
+def _coefficients(x):
+    """Stationary autoregressive coefficients (p, n) from unbounded numbers (p, n)."""
+    out = np.zeros_like(x)
+    for k, partial in enumerate(np.tanh(x)):
+        out[:k] -= partial * out[:k][::-1]
+        out[k] = partial
+    return out
+
+
+def _split(x, order):
+    p, _, _ = order
+    return _coefficients(x[:p]), -_coefficients(-x[p:])
+
+
+def _start(ar, shock, d):
+    """State covariance (m, m, n) before the first observation."""
+    r, n = ar.shape
+    step = np.zeros((n, r, r))
+    step[:, :, 0] = ar.T
+    step[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    pairs = np.einsum("nij,nkl->nikjl", step, step).reshape(n, r * r, r * r)
+    noise = np.einsum("in,jn->nij", shock, shock).reshape(n, r * r, 1)
+    out = np.zeros((d + r, d + r, n))
+    out[d:, d:] = np.linalg.solve(np.eye(r * r) * (1.0 + 1e-9) - pairs, noise).reshape(n, r, r).transpose(1, 2, 0)
+    out[np.arange(d), np.arange(d)] = DIFFUSE
+    return out
+
+
+def _advance(x, ar, d):
+    """One day ahead, along the first axis: the ARMA part, then each difference up to the level."""
+    out = np.empty_like(x)
+    np.multiply(ar, x[d], out=out[d:])
+    out[d:-1] += x[d + 1:]
+    for i in reversed(range(d)):
+        np.add(x[i], out[i + 1], out=out[i])
+    return out
+
+
+def _filter(y, ar, ma, d, steps=0):
+    """Filter series ``y`` (days, n), which end on the same day, with coefficients (p, n) and (q, n).
+
+    Returns sum log F, sum v^2/F and the number of scored observations, for unit
+    innovation variance, then mean and variance of the level on ``steps`` further days.
+    """
+    days, n = y.shape
+    r = max(len(ar), len(ma) + 1)
+    ar = np.concatenate([ar, np.zeros((r - len(ar), n))])
+    shock = np.concatenate([np.ones((1, n)), ma, np.zeros((r - 1 - len(ma), n))])
+    start = _start(ar, shock, d)
+    shock = np.concatenate([np.ones((d, n)), shock])
+    noise = shock[:, None] * shock[None]
+    seen = ~np.isnan(y)
+    first = np.where(seen.any(axis=0), seen.argmax(axis=0), days)
+    # The level's start is free, so series with differences are counted from their first value.
+    base = np.where(first < days, y[np.minimum(first, days - 1), np.arange(n)], np.nan) if d else np.zeros(n)
+    value = np.where(seen, y - base, 0.0)
+    begins = {day: np.flatnonzero(first == day) for day in set(first.tolist())}
+    some, every = seen.any(axis=1), seen.all(axis=1)
+    state, cov = np.zeros((d + r, n)), start.copy()
+    errors, spread = np.zeros((days, n)), np.ones((days, n))
+    mean, var = np.empty((steps, n)), np.empty((steps, n))
+    wide = ar[:, None]
+    for day in range(days + steps):
+        state = _advance(state, ar, d)
+        cov = _advance(_advance(cov, wide, d).swapaxes(0, 1), wide, d)
+        cov += noise
+        if day in begins:
+            at = begins[day]
+            state[:, at], cov[:, :, at] = 0.0, start[:, :, at]
+        if day >= days:
+            mean[day - days], var[day - days] = state[0], cov[0, 0]
+        elif some[day]:
+            error, size = value[day] - state[0], cov[0, 0].copy()
+            gain = cov[0] / size
+            if not every[day]:
+                gain *= seen[day]
+            errors[day], spread[day] = error, size
+            state += gain * error
+            cov -= gain[:, None] * cov[0]
+    scored = seen & (np.cumsum(seen, axis=0) > d)
+    return (np.log(spread, where=scored, out=np.zeros_like(spread)).sum(axis=0),
+            np.where(scored, errors ** 2 / spread, 0.0).sum(axis=0), scored.sum(axis=0), mean + base, var)
+
+
+def _minimise(fun, k, n, tol=1e-7, max_iter=50, width=1e-3):
+    """Newton's method for ``n`` problems of ``k`` numbers at once.
+
+    ``fun(points, problems)`` gives a value for each column of points.  Slopes and
+    curvatures come from differences, and every length of a step that may be
+    taken is valued in the same call.
     """
-    y = np.asarray(y, float)
-    x0 = [0.0, 0.0]
-    if start:
-        x0 = [math.atanh(max(min(start["phi"], 0.99), -0.99)), math.atanh(max(min(start["theta"], 0.99), -0.99))]
-    x, nll = nelder_mead(lambda p: _neg_loglik(p, y), x0, step=0.3 if start is None else 0.1)
-    phi, theta = math.tanh(x[0]), math.tanh(x[1])
-    _, ssq, n, _ = _filter(y, phi, theta)
-    return {"phi": phi, "theta": theta, "sigma2": ssq / n if n else float("nan"), "loglik": -nll, "n": n}
+    def values(trial, which):
+        problems = np.tile(which, len(trial))
+        return fun(trial.transpose(1, 0, 2).reshape(k, len(problems)), problems).reshape(len(trial), len(which))
+
+    unit = np.eye(k)
+    pairs = [(i, j) for i in range(k) for j in range(i)]
+    near = width * np.concatenate([unit, -unit, [unit[i] + unit[j] for i, j in pairs]] if pairs else [unit, -unit])
+    starts = np.repeat(0.7 * np.concatenate([np.zeros((1, k)), unit, -unit])[:, :, None], n, axis=2)
+    active = np.arange(n)
+    found = values(starts, active)
+    x, lowest = starts[found.argmin(axis=0), :, active].T, found.min(axis=0)
+    lengths = np.array([1.0, 0.5, 0.2, 0.05, 2.0])[:, None, None]
+    for _ in range(max_iter if k else 0):
+        here, at = lowest[active], x[:, active]
+        around = values(at + near[:, :, None], active)
+        up, down = around[:k], around[k:2 * k]
+        slope = (up - down) / (2.0 * width)
+        curve = np.zeros((len(active), k, k))
+        curve[:, np.arange(k), np.arange(k)] = ((up + down - 2.0 * here) / width ** 2).T
+        for (i, j), both in zip(pairs, around[2 * k:]):
+            curve[:, i, j] = curve[:, j, i] = (both - up[i] - up[j] + here) / width ** 2
+        size, axes = np.linalg.eigh(curve)
+        along = np.einsum("nij,in->nj", axes, slope) / np.maximum(np.abs(size), 1e-2)
+        step = -np.einsum("nij,nj->in", axes, along)
+        step /= np.maximum(1.0, np.sqrt((step ** 2).sum(axis=0)))
+        trial = at + lengths * step
+        got = values(trial, active)
+        best, now = got.argmin(axis=0), got.min(axis=0)
+        better = now < here
+        x[:, active[better]] = trial[best, :, np.arange(len(active))].T[:, better]
+        lowest[active[better]] = now[better]
+        active = active[here - now > tol * (np.abs(here) + tol)]
+        if not len(active):
+            break
+    return x, lowest
 
 
-def forecast(y, params: dict, steps: int, z: float = 1.959963984540054):
-    """Forecast ``steps`` days after the end of ``y`` from that single origin.
+def fit_forecast(series, order=(1, 1, 1), steps: int = 0, z: float = 1.959963984540054) -> list[dict]:
+    """Fit each daily series (NaN for unobserved days) and forecast ``steps`` days after its end.
 
-    Returns (mean, lower, upper) arrays; bounds are the 95% interval.
+    Returns for each its coefficients ``ar`` and ``ma``, ``sigma2``, ``loglik``, the
+    number ``n`` of scored observations, and the arrays ``mean``, ``lower`` and
+    ``upper`` (95 % bounds by default).  A series that repeats one value or has
+    too few observations keeps coefficients of 0 and a variance of 0 or NaN; one
+    without any gets NaN forecasts.
     """
-    phi, theta, s2 = params["phi"], params["theta"], params["sigma2"]
-    _, _, _, state = _filter(np.asarray(y, float), phi, theta, keep=True)
-    if state is None:
-        nan = np.full(steps, np.nan)
-        return nan, nan, nan
-    lvl, a, b, (p00, p01, p02, p11, p12, p22) = state
-    mean, var = np.empty(steps), np.empty(steps)
-    for h in range(steps):
-        lvl, a, b = lvl + phi * a + b, phi * a + b, 0.0
-        q0, q1, q2 = p00 + phi * p01 + p02, p01 + phi * p11 + p12, p02 + phi * p12 + p22
-        r1, r2 = phi * p11 + p12, phi * p12 + p22
-        p00, p01, p02 = q0 + phi * q1 + q2 + 1.0, phi * q1 + q2 + 1.0, theta
-        p11, p12, p22 = phi * r1 + r2 + 1.0, theta, theta * theta
-        mean[h], var[h] = lvl, p00 * s2
-    sd = np.sqrt(var)
-    return mean, mean - z * sd, mean + z * sd
+    p, d, q = order
+    if min(order) < 0 or d > 2:
+        raise ValueError(f"order {order}: p and q must not be negative, and d must be 0, 1 or 2")
+    if not len(series):
+        return []
+    y = np.full((max(1, *map(len, series)), len(series)), np.nan)
+    for i, one in enumerate(series):
+        y[len(y) - len(one):, i] = one
+
+    def value(x, which):
+        logs, squares, n, _, _ = _filter(y[:, which], *_split(x, order), d)
+        usable = (n > 0) & (squares > 0)
+        sigma2 = np.where(usable, squares, 1.0) / np.maximum(n, 1)
+        return np.where(usable, 0.5 * (n * np.log(2 * np.pi * sigma2) + logs + n), 1e300)
+
+    x, lowest = _minimise(value, p + q, len(series))
+    x = np.where(lowest < 1e300, x, 0.0)
+    ar, ma = _split(x, order)
+    _, squares, n, mean, var = _filter(y, ar, ma, d, steps)
+    sigma2 = np.where(n > 0, squares / np.maximum(n, 1), np.nan)
+    half = z * np.sqrt(var * sigma2)
+    return [{"ar": ar[:, i], "ma": ma[:, i], "sigma2": float(sigma2[i]), "loglik": -float(lowest[i]), "n": int(n[i]),
+             "mean": mean[:, i], "lower": mean[:, i] - half[:, i], "upper": mean[:, i] + half[:, i]}
+            for i in range(len(series))]

@@ -1,4 +1,4 @@
-"""Statistical forecasts per ticker: ARIMA(1,1,1) and the additive seasonal model,
+"""Statistical forecasts per ticker: ARIMA and the additive seasonal model,
 with their backtests and error summaries."""
 
 from __future__ import annotations
@@ -12,46 +12,38 @@ from quantpanel.models import arima as arima_model
 from quantpanel.models.seasonal import SeasonalModel
 from quantpanel.operators import calendar as cal
 from quantpanel.operators import features as feat
-from quantpanel.operators.grouped import seed_of, spread_by_key
+from quantpanel.operators.grouped import map_series, seed_of, spread_by_key
 from quantpanel.operators.metrics import compare_models, horizon_metrics, regression_metrics, smooth_horizons
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import stored
 
 ARIMA_SCHEMA = ("code string, date date, split string, observed boolean, actual double, forecast double, "
-                "lower double, upper double, phi double, theta double")
+                "lower double, upper double, ar array<double>, ma array<double>")
 
 
-def _arima_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    train = pdf[pdf.split == "train"]
-    test = pdf[pdf.split == "test"]
-    if test.empty:
-        return pd.DataFrame(columns=ARIMA_SCHEMA_COLS)
-    y = train.close.to_numpy(float)
-    if np.isfinite(y).any():
-        params = arima_model.fit(y)
-        mean, lo, hi = arima_model.forecast(y, params, len(test))
-    else:  # nothing to learn from: the days stay, without a forecast
-        params, mean, lo, hi = {"phi": np.nan, "theta": np.nan}, np.nan, np.nan, np.nan
-    return pd.DataFrame({"code": test.code.to_numpy(), "date": test.date.to_numpy(), "split": "test",
-                         "observed": test.observed.to_numpy(), "actual": test.close.to_numpy(float),
-                         "forecast": mean, "lower": lo, "upper": hi, "phi": params["phi"],
-                         "theta": params["theta"]})
-
-
-ARIMA_SCHEMA_COLS = [c.split()[0] for c in ARIMA_SCHEMA.split(", ")]
-
-
-def arima_forecast(clean: DataFrame, fractions=(0.8, 0.2)) -> DataFrame:
-    """Fit on the first 80% of each code's daily calendar; forecast every remaining day.
-
-    Unobserved days stay in the calendar as gaps the filter predicts through.
-    The forecast runs from one origin, the last training day.
+def _forecast_tests(order):
+    def run(series: list[pd.DataFrame]) -> pd.DataFrame:
+        tests = [one[one.split == "test"] for one in series]
+        fits = arima_model.fit_forecast([one.close[one.split == "train"].to_numpy(float) for one in series], order, max(map(len, tests)))
+        return pd.concat([pd.DataFrame({
+            "code": test.code, "date": test.date, "split": "test", "observed": test.observed, "actual": test.close.astype(float),
+            "forecast": fit["mean"][:len(test)], "lower": fit["lower"][:len(test)], "upper": fit["upper"][:len(test)],
+            "ar": [fit["ar"]] * len(test), "ma": [fit["ma"]] * len(test)}) for test, fit in zip(tests, fits)])
+
+    return run
+
+
+def arima_forecast(clean: DataFrame, fractions=(0.8, 0.2), order=(1, 1, 1)) -> DataFrame:
+    """Fit ARIMA(p, d, q) on the first 80% of each code's daily calendar; forecast every remaining day.
+
+    ``order``: (p, d, q) with d up to 2.  Unobserved days stay in the calendar as
+    gaps the filter predicts through.  The forecast runs from one origin, the last
+    training day.
     """
     days = cal.daily_calendar(clean)
     rn, split = feat.split_expr(fractions)
     rows = days.withColumn("split", split).select("code", "date", "split", "observed", "close")
-    return spread_by_key(rows).groupBy("code").applyInPandas(_arima_one, ARIMA_SCHEMA)
+    return map_series(rows, _forecast_tests(order), ARIMA_SCHEMA)
 
 
 def stored_arima_forecast(spark, base_dir):
@@ -147,42 +139,34 @@ def seasonal_backtest(clean: DataFrame, initial: int = 300, period: int = 60, ho
             .applyInPandas(_backtest_one(horizon), BACKTEST_SCHEMA))
 
 
-def _arima_backtest_one(horizon: int):
-    cols = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
-
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("date")
-        code = str(series.code.iloc[0])
-        days = _day_numbers(series.date).astype(np.int64)
-        closes = series.close.to_numpy(float)
-        out, params = [], None
-        for cutoff in sorted(series.cutoffs.iloc[0]):
-            c = int(_day_numbers([cutoff])[0])
-            train = days <= c
-            if not train.any():
-                continue
-            # daily calendar of the training span: unobserved days are gaps
-            span = np.full(c - days[0] + 1, np.nan)
-            span[days[train] - days[0]] = closes[train]
-            params = arima_model.fit(span, start=params)
-            mean, lo, hi = arima_model.forecast(span, params, horizon)
-            test = (days > c) & (days <= c + horizon)
-            ahead = days[test] - c
-            out.append(pd.DataFrame({"code": code, "cutoff": cutoff, "date": series.date.to_numpy()[test],
-                                     "horizon_days": ahead.astype("int32"), "actual": closes[test],
-                                     "forecast": mean[ahead - 1], "lower": lo[ahead - 1], "upper": hi[ahead - 1]}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=cols)
+def _arima_backtest(horizon: int, order):
+    def run(series: list[pd.DataFrame]) -> pd.DataFrame:
+        spans, tests = [], []
+        for one in series:
+            days, closes = _day_numbers(one.date).astype(np.int64), one.close.to_numpy(float)
+            calendar = np.full(days[-1] - days[0] + 1, np.nan)  # unobserved days are gaps
+            calendar[days - days[0]] = closes
+            for cutoff in sorted(one.cutoffs.iloc[0]):
+                last = int(_day_numbers([cutoff])[0])
+                test = (days > last) & (days <= last + horizon)
+                if last >= days[0] and test.any():
+                    spans.append(calendar[:last - days[0] + 1])
+                    tests.append(pd.DataFrame({"code": one.code[test], "cutoff": cutoff, "date": one.date[test],
+                                               "horizon_days": (days[test] - last).astype("int32"), "actual": closes[test]}))
+        for test, fit in zip(tests, arima_model.fit_forecast(spans, order, horizon)):
+            for column, name in (("forecast", "mean"), ("lower", "lower"), ("upper", "upper")):
+                test[column] = fit[name][test.horizon_days - 1]
+        return pd.concat(tests) if tests else pd.DataFrame(columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
 
     return run
 
 
-def arima_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horizon: int = 30) -> DataFrame:
-    """Refit ARIMA(1,1,1) on the daily calendar up to every rolling-origin cutoff.
+def arima_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horizon: int = 30, order=(1, 1, 1)) -> DataFrame:
+    """Refit ARIMA(p, d, q) on the daily calendar up to every rolling-origin cutoff.
 
     Same folds as the seasonal backtest; bounds are the 95% interval.
     """
-    return (spread_by_key(series_with_cutoffs(clean, initial, period, horizon)).groupBy("code")
-            .applyInPandas(_arima_backtest_one(horizon), BACKTEST_SCHEMA))
+    return map_series(series_with_cutoffs(clean, initial, period, horizon), _arima_backtest(horizon, order), BACKTEST_SCHEMA, at_once=16)
 
 
 def run_arima_backtest(spark, base_dir):

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,16 @@ def test_boosted_model_predicts_a_code_without_training_rows(spark):
     predicted = trees.predict_boosted(trees.fit_boosted(rows, max_iter=2), rows).collect()
     short = [r["predicted"] for r in predicted if r["code"] == "000000"]
     assert short and short == pytest.approx(short, nan_ok=False)
+
+
+def test_series_are_mapped_whole(spark):
+    from quantpanel.operators.grouped import map_series
+
+    def summarise(series):
+        return pd.DataFrame([(one.code.iloc[0], len(one), bool(one.date.is_monotonic_increasing), len(series)) for one in series],
+                            columns=["code", "n", "ordered", "together"])
+
+    rows = spark.range(25_000).selectExpr("cast(id % 7 as string) code", "25000 - id date")
+    found = map_series(rows, summarise, "code string, n long, ordered boolean, together long", at_once=2).collect()
+    assert {r["code"]: r["n"] for r in found} == {str(k): 25_000 // 7 + (k < 25_000 % 7) for k in range(7)}
+    assert len(found) == 7 and all(r["ordered"] and r["together"] <= 2 for r in found)

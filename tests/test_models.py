@@ -18,12 +18,48 @@ def test_arima_recovers_parameters_through_gaps():
         d[i] = 0.5 * d[i - 1] + e[i] + 0.3 * e[i - 1]
     y = 50 + np.cumsum(d)
     y[rng.random(n) < 0.25] = np.nan
-    p = arima.fit(y)
-    assert abs(p["phi"] - 0.5) < 0.12 and abs(p["theta"] - 0.3) < 0.12
-    mean, lo, hi = arima.forecast(y, p, 5)
+    p, = arima.fit_forecast([y], steps=5)
+    assert abs(p["ar"][0] - 0.5) < 0.12 and abs(p["ma"][0] - 0.3) < 0.12
+    mean, lo, hi = p["mean"], p["lower"], p["upper"]
     assert np.all(lo < mean) and np.all(mean < hi) and np.all(np.diff(hi - lo) > 0)
 
 
+@pytest.mark.parametrize("d", [0, 1, 2])
+def test_arima_recovers_other_orders(d):
+    rng = np.random.default_rng(3)
+    shocks = rng.normal(size=3000)
+    y = np.zeros(3000)
+    for i in range(2, 3000):
+        y[i] = 0.6 * y[i - 1] - 0.3 * y[i - 2] + shocks[i]
+    for _ in range(d):
+        y = np.cumsum(y)
+    y[rng.random(3000) < 0.1] = np.nan
+    found, = arima.fit_forecast([y], (2, d, 0))
+    assert found["ar"] == pytest.approx([0.6, -0.3], abs=0.06) and found["sigma2"] == pytest.approx(1.0, abs=0.1)
+
+
+def test_arima_likelihood_equals_the_normal_density():
+    rng = np.random.default_rng(5)
+    y = np.cumsum(rng.normal(size=60))
+    found, = arima.fit_forecast([y], (1, 1, 1), 2)
+    ar, ma, n = found["ar"][0], found["ma"][0], 59
+    weights = np.r_[1.0, (ar + ma) * ar ** np.arange(5000)]
+    cover = np.array([weights[:len(weights) - k] @ weights[k:] for k in range(n)]) * found["sigma2"]
+    matrix, change = cover[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))], np.diff(y)
+    density = -0.5 * (n * np.log(2 * np.pi) + np.linalg.slogdet(matrix)[1] + change @ np.linalg.solve(matrix, change))
+    assert found["loglik"] == pytest.approx(density, rel=1e-6)
+
+
+def test_arima_series_do_not_affect_each_other():
+    rng = np.random.default_rng(6)
+    series = [np.cumsum(rng.normal(size=n)) for n in (40, 90, 300)] + [np.array([np.nan]), np.array([5.0]), np.full(30, 7.0)]
+    together = arima.fit_forecast(series, steps=3)
+    for one, found in zip(series, together):
+        np.testing.assert_allclose(arima.fit_forecast([one], steps=3)[0]["mean"], found["mean"], rtol=1e-9)
+    assert np.isnan(together[3]["mean"]).all() and list(together[4]["mean"]) == [5.0] * 3 and list(together[5]["upper"]) == [7.0] * 3
+    assert arima.fit_forecast(series[:1], (0, 1, 0), 1)[0]["mean"][0] == pytest.approx(series[0][-1])
+
+
 def test_seasonal_model_recovers_trend_and_seasonality():
     rng = np.random.default_rng(1)
     days = np.arange(1200.0)
@@ -91,13 +127,13 @@ def test_split_counts_rank_the_informative_feature(spark, scratch):
 
 
 def test_arima_backtest_scores_every_test_day():
-    from quantpanel.plans.forecasting import _arima_backtest_one
+    from quantpanel.plans.forecasting import _arima_backtest
     rng = np.random.default_rng(4)
     dates = pd.date_range("2020-01-01", periods=500, freq="D")
     keep = rng.random(500) > 0.3
     series = pd.DataFrame({"code": "A", "date": dates[keep].date, "close": 100 + np.cumsum(rng.normal(size=500))[keep]})
     cutoffs = [dt.date(2020, 12, 1), dt.date(2021, 2, 1)]
-    out = _arima_backtest_one(30)(series.assign(cutoffs=[cutoffs] * len(series)))
+    out = _arima_backtest(30, (1, 1, 1))([series.assign(cutoffs=[cutoffs] * len(series))])
     for cutoff in cutoffs:
         part = out[out.cutoff == cutoff]
         expected = series[(series.date > cutoff) & (series.date <= cutoff + dt.timedelta(days=30))]
