@@ -106,8 +106,12 @@ def classification_report(df: DataFrame, label: str = "label", score: str = "sco
 
 
 def horizon_metrics(cv: DataFrame, y: str = "actual", p: str = "forecast", lower: str = "lower",
-                    upper: str = "upper", by=("code", "horizon_days")) -> DataFrame:
-    """MSE, RMSE, MAE, MAPE (fraction), median APE, sMAPE and bound coverage per horizon."""
+                    upper: str = "upper", by=("code", "horizon_days"), sketch: bool = False) -> DataFrame:
+    """MSE, RMSE, MAE, MAPE (fraction), median APE, sMAPE and bound coverage per horizon.
+
+    With ``sketch``, ``ape_sketch`` holds a quantile sketch of the absolute
+    percentage errors, from which :func:`smooth_horizons` takes medians.
+    """
     err = F.col(y) - F.col(p)
     ape = F.when(F.col(y) != 0, F.abs(err / F.col(y)))
     smape = F.when((F.abs(F.col(y)) + F.abs(F.col(p))) != 0,
@@ -116,8 +120,9 @@ def horizon_metrics(cv: DataFrame, y: str = "actual", p: str = "forecast", lower
     agg = cv.where(F.col(y).isNotNull() & F.col(p).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
         F.avg(ape).alias("mape"), F.median(ape).alias("mdape"), F.avg(smape).alias("smape"),
-        F.avg(covered).alias("coverage"))
-    return agg.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape", "mdape", "smape", "coverage")
+        F.avg(covered).alias("coverage"), *([F.kll_sketch_agg_double(ape, F.lit(800)).alias("ape_sketch")] if sketch else []))
+    return agg.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape", "mdape", "smape", "coverage",
+                      *(["ape_sketch"] if sketch else []))
 
 
 def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizon: str = "horizon_days",
@@ -126,14 +131,16 @@ def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizo
 
     The earliest horizon that a window reaches counts by the part that is needed
     to fill it.  Horizons with too few forecasts up to them are absent.  n is the
-    window's size; medians can't be averaged and are left out.
+    window's size.  If the metrics hold ``ape_sketch``, mdape is the median over
+    every error of the horizons that a window reaches, within 0.5 % in rank.
     """
     series = Window.partitionBy(*by)
     so_far = series.orderBy(horizon).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.greatest(F.lit(1), F.floor(F.sum("n").over(series) * share)).cast("bigint")
     # A series has as many steps as its forecasts have horizons, whatever the number of forecasts.
+    sketches = ["ape_sketch"] if "ape_sketch" in metrics.columns else []
     steps = (metrics.withColumn("_size", size).withColumn("_end", F.sum("n").over(so_far))
-             .withColumn("_steps", F.collect_list(F.struct("n", "_end", *means)).over(so_far))
+             .withColumn("_steps", F.collect_list(F.struct("n", "_end", *means, *sketches)).over(so_far))
              .where(F.col("_end") >= F.col("_size")))
     start = F.col("_end") - F.col("_size")
     used = F.filter("_steps", lambda step: step["_end"] > start)
@@ -141,8 +148,39 @@ def smooth_horizons(metrics: DataFrame, share: float = 0.1, by=("code",), horizo
     def smoothed(name):
         return F.aggregate(used, F.lit(0.0), lambda total, step: total + step[name] * F.least(step["n"], step["_end"] - start)) / F.col("_size")
 
-    return (steps.select(*by, horizon, F.col("_size").alias("n"), *[smoothed(m).alias(m) for m in means])
-            .select(*by, horizon, "n", "mse", F.sqrt("mse").alias("rmse"), *[m for m in means if m != "mse"]))
+    merged = F.reduce(F.slice(used, 2, F.size(used)), F.get(used, 0)["ape_sketch"],
+                      lambda all_, step: F.kll_sketch_merge_double(all_, step["ape_sketch"])) if sketches else None
+    median = [F.when(F.kll_sketch_get_n_double(merged) > 0, F.kll_sketch_get_quantile_double(merged, F.lit(0.5))).alias("mdape")] if sketches else []
+    return (steps.select(*by, horizon, F.col("_size").alias("n"), *[smoothed(m).alias(m) for m in means], *median)
+            .select(*by, horizon, "n", "mse", F.sqrt("mse").alias("rmse"), *[m for m in means if m != "mse"], *(["mdape"] if sketches else [])))
+
+
+def calibrate_bounds(forecasts: DataFrame, backtest: DataFrame, share: float = 0.8, horizon: str = "horizon_days") -> DataFrame:
+    """Bounds that hold ``share`` of the actual values, from a backtest's errors by days ahead.
+
+    Split conformal prediction: an error counts in units of the model's own half
+    width at that day, and the share's quantile over all series' errors at the same
+    days ahead widens or narrows the bounds (Lei et al., 2018).  ``forecasts`` and
+    ``backtest`` hold forecast, lower, upper and ``horizon``, the latter actual too.
+    Days beyond the backtest's last take the factor of that last day; rows whose
+    ``horizon`` is null or below 1 (fitted history), and all rows if the backtest is
+    empty, keep the model's bounds.
+    """
+    half = (F.col("upper") - F.col("lower")) / 2
+    errors = backtest.select(F.col(horizon).alias("_day"), F.try_divide(F.abs(F.col("actual") - F.col("forecast")), half).alias("_error"))
+    errors = errors.where((F.col("_day") > 0) & F.col("_error").isNotNull() & ~F.isnan("_error"))
+    # Of n errors, the one of rank (n + 1) * share counts, so that small backtests give wider bounds.
+    ranks = F.array(*[F.lit(k / 200) for k in range(201)])
+    rank = F.least(F.lit(200), F.ceil(F.lit(200 * share) * (F.col("_n") + 1) / F.col("_n"))).cast("int")
+    factors = errors.groupBy("_day").agg(F.count("*").alias("_n"), F.kll_sketch_agg_double("_error", F.lit(800)).alias("_all")).select(
+        "_day", F.get(F.kll_sketch_get_quantile_double("_all", ranks), rank).alias("_factor"))
+    # One row of one entry per day ahead.
+    table = factors.agg(F.map_from_entries(F.collect_list(F.struct("_day", "_factor"))).alias("_factors"), F.max("_day").alias("_last"))
+    factor = F.when(F.col(horizon) > 0, F.col("_factors")[F.least(horizon, "_last")])
+    wide = half * F.coalesce(factor, F.lit(1.0))
+    middle = F.when(factor.isNull(), (F.col("upper") + F.col("lower")) / 2).otherwise(F.col("forecast"))
+    return (forecasts.join(F.broadcast(table)).withColumns({"lower": middle - wide, "upper": middle + wide})
+            .select(*forecasts.columns))
 
 
 def compare_models(forecasts: DataFrame, share: float = 0.1) -> DataFrame:

@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quantpanel.models import arima as arima_model
 from quantpanel.models.seasonal import SeasonalModel
 from quantpanel.operators import calendar as cal
 from quantpanel.operators import features as feat
 from quantpanel.operators.grouped import map_series, seed_of, spread_by_key
-from quantpanel.operators.metrics import compare_models, horizon_metrics, regression_metrics, smooth_horizons
+from quantpanel.operators.metrics import calibrate_bounds, compare_models, horizon_metrics, regression_metrics, smooth_horizons
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import stored
 
@@ -90,7 +91,11 @@ def seasonal_forecast(clean: DataFrame, periods: int = 31) -> DataFrame:
 
 
 def run_seasonal_forecast(spark, base_dir):
-    return seasonal_forecast(load_clean_bars(spark, base_dir))
+    """Seasonal forecasts, whose bounds for coming days hold 80 % of prices by the errors of the backtest."""
+    found = seasonal_forecast(load_clean_bars(spark, base_dir))
+    last = F.max(F.when(F.col("observed"), F.col("date"))).over(Window.partitionBy("code"))
+    ahead = found.withColumn("horizon_days", F.date_diff("date", last))
+    return calibrate_bounds(ahead, stored_seasonal_backtest(spark, base_dir)).drop("horizon_days")
 
 
 BACKTEST_SCHEMA = ("code string, cutoff date, date date, horizon_days int, actual double, forecast double, "
@@ -193,7 +198,7 @@ def run_horizon_metrics(spark, base_dir):
 
 def run_smoothed_horizon_metrics(spark, base_dir):
     """Seasonal backtest errors by days ahead, each averaged over a tenth of the code's forecasts to even out noise."""
-    return smooth_horizons(run_horizon_metrics(spark, base_dir))
+    return smooth_horizons(horizon_metrics(stored_seasonal_backtest(spark, base_dir), sketch=True))
 
 
 def run_compare_backtest_models(spark, base_dir):
