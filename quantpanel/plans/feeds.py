@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from quantpanel.functions.numeric import finite_or_null
 from quantpanel.schemas import D, DT, L, S, TS, table_schema
-from quantpanel.session import ensure_checkpoint_dir
+from quantpanel.session import ensure_checkpoint_dir, run_dir
 from quantpanel.sources import feeds as fd
-from quantpanel.sources.sinks import append_new, append_table, merge_into
+from quantpanel.sources.sinks import append_new, merge_into
 from quantpanel.sources.tables import read_table
 
 UPSERTED = ["code", "date", "name", "open", "high", "low", "close", "volume", "marketcap", "updated_at"]
 
 
+#: Stored prices with the request that a bar came from.
+FETCHED = table_schema(("code", S), ("name", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
+                       ("marketcap", D), ("loaded_at", TS), ("request_id", L))
+#: Current bars, stored by month.
+CURRENT = table_schema(("code", S), ("date", DT), ("name", S), ("open", D), ("high", D), ("low", D), ("close", D),
+                       ("volume", D), ("marketcap", D), ("updated_at", TS), ("request_id", L), ("month", S))
+
+
 def run_ingest_price_feeds(spark, base_dir):
-    return fd.feed_bars(fd.classify_feeds(read_table(spark, base_dir, "price_feeds")))
+    """Bars of accepted requests, appended to a prices table with the rejected requests beside it."""
+    out = run_dir(spark, "price-feeds")
+    ingest_price_feeds(spark, read_table(spark, base_dir, "price_feeds"), f"{out}/prices", f"{out}/rejects")
+    return spark.read.schema(FETCHED).parquet(f"{out}/prices").select(
+        "request_id", "code", "name", F.col("loaded_at").alias("fetched_at"), "date", *fd.BAR_FIELDS)
 
 
 def run_price_feed_rejects(spark, base_dir):
@@ -37,21 +49,25 @@ def latest_bars(prices: DataFrame, bars: DataFrame) -> DataFrame:
     both = stored.unionByName(fetched)
     order = F.struct("stamp", F.coalesce("request_id", F.lit(-1)).alias("rid"))
     payload = F.struct("name", *fd.BAR_FIELDS, "marketcap", "stamp")
-    win = both.groupBy("code", "date").agg(F.max_by(payload, order).alias("w"))
+    win = both.groupBy("code", "date").agg(F.max_by(payload, order).alias("w"), F.max(order).alias("o"))
     return win.select("code", "date", F.col("w.name").alias("name"),
                       *[finite_or_null(F.col(f"w.{c}")).alias(c) for c in fd.BAR_FIELDS + ["marketcap"]],
-                      F.col("w.stamp").alias("updated_at"))
+                      F.col("w.stamp").alias("updated_at"), F.nullif("o.rid", F.lit(-1)).alias("request_id"))
 
 
 def run_upsert_price_bars(spark, base_dir):
-    prices = read_table(spark, base_dir, "prices")
-    bars = fd.feed_bars(fd.classify_feeds(read_table(spark, base_dir, "price_feeds")))
-    return latest_bars(prices, bars)
+    """Stored prices and fetched bars merged into a table of current bars, with the rejected requests beside it."""
+    out = run_dir(spark, "current-bars")
+    feeds = fd.classify_feeds(read_table(spark, base_dir, "price_feeds"))
+    append_new(fd.feed_rejects(feeds), f"{out}/rejects", ["request_id"])
+    merge_bars(spark, latest_bars(read_table(spark, base_dir, "prices"), fd.feed_bars(feeds)), f"{out}/bars")
+    return spark.read.schema(CURRENT).parquet(f"{out}/bars").select(*UPSERTED)
 
 
 def ingest_price_feeds(spark: SparkSession, feeds: DataFrame, prices_path: str, rejects_path: str) -> None:
     """Append accepted bars to the prices table and rejected requests to the rejects table.
 
+    Requests that a table holds already are left out, so a rerun adds nothing.
     The parse is materialised once (checkpointed) so both writes read it.
     """
     ensure_checkpoint_dir(spark)
@@ -59,9 +75,8 @@ def ingest_price_feeds(spark: SparkSession, feeds: DataFrame, prices_path: str,
                                                  "reason").checkpoint(eager=True)
     append_new(fd.feed_rejects(classified), rejects_path, ["request_id"])
     bars = fd.feed_bars(classified)
-    append_table(bars.select("code", "name", "date", *fd.BAR_FIELDS,
-                             F.lit(None).cast("double").alias("marketcap"),
-                             F.col("fetched_at").alias("loaded_at")), prices_path)
+    append_new(bars.select("code", "name", "date", *fd.BAR_FIELDS, F.lit(None).cast("double").alias("marketcap"),
+                           F.col("fetched_at").alias("loaded_at"), "request_id"), prices_path, ["request_id"])
 
 
 def upsert_price_bars(spark: SparkSession, bars: DataFrame, table_path: str) -> None:
@@ -71,12 +86,13 @@ def upsert_price_bars(spark: SparkSession, bars: DataFrame, table_path: str) ->
     same bars leaves the table unchanged, so a restart adds no duplicate key.
     The latest fetch of a bar wins, at equal times the greater request_id.
     """
-    schema = table_schema(("code", S), ("date", DT), ("name", S), ("open", D), ("high", D), ("low", D), ("close", D),
-                     ("volume", D), ("marketcap", D), ("updated_at", TS), ("request_id", L), ("month", S))
-    fresh = (bars.select("code", "date", "name", *fd.BAR_FIELDS, F.lit(None).cast("double").alias("marketcap"),
-                         F.col("fetched_at").alias("updated_at"), "request_id")
-             .withColumn("month", F.date_format("date", "yyyy-MM")))
-    merge_into(spark, fresh, table_path, schema, ["code", "date"], ["month"],
+    merge_bars(spark, bars.select("code", "date", "name", *fd.BAR_FIELDS, F.lit(None).cast("double").alias("marketcap"),
+                                  F.col("fetched_at").alias("updated_at"), "request_id"), table_path)
+
+
+def merge_bars(spark: SparkSession, bars: DataFrame, table_path: str) -> None:
+    """Merge bars with their ``updated_at`` and ``request_id`` (null for stored prices) as :func:`upsert_price_bars` does."""
+    merge_into(spark, bars.withColumn("month", F.date_format("date", "yyyy-MM")), table_path, CURRENT, ["code", "date"], ["month"],
                order_by=[F.col("updated_at").desc(), F.col("request_id").desc_nulls_last()])
 
 

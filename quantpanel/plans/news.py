@@ -49,7 +49,10 @@ def run_clean_headlines(spark, base_dir):
 
 
 def run_dedupe_headlines(spark, base_dir):
-    return hl.dedupe_headlines(read_table(spark, base_dir, "headlines"))
+    """Distinct headlines with their first day, written to a news table."""
+    found, path = hl.dedupe_headlines(read_table(spark, base_dir, "headlines")), run_dir(spark, "distinct-headlines")
+    write_table(found, path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def run_headline_distinct_estimate(spark, base_dir):

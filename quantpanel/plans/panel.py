@@ -12,8 +12,9 @@ from quantpanel.operators import features as feat
 from quantpanel.operators import prices as px
 from quantpanel.operators import sequences as seq
 from quantpanel.operators.metrics import regression_metrics
-from quantpanel.operators.scaling import inverse_min_max, min_max_scale
+from quantpanel.operators.scaling import apply_min_max, fit_min_max, inverse_min_max
 from quantpanel.plans.stored import table_state
+from quantpanel.schemas import PRICES
 from quantpanel.session import run_dir
 from quantpanel.sources.sinks import write_table
 from quantpanel.sources.tables import read_table
@@ -103,8 +104,12 @@ def run_future_frame(spark, base_dir):
 
 
 def scaled_bars(spark, base_dir):
+    """Bars scaled by each code's training range, and the stored ranges, which map values back."""
     bars = feat.with_split(load_clean_bars(spark, base_dir))
-    return min_max_scale(bars, OHLCV, fit_on="train")
+    ranges, path = fit_min_max(bars, OHLCV, F.col("split") == "train"), run_dir(spark, "scale-ranges")
+    store_scale_stats(ranges, path)
+    ranges = spark.read.schema(ranges.schema).parquet(path)
+    return apply_min_max(bars, ranges, OHLCV), ranges
 
 
 def run_min_max_scale(spark, base_dir):
@@ -163,7 +168,10 @@ def store_scale_stats(stats: DataFrame, path: str) -> None:
 
 
 def run_price_key_conflicts(spark, base_dir):
-    return px.price_key_conflicts(read_table(spark, base_dir, "prices"))
+    """Report on the ticker-days stored more than once, whose rows go to a quarantine table."""
+    path = run_dir(spark, "quarantine")
+    quarantine_conflicts(read_table(spark, base_dir, "prices"), path)
+    return px.price_key_conflicts(spark.read.schema(PRICES).parquet(path))
 
 
 def run_namesake_codes(spark, base_dir):

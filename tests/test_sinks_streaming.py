@@ -129,8 +129,21 @@ def test_feed_ingest_appends_bars_and_rejects_once(spark, odd_dir, scratch):
     prices, rejects = os.path.join(scratch, "prices"), os.path.join(scratch, "rejects")
     feeds.ingest_price_feeds(spark, raw, prices, rejects)
     bars = feeds.run_ingest_price_feeds(spark, odd_dir)
-    assert spark.read.schema(PRICES).parquet(prices).count() == bars.count()
-    assert spark.read.parquet(rejects).count() == feeds.run_price_feed_rejects(spark, odd_dir).count()
+    rejected = feeds.run_price_feed_rejects(spark, odd_dir).count()
+    for _ in range(2):  # a rerun adds nothing
+        assert spark.read.schema(PRICES).parquet(prices).count() == bars.count() > 0
+        assert spark.read.parquet(rejects).count() == rejected
+        feeds.ingest_price_feeds(spark, raw, prices, rejects)
+
+
+def test_jobs_return_the_rows_they_stored(spark, odd_dir):
+    from quantpanel.plans import feeds, panel
+    jobs = {feeds.run_ingest_price_feeds: "price-feeds", feeds.run_upsert_price_bars: "current-bars",
+            news.run_dedupe_headlines: "distinct-headlines", panel.run_price_key_conflicts: "quarantine"}
+    for job, folder in jobs.items():
+        files = job(spark, odd_dir).inputFiles()
+        assert files and all(f"/{folder}/" in file for file in files), job
+    assert any("/scale-ranges/" in file for file in panel.run_min_max_scale(spark, odd_dir).inputFiles())
 
 
 def test_price_upsert_rerun_is_stable(spark, odd_dir, scratch):
