@@ -103,9 +103,10 @@ def _filter(y, ar, ma, d, steps=0):
             np.where(scored, errors ** 2 / spread, 0.0).sum(axis=0), scored.sum(axis=0), mean + base, var)
 
 
-def _minimise(fun, k, n, tol=1e-7, max_iter=50, width=1e-3):
+def _minimise(fun, k, n, known=(), tol=1e-7, max_iter=50, width=1e-3):
     """Newton's method for ``n`` problems of ``k`` numbers at once.
 
+    ``known``: points (k, n) to start from if they are better than the usual ones.
     ``fun(points, problems)`` gives a value for each column of points.  Slopes and
     curvatures come from differences, and every length of a step that may be
     taken is valued in the same call.
@@ -119,6 +120,7 @@ def _minimise(fun, k, n, tol=1e-7, max_iter=50, width=1e-3):
     near = width * np.concatenate([unit, -unit, [unit[i] + unit[j] for i, j in pairs]] if pairs else [unit, -unit])
     starts = np.repeat(0.7 * np.concatenate([np.zeros((1, k)), unit, -unit])[:, :, None], n, axis=2)
     active = np.arange(n)
+    starts = np.concatenate([starts, *(point[None] for point in known)])
     found = values(starts, active)
     x, lowest = starts[found.argmin(axis=0), :, active].T, found.min(axis=0)
     lengths = np.array([1.0, 0.5, 0.2, 0.05, 2.0])[:, None, None]
@@ -147,14 +149,15 @@ def _minimise(fun, k, n, tol=1e-7, max_iter=50, width=1e-3):
     return x, lowest
 
 
-def fit_forecast(series, order=(1, 1, 1), steps: int = 0, z: float = 1.959963984540054) -> list[dict]:
+def fit_forecast(series, order=(1, 1, 1), steps: int = 0, z: float = 1.959963984540054, known=()) -> list[dict]:
     """Fit each daily series (NaN for unobserved days) and forecast ``steps`` days after its end.
 
     Returns for each its coefficients ``ar`` and ``ma``, ``sigma2``, ``loglik``, the
     number ``n`` of scored observations, and the arrays ``mean``, ``lower`` and
     ``upper`` (95 % bounds by default).  A series that repeats one value or has
     too few observations keeps coefficients of 0 and a variance of 0 or NaN; one
-    without any gets NaN forecasts.
+    without any gets NaN forecasts.  ``at`` is the point that the search ended in;
+    ``known`` holds such points, (p + q, series), to start from.
     """
     p, d, q = order
     if min(order) < 0 or d > 2:
@@ -171,12 +174,30 @@ def fit_forecast(series, order=(1, 1, 1), steps: int = 0, z: float = 1.959963984
         sigma2 = np.where(usable, squares, 1.0) / np.maximum(n, 1)
         return np.where(usable, 0.5 * (n * np.log(2 * np.pi * sigma2) + logs + n), 1e300)
 
-    x, lowest = _minimise(value, p + q, len(series))
+    x, lowest = _minimise(value, p + q, len(series), known)
     x = np.where(lowest < 1e300, x, 0.0)
     ar, ma = _split(x, order)
     _, squares, n, mean, var = _filter(y, ar, ma, d, steps)
     sigma2 = np.where(n > 0, squares / np.maximum(n, 1), np.nan)
     half = z * np.sqrt(var * sigma2)
-    return [{"ar": ar[:, i], "ma": ma[:, i], "sigma2": float(sigma2[i]), "loglik": -float(lowest[i]), "n": int(n[i]),
+    return [{"ar": ar[:, i], "ma": ma[:, i], "sigma2": float(sigma2[i]), "loglik": -float(lowest[i]), "n": int(n[i]), "at": x[:, i],
              "mean": mean[:, i], "lower": mean[:, i] - half[:, i], "upper": mean[:, i] + half[:, i]}
             for i in range(len(series))]
+
+
+def fit_orders(series, largest: int = 2, d: int = 1, steps: int = 0) -> dict[tuple[int, int], list[dict]]:
+    """``fit_forecast`` for each (p, q) up to ``largest``.
+
+    Each search also starts from the best points of the orders one smaller, with
+    the new coefficient at 0, so a larger order never fits worse.
+    """
+    if not len(series):
+        return {}
+    fits = {}
+    for p in range(largest + 1):
+        for q in range(largest + 1):
+            best = lambda order: np.stack([fit["at"] for fit in fits[order]], axis=1)
+            known = [np.insert(best((p - 1, q)), p - 1, 0.0, axis=0)] if p else []
+            known += [np.insert(best((p, q - 1)), p + q - 1, 0.0, axis=0)] if q else []
+            fits[p, q] = fit_forecast(series, (p, d, q), steps, known=known)
+    return fits

@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantpanel.functions.dates import yyyymmdd_to_date
@@ -54,6 +54,31 @@ def headline_distinct_estimate(headlines: DataFrame, rsd: float = 0.01) -> DataF
     return df.groupBy("field", "month").agg(F.approx_count_distinct("title", rsd).cast("double").alias("estimate"))
 
 
+def term_trends(headlines: DataFrame, top: int = 20, months: int = 12) -> DataFrame:
+    """The words per field and month that titles use far more than in the ``months`` before.
+
+    Each distinct cleaned title counts once a month, and so does each word in it.
+    ``expected`` is the number of titles with the word if its share had stayed as
+    before; score = (n_titles - expected) / sqrt(expected + 1).  Months without any
+    title in the months before are absent, and so are words that aren't used more.
+    """
+    day = yyyymmdd_to_date("date")
+    titles = headlines.select("field", (F.year(day) * 12 + F.month(day)).alias("at"), F.date_format(day, "yyyyMM").alias("month"),
+                              clean_title("title").alias("title")).where("title <> '' AND at IS NOT NULL").distinct()
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("at").rangeBetween(-months, -1)
+    # At most one row per month in each window.
+    totals = titles.groupBy("field", "at").agg(F.count("*").alias("total")).withColumn("total_before", F.sum("total").over(earlier("field")))
+    words = titles.select("field", "at", "month", F.explode(F.array_distinct(F.split(F.lower("title"), " "))).alias("word"))
+    used = words.groupBy("field", "word", "at", "month").agg(F.count("*").alias("n_titles")).withColumn(
+        "before", F.coalesce(F.sum("n_titles").over(earlier("field", "word")), F.lit(0)))
+    expected = F.col("total") * F.col("before") / F.col("total_before")
+    scored = (used.join(totals.where("total_before > 0"), ["field", "at"]).withColumn("expected", expected)
+              .withColumn("score", (F.col("n_titles") - F.col("expected")) / F.sqrt(F.col("expected") + 1)).where("score > 0"))
+    best = Window.partitionBy("field", "month").orderBy(F.desc("score"), "word")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top).select(
+        "field", "month", "position", "word", "n_titles", "expected", "score")
+
+
 def field_names(spark, fields: dict | None = None) -> DataFrame:
     """The (field, field_id) map as a tiny table; its size is the number of fields."""
     items = list((fields or NEWS_FIELDS).items())

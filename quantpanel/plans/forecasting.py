@@ -17,6 +17,8 @@ from quantpanel.operators.grouped import map_series, seed_of, spread_by_key
 from quantpanel.operators.metrics import calibrate_bounds, compare_models, horizon_metrics, regression_metrics, smooth_horizons
 from quantpanel.plans.panel import load_clean_bars
 from quantpanel.plans.stored import stored
+from quantpanel.session import run_dir
+from quantpanel.sources.sinks import write_table
 
 ARIMA_SCHEMA = ("code string, date date, split string, observed boolean, actual double, forecast double, "
                 "lower double, upper double, ar array<double>, ma array<double>")
@@ -61,6 +63,51 @@ def run_arima_evaluation(spark, base_dir):
     return regression_metrics(fc, "actual", "forecast")
 
 
+ORDER_SCHEMA = ("code string, p int, q int, log_likelihood double, aic double, chosen boolean, n_test bigint, rmse double, "
+                "forecasts array<struct<date: date, actual: double, forecast: double>>")
+
+
+def _compare_orders(series: list[pd.DataFrame]) -> pd.DataFrame:
+    trains = [one.close[one.split == "train"].to_numpy(float) for one in series]
+    usable = [k for k, train in enumerate(trains) if np.isfinite(train).sum() >= 30 and np.nanmin(train) < np.nanmax(train)]
+    tests = [series[k][series[k].split == "test"] for k in usable]
+    fits = arima_model.fit_orders([trains[k] for k in usable], steps=max(map(len, tests), default=0))
+    out = []
+    for k, test in enumerate(tests):
+        aic = {(p, q): 2 * (p + q + 1) - 2 * found[k]["loglik"] for (p, q), found in fits.items()}
+        chosen = min(aic, key=lambda order: (aic[order], sum(order), order[0]))
+        actual = test.close.to_numpy(float)
+        seen = np.isfinite(actual)
+        for (p, q), found in fits.items():
+            forecast = found[k]["mean"][:len(test)]
+            rmse = float(np.sqrt(np.mean((actual - forecast)[seen] ** 2))) if seen.any() else None
+            days = [{"date": day, "actual": float(a) if ok else None, "forecast": float(f)}
+                    for day, a, f, ok in zip(test.date, actual, forecast, seen)] if (p, q) == chosen else None
+            out.append((series[usable[k]].code.iloc[0], p, q, found[k]["loglik"], aic[p, q], (p, q) == chosen, int(seen.sum()), rmse, days))
+    return pd.DataFrame(out, columns=["code", "p", "q", "log_likelihood", "aic", "chosen", "n_test", "rmse", "forecasts"])
+
+
+def compare_arima_orders(clean: DataFrame, fractions=(0.8, 0.2)) -> DataFrame:
+    """ARIMA(p, 1, q) with p and q up to 2 for each code: fit on the first 80% of its days, errors on the rest.
+
+    ``chosen`` marks the order of the lowest AIC, ties to fewer coefficients; its
+    row holds the forecasts of all test days.  Codes with fewer than 30 closes to
+    fit, or with equal ones only, are absent.
+    """
+    _, split = feat.split_expr(fractions)
+    rows = cal.daily_calendar(clean).withColumn("split", split).select("code", "date", "split", "close")
+    return map_series(rows, _compare_orders, ORDER_SCHEMA, at_once=16)
+
+
+def run_select_arima_order(spark, base_dir):
+    """The ARIMA order that suits each ticker, and how well every order forecasts; stores the chosen order's forecasts."""
+    out = run_dir(spark, "arima-orders")
+    write_table(compare_arima_orders(load_clean_bars(spark, base_dir)), f"{out}/fits")
+    fits = spark.read.parquet(f"{out}/fits")
+    write_table(fits.where("chosen").select("code", "p", "q", F.inline("forecasts")), f"{out}/forecasts")
+    return fits.drop("forecasts")
+
+
 SEASONAL_SCHEMA = ("code string, date date, observed boolean, actual double, forecast double, lower double, "
                    "upper double, trend double")
 

@@ -63,6 +63,11 @@ def run_headline_daily_counts(spark, base_dir):
     return hl.headline_daily_counts(read_table(spark, base_dir, "headlines"))
 
 
+def run_headline_term_trends(spark, base_dir):
+    """The 20 words of each field and month that stand out most against the year before."""
+    return hl.term_trends(read_table(spark, base_dir, "headlines"))
+
+
 def run_news_price_reaction(spark, base_dir):
     """Days on which headlines name a listed company, with the change in its share price around them."""
     companies = latest_common_snapshot(read_table(spark, base_dir, "tickers")).where("market IS NOT NULL")
@@ -133,3 +138,19 @@ closes AS (SELECT *, (SELECT arg_max(close, b.date) FROM bars b WHERE b.code = n
            FROM named n)
 SELECT code, date, n_headlines, close_before, close_after,
        CASE WHEN close_before <> 0 THEN close_after / close_before - 1 END AS change FROM closes"""
+
+HEADLINE_TERM_TRENDS_SQL = f"""WITH titles AS (
+  SELECT DISTINCT field, CAST(date_trunc('month', try_strptime(date, '%Y%m%d')) AS DATE) AS m, {CLEAN_TITLE_SQL} AS title
+  FROM headlines WHERE title IS NOT NULL AND try_strptime(date, '%Y%m%d') IS NOT NULL),
+totals AS (SELECT field, m, count(*) AS total FROM titles WHERE title <> '' GROUP BY field, m),
+used AS (SELECT field, m, word, count(*) AS n FROM
+           (SELECT field, m, unnest(list_distinct(string_split(lower(title), ' '))) AS word FROM titles WHERE title <> '') w GROUP BY field, m, word),
+summed AS (SELECT field, m, word, n, total,
+             (SELECT sum(total) FROM totals b WHERE b.field = u.field AND b.m < u.m AND b.m >= u.m - INTERVAL 12 MONTH) AS total_before,
+             coalesce(sum(n) OVER (PARTITION BY field, word ORDER BY m RANGE BETWEEN INTERVAL 12 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING), 0) AS before
+           FROM used u JOIN totals t USING (field, m)),
+scored AS (SELECT *, total * before / total_before AS expected FROM summed WHERE total_before > 0),
+ranked AS (SELECT *, (n - expected) / sqrt(expected + 1) AS score FROM scored)
+SELECT field, strftime(m, '%Y%m') AS month, CAST(row_number() OVER (PARTITION BY field, m ORDER BY score DESC, word) AS INTEGER) AS position,
+       word, n AS n_titles, expected, score
+FROM ranked WHERE score > 0 QUALIFY row_number() OVER (PARTITION BY field, m ORDER BY score DESC, word) <= 20"""

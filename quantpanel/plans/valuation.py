@@ -68,6 +68,11 @@ def run_clean_statements(spark, base_dir):
     return st.clean_statements(read_table(spark, base_dir, "statements"))
 
 
+def run_annual_fundamentals(spark, base_dir):
+    """Growth, margins, return on equity and debt of each company and fiscal year."""
+    return st.annual_fundamentals(read_table(spark, base_dir, "statements"))
+
+
 def append_valuations(spark: SparkSession, ratios: DataFrame, path: str) -> None:
     """Append ratios to the valuations table; a rerun for the same snapshot adds no duplicate key."""
     merge_into(spark, ratios, path, VALUATIONS, ["code", "as_of", "metric"], ["as_of"], prefer="existing")
@@ -136,6 +141,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY code, acc, frequency, period_end
                                    ORDER BY (account <> acc), account) AS r FROM c) x
 WHERE r = 1"""
 
+ANNUAL_FUNDAMENTALS_SQL = f"""WITH years AS (
+  SELECT code, period_end, max(value) FILTER (account = '매출액') AS revenue, max(value) FILTER (account = '영업이익') AS income,
+         max(value) FILTER (account = '당기순이익') AS net, max(value) FILTER (account = '자본') AS equity, max(value) FILTER (account = '부채') AS debt,
+         max(value) FILTER (account = '유동자산') AS assets, max(value) FILTER (account = '유동부채') AS due,
+         max(value) FILTER (account = '영업활동으로인한현금흐름') AS cash
+  FROM ({CLEAN_STATEMENTS_SQL}) s WHERE frequency = 'y' GROUP BY code, period_end)
+SELECT y.code, y.period_end, y.revenue, CASE WHEN e.revenue > 0 THEN y.revenue / e.revenue - 1 END AS revenue_growth,
+       CASE WHEN y.revenue > 0 THEN income / y.revenue END AS operating_margin, CASE WHEN equity > 0 THEN net / equity END AS return_on_equity,
+       CASE WHEN equity > 0 THEN debt / equity END AS debt_ratio, CASE WHEN due > 0 THEN assets / due END AS current_ratio,
+       CASE WHEN y.revenue > 0 THEN cash / y.revenue END AS cash_margin
+FROM years y LEFT JOIN (SELECT code, period_end, revenue FROM years) e
+  ON e.code = y.code AND e.period_end = last_day(y.period_end - INTERVAL 1 YEAR)"""
+
 VALUATION_CHANGES_SQL = f"""WITH b AS ({VALUATION_BACKFILL_SQL})
 SELECT code, metric, as_of, value, prev_as_of, prev_value, value - prev_value AS change,
        CASE WHEN prev_value <> 0 THEN (value - prev_value) / abs(prev_value) END AS pct_change

@@ -1,4 +1,4 @@
-"""Streaming versions of the price-feed, headline and listing-page jobs."""
+"""Streaming versions of the price-feed, headline, listing-page and valuation jobs."""
 
 from __future__ import annotations
 
@@ -6,22 +6,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quantpanel.functions.dates import yyyymmdd_to_date
 from quantpanel.functions.text import clean_title
+from quantpanel.operators.valuation import valuation_ratios
 from quantpanel.plans.news import distinct_page_headlines, rejected_pages
-from quantpanel.schemas import HEADLINES, NEWS_PAGES, PRICE_FEEDS, table_schema, D, DT, L, S, TS, I
+from quantpanel.plans.statement_pages import COMPLETE, long_statements, newest_per_code, parse_rejects
+from quantpanel.schemas import HEADLINES, NEWS_PAGES, PRICE_FEEDS, STATEMENT_PAGES, STATEMENTS, table_schema, D, DT, L, S, TS, I
 from quantpanel.session import ensure_checkpoint_dir, run_dir
 from quantpanel.sources import feeds as fd
-from quantpanel.sources.pages import extract_headlines
-from quantpanel.sources.sinks import merge_into, with_bucket
-from quantpanel.sources.tables import table_path
+from quantpanel.sources.pages import extract_headlines, parse_statement_pages
+from quantpanel.sources.responses import read_responses, store_responses, stream_responses
+from quantpanel.sources.sinks import append_new, merge_into, with_bucket
+from quantpanel.sources.tables import read_table, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LATEST_BARS = table_schema(("code", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D),
                       ("fetched_at", TS), ("request_id", L), ("month", S))
 NEWS_TABLE = table_schema(("field", S), ("title", S), ("date", DT), ("bucket", I))
+#: One row per company: its newest accepted page and the ratios that follow from it.
+COMPANY_RATIOS = table_schema(("code", S), ("fetched_at", TS), ("request_id", L),
+                              ("ratios", ArrayType(table_schema(("as_of", DT), ("metric", S), ("value", D)))), ("bucket", I))
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -124,6 +131,69 @@ def start_news_page_stream(spark: SparkSession, source: str, table: str, rejects
     return news_q, rejects_q
 
 
+def page_ratios(parsed: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The newest accepted page of each code in ``parsed``, with the ratios of its own figures.
+
+    ``ratios`` is null if the page gives none.
+    """
+    newest = newest_per_code(parsed.where("status = 200").where(COMPLETE))
+    ratios = valuation_ratios(long_statements(newest).select(*STATEMENTS.fieldNames()), tickers)
+    each = ratios.groupBy("code").agg(F.collect_list(F.struct("as_of", "metric", "value")).alias("ratios"))  # four at most
+    return newest.select("code", "fetched_at", "request_id").join(each, "code", "left")
+
+
+def start_valuation_stream(spark: SparkSession, source: str, tickers: DataFrame, table: str, rejects: str, checkpoint: str,
+                           max_files: int | None = None, available_now: bool = True):
+    """Keep each company's valuation ratios at the newest snapshot of ``tickers`` current while statement pages arrive.
+
+    A page holds all figures that count for its company, so the table's row for
+    the company is replaced as a whole, and only by a page fetched later (at
+    equal times, by the greater request_id).  Order and size of batches, repeated
+    pages and restarts therefore don't change the result.  Rejected pages are
+    recorded once each.
+    """
+    _prepare(spark)
+    latest = [F.col("fetched_at").desc(), F.col("request_id").desc()]
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        parsed = parse_statement_pages(batch).checkpoint(eager=True)
+        append_new(parse_rejects(parsed).dropDuplicates(["request_id"]), rejects, ["request_id"])
+        merge_into(batch.sparkSession, with_bucket(page_ratios(parsed, tickers), ["code"], buckets=8), table, COMPANY_RATIOS,
+                   ["code"], ["bucket"], order_by=latest)
+
+    return _run(_source(spark, source, STATEMENT_PAGES, max_files).writeStream.foreachBatch(update)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
+def read_company_ratios(spark: SparkSession, table: str) -> DataFrame:
+    """The table of :func:`start_valuation_stream` with one row for each ratio."""
+    return spark.read.schema(COMPANY_RATIOS).parquet(table).select("code", F.inline("ratios"), "fetched_at")
+
+
+def run_stream_valuation_ratios(spark, base_dir):
+    """Stream the statement pages to completion and return the ratios they end in."""
+    out = run_dir(spark, "stream_valuation_ratios")
+    start_valuation_stream(spark, table_path(base_dir, "statement_pages"), read_table(spark, base_dir, "tickers"),
+                           f"{out}/valuations", f"{out}/rejects", f"{out}/checkpoint")
+    return read_company_ratios(spark, f"{out}/valuations")
+
+
+def start_response_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None,
+                          available_now: bool = True):
+    """Rebuild a ``price_feeds`` table from stored response files and go on with files that are added."""
+    _prepare(spark)
+    return _run(stream_responses(spark, source, max_files).writeStream.format("parquet").option("path", table)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
+def run_reload_price_responses(spark, base_dir):
+    """Keep all chart responses as files, rebuild the table from them by a stream, and return the files' rows."""
+    out = run_dir(spark, "responses")
+    store_responses(read_table(spark, base_dir, "price_feeds"), f"{out}/files")
+    start_response_stream(spark, f"{out}/files", f"{out}/price_feeds", f"{out}/checkpoint")
+    return read_responses(spark, f"{out}/files")
+
+
 def run_stream_price_bars(spark, base_dir):
     """Streams the price_feeds table to completion and returns the latest-bar table."""
     out = run_dir(spark, "stream_price_bars")
@@ -165,3 +235,4 @@ GROUP BY field, title"""
 
 
 STREAM_PRICE_BARS_SQL, STREAM_HEADLINE_DEDUPE_SQL = _stream_sql()
+RELOAD_PRICE_RESPONSES_SQL = "SELECT * FROM price_feeds"
