@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantpanel.operators import statements as st
 from quantpanel.operators import valuation as val
+from quantpanel.operators.portfolio import cheapest_shares, portfolio_growth
 from quantpanel.plans.panel import CLEAN_PRICES_SQL, load_clean_bars
 from quantpanel.schemas import VALUATIONS
 from quantpanel.session import run_dir
 from quantpanel.sources.sinks import merge_into, overwrite_partitions
+from quantpanel.sources.staging import staged
 from quantpanel.sources.tables import read_table
 
 
@@ -68,6 +70,13 @@ def run_clean_statements(spark, base_dir):
     return st.clean_statements(read_table(spark, base_dir, "statements"))
 
 
+def run_portfolio_backtest(spark, base_dir):
+    """Daily value of the cheapest fifth of shares, renewed at every snapshot, next to that of all shares."""
+    tickers, bars = read_table(spark, base_dir, "tickers"), load_clean_bars(spark, base_dir)
+    held = staged(cheapest_shares(_backfill(spark, base_dir), bars), "holdings")
+    return portfolio_growth(held, tickers, bars, read_table(spark, base_dir, "prices").select("date"))
+
+
 def run_annual_fundamentals(spark, base_dir):
     """Growth, margins, return on equity and debt of each company and fiscal year."""
     return st.annual_fundamentals(read_table(spark, base_dir, "statements"))
