@@ -34,6 +34,16 @@ def bounded_sample(df: DataFrame, most: int, *keys: str) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(1_000_000)) < int(1_000_000 * most / n))
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that must not send it whole to the driver and every executor.
+
+    Spark guesses a table's size from its files, which says little after an
+    explode or an aggregate.  Tables that grow with the corpus are joined by
+    sorting, which spills to disk.
+    """
+    return df.hint("merge")
+
+
 # Random odd multipliers and byte codes for hashing; fixed seed, so hashes agree between runs.
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantpanel.llm.common import stored
+from quantpanel.llm.common import shuffled, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = both.join(shuffled(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # The smallest node of all keeps its tie to each neighbour; others pass theirs on.
         larger = larger.unionByName(least.where("low < a").select("a", F.col("low").alias("b"))).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = larger.join(shuffled(least), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(smaller.unionByName(least.select("a", F.col("low").alias("b"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

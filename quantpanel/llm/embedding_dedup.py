@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from quantpanel.llm.common import mix, stored
+from quantpanel.llm.common import mix, shuffled, stored
 from quantpanel.llm.components import connected_components
 from quantpanel.session import ship_package
 
@@ -112,15 +112,15 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.98) -> DataFrame:
     cells = distinct.select("id", "label", F.posexplode(_cells("vector")))
     own = cells.where(F.col("pos") % (1 + PROBES) == 0)
     met = (own.select("label", "col", F.col("id").alias("a"))
-           .join(cells.select("label", "col", F.col("id").alias("b")), ["label", "col"]).where("a != b")
+           .join(shuffled(cells.select("label", "col", F.col("id").alias("b"))), ["label", "col"]).where("a != b")
            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     side = lambda x: distinct.select(F.col("id").alias(x), F.col("vector").alias(f"v{x}"), F.col("length").alias(f"l{x}"), F.col("copies").alias(f"n{x}"))
-    links = stored(met.join(side("a"), "a").join(side("b"), "b").where(_dot("va", "vb") / (F.col("la") * F.col("lb")) >= cosine)
+    links = stored(met.join(shuffled(side("a")), "a").join(shuffled(side("b")), "b").where(_dot("va", "vb") / (F.col("la") * F.col("lb")) >= cosine)
                    .select("a", "b", "na", "nb"), "vector-links")
 
     counts = (links.select(F.col("a").alias("id"), F.col("nb").alias("n")).unionByName(links.select(F.col("b").alias("id"), F.col("na").alias("n")))
               .groupBy("id").agg(F.sum("n").alias("others")))
-    found = distinct.select("key", "key2", "id", "copies").join(counts, "id", "left").join(connected_components(links), "id", "left").select(
+    found = distinct.select("key", "key2", "id", "copies").join(shuffled(counts), "id", "left").join(shuffled(connected_components(links)), "id", "left").select(
         "key", "key2", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     every = rows.select("vec_id", *(F.when(usable, k).alias(n) for k, n in zip(same, ("key", "key2"), strict=True)))
     return every.join(stored(found, "vector-classes"), ["key", "key2"], "left").select(

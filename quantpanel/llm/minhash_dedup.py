@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from pyspark.sql.window import Window
 
-from quantpanel.llm.common import mix, read_documents, shingle_hashes, stored
+from quantpanel.llm.common import mix, read_documents, shingle_hashes, shuffled, stored
 from quantpanel.llm.components import connected_components
 from quantpanel.session import ship_package
 
@@ -100,8 +100,8 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
                 same.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.loc[same, ["a", "b"]]
 
-    rows = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    rows = (pairs.join(shuffled(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))), "a")
+            .join(shuffled(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))), "b"))
     return stored(rows.select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long"), "confirmed-pairs")
 
 
@@ -127,16 +127,16 @@ def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, words: int, perc
     place = F.row_number().over(Window.partitionBy("first_id").orderBy("times", "key"))
     # So many shingles, from this one on, must be shared with a set of size m: percent * (n + m) / (100 + percent).
     remaining = F.col("n") - F.col("place") + 1
-    rare = stored(found.join(times, "key").withColumn("place", place).withColumn("remaining", remaining)
+    rare = stored(found.join(shuffled(times), "key").withColumn("place", place).withColumn("remaining", remaining)
                   .where((F.col("times") > 1) & (100 * F.col("remaining") >= percent * F.col("n")))
                   .select("key", "first_id", "class", "n", "remaining"), "rare-shingles")
     sizes = rare.groupBy("key", "class").agg(F.count("*").alias("members"))
     mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
     # Only texts outside a shingle's largest class look for partners, which spares that class its own pairs.
-    outside = rare.join(mixed, "key").where("class != main").select(
+    outside = rare.join(shuffled(mixed), "key").where("class != main").select(
         "key", F.col("first_id").alias("x"), F.col("class").alias("class_x"), F.col("n").alias("n_x"), F.col("remaining").alias("remaining_x"))
     enough = (100 + percent) * F.least("remaining", "remaining_x") >= percent * (F.col("n") + F.col("n_x"))
-    return (outside.join(rare, (outside["key"] == rare["key"]) & (F.col("class") != F.col("class_x")) & enough)
+    return (outside.join(shuffled(rare), (outside["key"] == rare["key"]) & (F.col("class") != F.col("class_x")) & enough)
             .select(F.greatest("x", "first_id").alias("a"), F.least("x", "first_id").alias("b")).distinct())
 
 
@@ -156,31 +156,31 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
                   .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").cast("int").alias("n"), F.first("signature").alias("signature")), "shingle-sets")
     entries = sets.select("first_id", "n", F.explode(_index_keys("signature")).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = stored(entries.join(shared, "key"), "buckets")
+    buckets = stored(entries.join(shuffled(shared), "key"), "buckets")
 
     # The text that meets most others is likely the one they were copied from.
     meetings = buckets.groupBy(F.col("first_id").alias("id")).agg(F.sum("members").alias("met"))
-    centers = (buckets.join(meetings, F.col("first_id") == F.col("id")).groupBy("key")
+    centers = (buckets.join(shuffled(meetings), F.col("first_id") == F.col("id")).groupBy("key")
                .agg(F.max(F.struct("met", (-F.col("first_id")).alias("minus_id"), "n")).alias("top"))
                .select("key", (-F.col("top.minus_id")).alias("center"), F.col("top.n").alias("center_n")))
     # Sets whose sizes differ too much can't be similar.
     near_size = 100 * F.least("n", "center_n") >= percent * F.greatest("n", "center_n")
-    tried = stored(buckets.join(centers, "key").where((F.col("first_id") != F.col("center")) & near_size)
+    tried = stored(buckets.join(shuffled(centers), "key").where((F.col("first_id") != F.col("center")) & near_size)
                    .select(F.col("first_id").alias("a"), F.col("center").alias("b")).distinct(), "pairs")
     links = confirm_pairs(tried, docs, words, percent)
     classes = connected_components(links)
 
-    members = buckets.join(classes, F.col("first_id") == F.col("id"), "left").select(
+    members = buckets.join(shuffled(classes), F.col("first_id") == F.col("id"), "left").select(
         "key", "first_id", F.coalesce("component_id", "first_id").alias("class"))
     mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    apart = stored(members.join(mixed, "key", "left_semi").select("first_id", "class").distinct(), "texts-apart")
+    apart = stored(members.join(shuffled(mixed), "key", "left_semi").select("first_id", "class").distinct(), "texts-apart")
     rest = pairs_by_rare_shingles(apart, docs, words, percent)
     links = links.unionByName(confirm_pairs(stored(rest, "pairs"), docs, words, percent))
     classes = connected_components(links)
 
-    found = sets.join(classes, F.col("first_id") == F.col("id"), "left").select(
+    found = sets.join(shuffled(classes), F.col("first_id") == F.col("id"), "left").select(
         "set_key", F.coalesce("component_id", "first_id").alias("component_id"))
-    return sketches.join(stored(found, "text-classes"), "set_key", "left").select(
+    return sketches.join(shuffled(stored(found, "text-classes")), "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from quantpanel.llm import components, embedding_dedup, minhash_dedup
 from quantpanel.llm.components import connected_components
 from quantpanel.llm.embedding_dedup import near_duplicate_vectors, nearest_e8
 from quantpanel.llm.exact_dedup import exact_groups, golomb_decode, golomb_encode, repeated_fingerprints
@@ -128,3 +129,20 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     want = classes([r[0] for r in rows], links)
     assert {i: r["component_id"] for i, r in found.items()} == want
     assert {i: r["n_links"] for i, r in found.items()} == {i: sum(i in link for link in links) for i in want}
+
+
+def test_growing_tables_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    for module in (components, embedding_dedup, minhash_dedup):
+        def noted(df, purpose, store=module.stored):
+            if purpose in ("links", "buckets", "pairs", "vector-links", "rare-shingles", "confirmed-pairs"):
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return store(df, purpose)
+        monkeypatch.setattr(module, "stored", noted)
+    words = [f"w{i}" for i in range(60)]
+    texts = [(i, " ".join([*words, f"end{i}"])) for i in range(20)]
+    assert near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).where("kept").count() == 1
+    vectors = [(i, 1, [1.0, 2.0, i / 1000]) for i in range(20)]
+    near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, label int, embedding array<float>")).count()
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
