@@ -67,6 +67,10 @@ ORDER_SCHEMA = ("code string, p int, q int, log_likelihood double, aic double, c
                 "forecasts array<struct<date: date, actual: double, forecast: double>>")
 
 
+#: Series whose orders are compared in one pass over the days; each pass costs about the same for one as for a hundred.
+ORDER_SERIES = 128
+
+
 def _compare_orders(series: list[pd.DataFrame]) -> pd.DataFrame:
     trains = [one.close[one.split == "train"].to_numpy(float) for one in series]
     usable = [k for k, train in enumerate(trains) if np.isfinite(train).sum() >= 30 and np.nanmin(train) < np.nanmax(train)]
@@ -96,7 +100,7 @@ def compare_arima_orders(clean: DataFrame, fractions=(0.8, 0.2)) -> DataFrame:
     """
     _, split = feat.split_expr(fractions)
     rows = cal.daily_calendar(clean).withColumn("split", split).select("code", "date", "split", "close")
-    return map_series(rows, _compare_orders, ORDER_SCHEMA, at_once=16)
+    return map_series(rows, _compare_orders, ORDER_SCHEMA, at_once=ORDER_SERIES)
 
 
 def run_select_arima_order(spark, base_dir):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from quantpanel.models.arima import fit_orders
+from quantpanel.plans import forecasting
 from quantpanel.plans.forecasting import compare_arima_orders
 
 
@@ -45,3 +46,19 @@ def test_orders_are_chosen_and_scored(spark):
         assert found[code, 0, 0]["rmse"] == pytest.approx(np.sqrt(np.mean((test - last) ** 2)))
         assert found[code, 0, 0]["n_test"] == len(test)
     assert not found["a", 0, 0]["chosen"]
+
+
+def test_a_hundred_series_are_compared_together(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(forecasting, "map_series", lambda rows, fun, schema, at_once=64: sizes.append(at_once) or rows)
+    row = ("a", dt.date(2024, 1, 1), *[1.0] * 5)
+    compare_arima_orders(spark.createDataFrame([row], "code string, date date, open double, high double, low double, close double, volume double"))
+    assert sizes[0] >= 100
+
+
+def test_fits_do_not_depend_on_their_company():
+    series = [simulated(k, 120) for k in range(3)]
+    together = fit_orders(series, largest=1)
+    for k, one in enumerate(series):
+        for order, found in fit_orders([one], largest=1).items():
+            assert found[0]["loglik"] == pytest.approx(together[order][k]["loglik"], abs=1e-6)
