@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding by a table of merge ranks.
 
 A text is cut by a split pattern; each piece is merged on its own, lowest rank
-first and leftmost among equal ranks.  A segment tree over the piece's byte
-positions holds the lowest pair rank below each node, so a merge costs a few
-logarithmic updates and a piece of a million bytes stays affordable.
+first and leftmost among equal ranks.  A short piece keeps its pair ranks in a
+list.  For longer ones a segment tree over the byte positions holds the lowest
+pair rank below each node, so a merge costs a few logarithmic updates and a
+piece of a million bytes stays affordable.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: separator controls, which the split pattern counts as visible.
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Encoded words that a Python worker remembers before it starts afresh.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 300_000
 NO_RANK = 1 << 32
+#: Up to so many bytes, searching a list for the lowest rank is faster than keeping a tree.
+SHORT_PIECE = 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,12 +45,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    find = ranks.get
+    starts = list(range(len(piece) + 1))
+    pairs = [find(piece[i:i + 2], NO_RANK) for i in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) < NO_RANK:
+        k = pairs.index(least)
+        del starts[k + 1], pairs[k]
+        if k < len(pairs):
+            pairs[k] = find(piece[starts[k]:starts[k + 2]], NO_RANK)
+        if k:
+            pairs[k - 1] = find(piece[starts[k - 1]:starts[k + 1]], NO_RANK)
+    return [ranks[piece[start:end]] for start, end in zip(starts, starts[1:])]
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece after all merges."""
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
+    if n <= SHORT_PIECE:
+        return _merge_short(piece, ranks)
     find = ranks.get
     # Each node holds the least ``rank * n + start`` of the pairs below it, which
     # is the leftmost among those of the lowest rank.

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from quantpanel.llm import byte_bpe
 from quantpanel.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, merge_piece, read_ranks, token_digests
 from quantpanel.llm.mixing import draw_mix, mix_sources, source_targets, word_counts
 from quantpanel.llm.token_store import TOKENIZER_FILE, ShardWriter, read_shard, read_token_shards, write_token_shards
@@ -41,6 +42,14 @@ def test_equal_ranks_merge_leftmost_first():
     assert merge_piece(b"aaaaab", ranks) == [2, 3, 1]
 
 
+def test_short_pieces_merge_like_long_ones(ranks_path, monkeypatch):
+    ranks, chance = read_ranks(ranks_path), random.Random(5)
+    pieces = ["".join(chance.choices("aeinst \u00e9", k=n)).encode() for n in range(1, 60)]
+    short = [merge_piece(piece, ranks) for piece in pieces]
+    monkeypatch.setattr(byte_bpe, "SHORT_PIECE", 0)
+    assert [merge_piece(piece, ranks) for piece in pieces] == short
+
+
 def test_encoded_column_decodes_to_the_text(spark, ranks_path):
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(ODD)], "doc_id long, text string, decoded string")
     rows = decode_ids(encode_texts(docs, ranks_path), ranks_path).orderBy("doc_id").collect()
