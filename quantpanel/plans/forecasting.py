@@ -117,7 +117,7 @@ SEASONAL_SCHEMA = ("code string, date date, observed boolean, actual double, for
 
 
 def _day_numbers(dates) -> np.ndarray:
-    return (pd.to_datetime(pd.Series(dates)).to_numpy().astype("datetime64[D]").astype(np.int64)).astype(float)
+    return np.asarray(dates, "datetime64[D]").astype(float)
 
 
 def _seasonal_one(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -195,24 +195,37 @@ def seasonal_backtest(clean: DataFrame, initial: int = 300, period: int = 60, ho
             .applyInPandas(_backtest_one(horizon), BACKTEST_SCHEMA))
 
 
+#: Series of one call, and backtest fits of one pass over their closes: a pass costs little more for a thousand fits than for one.
+BACKTEST_SERIES, BACKTEST_FITS = 128, 3000
+
+
 def _arima_backtest(horizon: int, order):
+    names = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
+
     def run(series: list[pd.DataFrame]) -> pd.DataFrame:
         spans, tests = [], []
         for one in series:
-            days, closes = _day_numbers(one.date).astype(np.int64), one.close.to_numpy(float)
+            days, closes, dates = _day_numbers(one.date).astype(np.int64), one.close.to_numpy(float), one.date.to_numpy()
             calendar = np.full(days[-1] - days[0] + 1, np.nan)  # unobserved days are gaps
             calendar[days - days[0]] = closes
-            for cutoff in sorted(one.cutoffs.iloc[0]):
-                last = int(_day_numbers([cutoff])[0])
-                test = (days > last) & (days <= last + horizon)
-                if last >= days[0] and test.any():
+            cutoffs = sorted(one.cutoffs.iloc[0])
+            for cutoff, last in zip(cutoffs, _day_numbers(cutoffs).astype(np.int64)):
+                test = slice(*np.searchsorted(days, [last, last + horizon], side="right"))
+                if last >= days[0] and test.start < test.stop:
                     spans.append(calendar[:last - days[0] + 1])
-                    tests.append(pd.DataFrame({"code": one.code[test], "cutoff": cutoff, "date": one.date[test],
-                                               "horizon_days": (days[test] - last).astype("int32"), "actual": closes[test]}))
-        for test, fit in zip(tests, arima_model.fit_forecast(spans, order, horizon)):
-            for column, name in (("forecast", "mean"), ("lower", "lower"), ("upper", "upper")):
-                test[column] = fit[name][test.horizon_days - 1]
-        return pd.concat(tests) if tests else pd.DataFrame(columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+                    tests.append((one.code.iloc[0], cutoff, dates[test], days[test] - last, closes[test]))
+        if not tests:
+            return pd.DataFrame(columns=names)
+        parts = []
+        for group in np.array_split(np.arange(len(spans)), -(-len(spans) // BACKTEST_FITS)):
+            for k, fit in zip(group, arima_model.fit_forecast([spans[k] for k in group], order, horizon)):
+                ahead = tests[k][3] - 1
+                parts.append((fit["mean"][ahead], fit["lower"][ahead], fit["upper"][ahead]))
+        codes, cutoffs, dates, ahead, actual = zip(*tests)
+        sizes = [len(part) for part in ahead]
+        columns = [np.repeat(np.array(codes, object), sizes), np.repeat(np.array(cutoffs, object), sizes), np.concatenate(dates),
+                   np.concatenate(ahead).astype("int32"), np.concatenate(actual), *map(np.concatenate, zip(*parts))]
+        return pd.DataFrame(dict(zip(names, columns)))
 
     return run
 
@@ -222,7 +235,8 @@ def arima_backtest(clean: DataFrame, initial: int = 300, period: int = 60, horiz
 
     Same folds as the seasonal backtest; bounds are the 95% interval.
     """
-    return map_series(series_with_cutoffs(clean, initial, period, horizon), _arima_backtest(horizon, order), BACKTEST_SCHEMA, at_once=16)
+    return map_series(series_with_cutoffs(clean, initial, period, horizon), _arima_backtest(horizon, order), BACKTEST_SCHEMA,
+                      at_once=BACKTEST_SERIES)
 
 
 def run_arima_backtest(spark, base_dir):

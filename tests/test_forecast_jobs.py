@@ -63,3 +63,11 @@ def test_series_are_mapped_whole(spark):
     found = map_series(rows, summarise, "code string, n long, ordered boolean, together long", at_once=2).collect()
     assert {r["code"]: r["n"] for r in found} == {str(k): 25_000 // 7 + (k < 25_000 % 7) for k in range(7)}
     assert len(found) == 7 and all(r["ordered"] and r["together"] <= 2 for r in found)
+
+
+def test_many_backtests_are_fitted_together(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(forecasting, "map_series", lambda rows, fun, schema, at_once=64: sizes.append(at_once) or rows)
+    row = ("a", dt.date(2024, 1, 1), *[1.0] * 5)
+    forecasting.arima_backtest(spark.createDataFrame([row], "code string, date date, open double, high double, low double, close double, volume double"))
+    assert sizes[0] >= 100
