@@ -18,11 +18,9 @@ WEEK, YEAR = 7.0, 365.25
 
 
 def _fourier(days, period, order):
-    cols = []
-    for k in range(1, order + 1):
-        arg = 2.0 * np.pi * k * days / period
-        cols += [np.sin(arg), np.cos(arg)]
-    return np.column_stack(cols) if cols else np.zeros((len(days), 0))
+    once = np.exp(2j * np.pi / period * np.asarray(days))
+    turns = np.cumprod(np.repeat(once[:, None], order, axis=1), axis=1)
+    return np.stack([turns.imag, turns.real], axis=2).reshape(len(days), 2 * order)
 
 
 class SeasonalModel:
@@ -65,12 +63,14 @@ class SeasonalModel:
         sigma2 = max(np.var(ys), 1e-8)
         beta = np.zeros(x.shape[1])
         xtx, xty = x.T @ x, x.T @ ys
+        prec = base_prec.copy()
         for _ in range(25):
-            prec = base_prec.copy()
             prec[2:n_tr] = delta_w / self.cp_scale
-            beta_new = np.linalg.solve(xtx / sigma2 + np.diag(prec), xty / sigma2)
+            system = xtx.copy()
+            system.flat[::len(prec) + 1] += sigma2 * prec
+            beta_new = np.linalg.solve(system, xty)
             resid = ys - x @ beta_new
-            sigma2 = max(float(np.mean(resid ** 2)), 1e-10)
+            sigma2 = max(float(resid @ resid) / len(ys), 1e-10)
             delta_w = 1.0 / (np.abs(beta_new[2:n_tr]) + 1e-4)
             done = np.max(np.abs(beta_new - beta)) < 1e-7
             beta = beta_new
@@ -101,7 +101,5 @@ class SeasonalModel:
                 size = rng.laplace(0.0, mean_abs, (self.samples, width))
                 size *= np.arange(width)[None, :] < counts[:, None]
                 sims += np.einsum("smd,sm->sd", np.maximum(t[None, None, :] - where[:, :, None], 0.0), size)
-        lo_q, hi_q = (1 - self.width) / 2 * 100, (1 + self.width) / 2 * 100
-        lower = yhat + np.percentile(sims, lo_q, axis=0)
-        upper = yhat + np.percentile(sims, hi_q, axis=0)
+        lower, upper = yhat + np.percentile(sims, [(1 - self.width) / 2 * 100, (1 + self.width) / 2 * 100], axis=0)
         return yhat * self.scale, lower * self.scale, upper * self.scale, trend * self.scale

@@ -154,10 +154,12 @@ BACKTEST_SCHEMA = ("code string, cutoff date, date date, horizon_days int, actua
 
 
 def series_with_cutoffs(clean: DataFrame, initial: int, period: int, horizon: int) -> DataFrame:
-    """Closes of every code that has backtest folds, each row with the code's ``cutoffs``."""
+    """Closes of every code that has backtest folds; the row of its first date holds the code's ``cutoffs``."""
     series = clean.where(F.col("close").isNotNull()).select("code", "date", "close")
-    folds = cal.backtest_folds(clean, initial, period, horizon)
-    return series.join(folds.groupBy("code").agg(F.collect_set("cutoff").alias("cutoffs")), "code")
+    folds = cal.backtest_folds(clean, initial, period, horizon).groupBy("code").agg(F.collect_set("cutoff").alias("cutoffs"))
+    begins = series.groupBy("code").agg(F.min("date").alias("begin"))
+    return (series.join(folds.join(begins, "code"), "code")
+            .select("code", "date", "close", F.when(F.col("date") == F.col("begin"), F.col("cutoffs")).alias("cutoffs")))
 
 
 def _backtest_one(horizon: int):
@@ -166,21 +168,20 @@ def _backtest_one(horizon: int):
     def run(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")
         code = str(series.code.iloc[0])
-        days = _day_numbers(series.date)
-        closes = series.close.to_numpy(float)
-        out = []
-        for cutoff in sorted(series.cutoffs.iloc[0]):
-            c = _day_numbers([cutoff])[0]
-            train = days <= c
-            test = (days > c) & (days <= c + horizon)
-            if not train.any() or not test.any():
+        days, closes, dates = _day_numbers(series.date), series.close.to_numpy(float), series.date.to_numpy()
+        cutoffs = sorted(series.cutoffs.iloc[0])
+        parts = []
+        for cutoff, last in zip(cutoffs, _day_numbers(cutoffs)):
+            train, end = np.searchsorted(days, [last, last + horizon], side="right")
+            if not train or train == end:
                 continue
-            model = SeasonalModel(seed=seed_of(code, int(c))).fit(days[train], closes[train])
-            yhat, lo, hi, _ = model.predict(days[test])
-            out.append(pd.DataFrame({"code": code, "cutoff": cutoff, "date": series.date.to_numpy()[test],
-                                     "horizon_days": (days[test] - c).astype("int32"), "actual": closes[test],
-                                     "forecast": yhat, "lower": lo, "upper": hi}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=cols)
+            model = SeasonalModel(seed=seed_of(code, int(last))).fit(days[:train], closes[:train])
+            ahead = days[train:end]
+            parts.append((np.full(len(ahead), cutoff, object), dates[train:end], (ahead - last).astype("int32"), closes[train:end],
+                          *model.predict(ahead)[:3]))
+        if not parts:
+            return pd.DataFrame(columns=cols)
+        return pd.DataFrame(dict(zip(cols[1:], map(np.concatenate, zip(*parts))))).assign(code=code)[cols]
 
     return run
 

@@ -65,6 +65,16 @@ def test_series_are_mapped_whole(spark):
     assert len(found) == 7 and all(r["ordered"] and r["together"] <= 2 for r in found)
 
 
+def test_cutoffs_travel_once_per_series(spark):
+    start = dt.date(2020, 1, 1)
+    rows = [(code, start + dt.timedelta(days=k), *[float(k)] * 5) for code in "ab" for k in range(460)]
+    bars = spark.createDataFrame(rows, "code string, date date, open double, high double, low double, close double, volume double")
+    found = forecasting.series_with_cutoffs(bars, 300, 60, 30)
+    assert found.count() == 920
+    assert [(r["code"], r["date"], len(r["cutoffs"])) for r in found.where("cutoffs is not null").orderBy("code").collect()] == [
+        ("a", start, 3), ("b", start, 3)]
+
+
 def test_many_backtests_are_fitted_together(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(forecasting, "map_series", lambda rows, fun, schema, at_once=64: sizes.append(at_once) or rows)
