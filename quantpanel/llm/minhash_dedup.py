@@ -83,6 +83,33 @@ def _index_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield pd.Series([], dtype=object)
 
 
+def exploded(rows: DataFrame, values: str) -> DataFrame:
+    """``rows`` with one row and ``key`` for each element of the array ``values``, which a Python function made.
+
+    A plain explode has Spark look for empty arrays first, and so call that
+    function twice, by two Python workers at a time for each task.
+    """
+    kept = [c for c in rows.columns if c != values]
+    return rows.select(*kept, F.explode_outer(values).alias("key")).where("key IS NOT NULL")
+
+
+def index_entries(sets: DataFrame) -> DataFrame:
+    """first_id, n and ``key`` of ``sets``, a row for each index key of the signature."""
+    return exploded(sets.select("first_id", "n", _index_keys("signature").alias("keys")), "keys")
+
+
+def shingle_entries(texts: DataFrame, words: int) -> DataFrame:
+    """first_id, class, n and ``key`` of ``texts``, a row for each of a text's ``n`` distinct shingles."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingle_hashes(x or "", words).view(np.int64) for x in texts], dtype=object)
+
+    sets = texts.select("first_id", "class", shingles("text").alias("set"))
+    return exploded(sets.select("first_id", "class", F.size("set").alias("n"), "set"), "set")
+
+
 def confirm_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose texts' shingle sets share ``percent`` of their union at least."""
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
@@ -112,17 +139,9 @@ def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, words: int, perc
     among the rarest of either.  Texts that merely quote the same passage don't
     meet this way, however many there are, and no similar pair is missed.
     """
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shingle_hashes(x or "", words).view(np.int64) for x in texts], dtype=object)
-
     # Stored first, so that only these texts are cut into shingles.
     texts = stored(docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id"), "texts-apart")
-    found = texts.select("first_id", "class", shingles("text").alias("set")).select(
-        "first_id", "class", F.size("set").alias("n"), F.explode("set").alias("key"))
-    found = stored(found, "shingles-apart")
+    found = stored(shingle_entries(texts, words), "shingles-apart")
     times = found.groupBy("key").agg(F.count("*").alias("times"))
     place = F.row_number().over(Window.partitionBy("first_id").orderBy("times", "key"))
     # So many shingles, from this one on, must be shared with a set of size m: percent * (n + m) / (100 + percent).
@@ -154,7 +173,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     # One text stands for all with the same set.
     sets = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
                   .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").cast("int").alias("n"), F.first("signature").alias("signature")), "shingle-sets")
-    entries = sets.select("first_id", "n", F.explode(_index_keys("signature")).alias("key"))
+    entries = index_entries(sets)
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(entries.join(shuffled(shared), "key"), "buckets")
 

@@ -146,3 +146,16 @@ def test_growing_tables_are_not_broadcast(spark, monkeypatch):
     near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, label int, embedding array<float>")).count()
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_texts_are_cut_by_one_python_worker_a_task(spark, monkeypatch):
+    calls = {}
+
+    def noted(df, purpose, store=minhash_dedup.stored):
+        calls[purpose] = df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+        return store(df, purpose)
+    monkeypatch.setattr(minhash_dedup, "stored", noted)
+    texts = [(i, " ".join(f"w{i}-{k}" for k in range(30))) for i in range(5)] + [(7, None), (8, "")]
+    assert near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).where("kept").count() == 7
+    assert calls["shingles-apart"] == 1
+    assert calls["buckets"] == 2  # the keys are counted first, then joined with the counts
